@@ -45,7 +45,7 @@ def parse_date(text: Column) -> Column:
     """
     s = F.substring(strip_text(text), 1, 10)
     ok = s.rlike(_YMD_RE) & ~s.startswith("0000")
-    return F.when(ok, F.try_to_date(s, F.lit("yyyy-M-d")))
+    return F.when(ok, F.try_to_date(s, "yyyy-M-d"))
 
 
 def parse_year(text: Column) -> Column:

@@ -1,0 +1,72 @@
+"""Reference SQL of the queries whose result plain SQL can state exactly.
+
+Each text runs on DuckDB over the input tables registered as views under
+their names (``raw_complaints``, ``raw_recalls``, ``watchlist`` ...).  The
+tests compare every query with its text; queries over drifting JSON are
+tested against a record-at-a-time version instead.
+"""
+
+from __future__ import annotations
+
+from qualitymart.plans import kpis, models, quality
+
+# Unicode whitespace plus U+001C..U+001F at either end, in RE2 syntax.
+_STRIP_RE = r"^[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$"
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, '{_STRIP_RE}', '', 'g')"
+
+
+FILTER_MAKE_PREFIX_SQL = """
+select recall_pk, make from raw_recalls
+where make is not null and starts_with(upper(make), upper('TESLA'))
+"""
+
+FILTER_DATE_WINDOW_SQL = """
+select complaint_pk, received_date from raw_complaints
+where received_date >= date '2024-01-01' and received_date <= date '2024-12-31'
+"""
+
+FILTER_VEHICLES_SQL = f"""
+select complaint_pk, make, model, model_year from raw_complaints c
+where exists (select 1 from watchlist w
+              where w.active
+                and upper({_strip('w.make')}) = upper({_strip('c.make')})
+                and upper({_strip('w.model')}) = upper({_strip('c.model')})
+                and w.model_year = c.model_year)
+"""
+
+NORMALIZE_COMPONENTS_SQL = r"""
+select component,
+       nullif(trim(component, ' '), '') as component_raw,
+       lower(regexp_replace(nullif(trim(component, ' '), ''), '[ \t\n\r\f\v]+', ' ', 'g')) as component_norm,
+       cast(coalesce(nc, 0) as bigint) as n_complaints,
+       cast(coalesce(nr, 0) as bigint) as n_recalls
+from (select component, count(*) as nc from raw_complaints where component is not null group by component) c
+full join (select component, count(*) as nr from raw_recalls where component is not null group by component) r
+using (component)
+"""
+
+
+
+def all_queries() -> dict[str, str]:
+    """Reference SQL by query name."""
+    out = {name: models.model_sql(name) for name in (
+        "stg_complaints", "stg_recalls", "dim_vehicle", "dim_component", "dim_date", "fact_recalls", "fact_complaints")}
+    for name in ("daily_complaints", "daily_recalls", "align_daily", "rolling_complaints", "daily_quality_kpis"):
+        out[name] = kpis.kpi_sql(f"select * from {name}")
+    out["complaint_trend"] = kpis.kpi_sql(kpis.COMPLAINT_TREND_SQL)
+    out["calendar_kpis"] = kpis.kpi_sql(kpis.CALENDAR_KPIS_SQL)
+    out["current_kpis"] = kpis.kpi_sql(kpis.CURRENT_KPIS_SQL)
+    out["daily_volume"] = kpis.kpi_sql(quality.DAILY_VOLUME_SQL)
+    out["check_volume_spike"] = kpis.kpi_sql(quality.CHECK_VOLUME_SPIKE_SQL)
+    out["check_not_null"] = kpis.kpi_sql(quality.CHECK_NOT_NULL_SQL)
+    out["check_unique"] = kpis.kpi_sql(quality.CHECK_UNIQUE_SQL)
+    out["check_relationship"] = kpis.kpi_sql(quality.CHECK_RELATIONSHIP_SQL)
+    out["quality_report"] = kpis.kpi_sql(quality.QUALITY_REPORT_SQL)
+    out["filter_make_prefix"] = FILTER_MAKE_PREFIX_SQL
+    out["filter_date_window"] = FILTER_DATE_WINDOW_SQL
+    out["filter_vehicles"] = FILTER_VEHICLES_SQL
+    out["normalize_components"] = NORMALIZE_COMPONENTS_SQL
+    return out

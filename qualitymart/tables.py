@@ -132,6 +132,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a directory (any Hadoop file system)."""
+    fs, p = _jvm_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _jvm_path(spark, path)
     out = fs.create(p, True)
@@ -195,19 +201,26 @@ class SnapshotTable:
         snap = self.current()
         return None if snap is None else self.spark.read.parquet(snap.path)
 
+    def begin(self) -> str:
+        """Path of the next version, to be filled and then committed."""
+        versions = self._versions()
+        return self._version_path((versions[-1] + 1) if versions else 1)
+
+    def commit(self, path: str, meta: dict | None = None) -> Snapshot:
+        """Mark a fully written version as current."""
+        meta = dict(meta or {})
+        _write_text(self.spark, f"{path}/{_COMMIT_MARKER}", json.dumps(meta, sort_keys=True))
+        return Snapshot(path, int(path.rstrip("/").rsplit("/v", 1)[1]), meta)
+
     def write(self, df: DataFrame, meta: dict | None = None) -> Snapshot:
         """Write ``df`` as a new version and commit it.
 
         The new version never overwrites the directory being read; it is
         committed only after Spark's write job has succeeded.
         """
-        versions = self._versions()
-        version = (versions[-1] + 1) if versions else 1
-        path = self._version_path(version)
+        path = self.begin()
         df.write.mode("errorifexists").parquet(path)
-        meta = dict(meta or {})
-        _write_text(self.spark, f"{path}/{_COMMIT_MARKER}", json.dumps(meta, sort_keys=True))
-        return Snapshot(path, version, meta)
+        return self.commit(path, meta)
 
 
 def write_table(df: DataFrame, path: str) -> None:
