@@ -4,8 +4,9 @@
 The landed tables are read as file streams (``<tables_dir>/<name>.parquet``
 is itself a landed file; a folder of landed files works the same way) with
 an ``availableNow`` trigger: the query processes everything that has landed,
-checkpoints it and stops, and a later run picks up only new files.  Output
-goes to a fresh folder under the session's shared checkpoint folder.
+checkpoints it and stops, and a later run given the same ``state_dir``
+picks up only new files.  Without ``state_dir`` the state goes to a fresh
+folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -84,10 +85,11 @@ def stream_ingest_complaints(
     ingest_time: dt.datetime | None = None,
     out_root: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Continuously merge landed complaint files into the stored complaint
     table; returns the table once everything landed has been merged."""
-    folder = run_folder(spark, "stream_ingest_complaints", out_root)
+    folder = state_dir or run_folder(spark, "stream_ingest_complaints", out_root)
     state = StateTable(spark, f"{folder}/state")
     stream = _landed(spark, tables_dir, "complaint_records", COMPLAINT_RECORDS_COLUMNS, max_files_per_trigger)
     q = run_stream(
@@ -111,10 +113,11 @@ def stream_ingest_recalls(
     ingest_time: dt.datetime | None = None,
     out_root: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Continuously merge landed recall pages into the stored recall table
     until the feed's first empty page; later pages change nothing."""
-    folder = run_folder(spark, "stream_ingest_recalls", out_root)
+    folder = state_dir or run_folder(spark, "stream_ingest_recalls", out_root)
     state = StateTable(spark, f"{folder}/state")
     seed = table(spark, tables_dir, "raw_recalls")
 
@@ -207,8 +210,10 @@ def latest_per_key_positioned(incoming: DataFrame) -> DataFrame:
     return latest_per_key(incoming, "complaint_pk", [F.col("_page").desc(), F.col("_pos").desc()])
 
 
-def _run_latest(spark: SparkSession, tables_dir: str, job: str, out_root: str | None, max_files: int | None) -> StateTable:
-    folder = run_folder(spark, job, out_root)
+def _run_latest(
+    spark: SparkSession, tables_dir: str, job: str, out_root: str | None, max_files: int | None, state_dir: str | None
+) -> StateTable:
+    folder = state_dir or run_folder(spark, job, out_root)
     state = StateTable(spark, f"{folder}/state")
     stream = _landed(spark, tables_dir, "complaint_records", COMPLAINT_RECORDS_COLUMNS, max_files)
     run_stream(stream, latest_and_daily_batch(state), f"{folder}/checkpoint").awaitTermination()
@@ -216,19 +221,27 @@ def _run_latest(spark: SparkSession, tables_dir: str, job: str, out_root: str |
 
 
 def stream_latest_complaints(
-    spark: SparkSession, tables_dir: str, out_root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_root: str | None = None,
+    max_files_per_trigger: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Latest landed version of every complaint, maintained as files land."""
-    state = _run_latest(spark, tables_dir, "stream_latest_complaints", out_root, max_files_per_trigger)
+    state = _run_latest(spark, tables_dir, "stream_latest_complaints", out_root, max_files_per_trigger, state_dir)
     latest = state.read("latest")
     return latest.select("complaint_pk", F.col("_page").alias("page"), F.col("_pos").alias("pos"), "landed_at", "payload")
 
 
 def stream_daily_complaints(
-    spark: SparkSession, tables_dir: str, out_root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out_root: str | None = None,
+    max_files_per_trigger: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Complaints per received date, each counted once at its latest version."""
-    state = _run_latest(spark, tables_dir, "stream_daily_complaints", out_root, max_files_per_trigger)
+    state = _run_latest(spark, tables_dir, "stream_daily_complaints", out_root, max_files_per_trigger, state_dir)
     return state.read("daily").select("received_date", "n")
 
 
@@ -238,10 +251,11 @@ def stream_volume_spikes(
     factor: float = 10,
     out_root: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Dates whose latest-version complaint count exceeds ``factor`` times the
     previous date's, over everything that has landed."""
-    state = _run_latest(spark, tables_dir, "stream_volume_spikes", out_root, max_files_per_trigger)
+    state = _run_latest(spark, tables_dir, "stream_volume_spikes", out_root, max_files_per_trigger, state_dir)
     daily = state.read("daily")
     w = Window.orderBy("received_date")
     volume = daily.select("received_date", "n", F.lag("n").over(w).alias("prev_n"))
@@ -259,10 +273,11 @@ def stream_kpis(
     ingest_time: dt.datetime | None = None,
     out_root: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Merge landed complaint files into the complaint table and rewrite the
     KPI table after every batch, recomputing only the changed vehicles."""
-    folder = run_folder(spark, "stream_kpis", out_root)
+    folder = state_dir or run_folder(spark, "stream_kpis", out_root)
     state = StateTable(spark, f"{folder}/state")
     seed = table(spark, tables_dir, "raw_complaints")
     recalls = table(spark, tables_dir, "raw_recalls")
