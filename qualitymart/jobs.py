@@ -72,8 +72,21 @@ def _ingest_time(ingest_time: dt.datetime | None) -> dt.datetime:
     return ingest_time if ingest_time is not None else _now()
 
 
-def _models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return models.build_models(table(spark, tables_dir, "raw_complaints"), table(spark, tables_dir, "raw_recalls"))
+def _models(spark: SparkSession, tables_dir: str, shared: bool = False) -> dict[str, DataFrame]:
+    """The models over the stored tables.  ``shared`` checkpoints the
+    de-duplicated staging (no payload) into the shared checkpoint folder,
+    for jobs that read the models many times."""
+    return models.build_models(
+        table(spark, tables_dir, "raw_complaints"),
+        table(spark, tables_dir, "raw_recalls"),
+        _checkpoint if shared else None,
+    )
+
+
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the session's shared checkpoint folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _stage(df: DataFrame, path: str) -> tuple[DataFrame, int]:
@@ -332,8 +345,10 @@ def calendar_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI table computed over the stored raw tables (not written)."""
-    m = _models(spark, tables_dir)
-    return kpis.daily_quality_kpis(m["fact_recalls"], m["fact_complaints"], m["dim_vehicle"], m["dim_component"])
+    return kpis.kpis_from_staging(
+        models.stg_complaints(table(spark, tables_dir, "raw_complaints")),
+        models.stg_recalls(table(spark, tables_dir, "raw_recalls")),
+    )
 
 
 def daily_quality_kpis(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -350,7 +365,7 @@ def current_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure count of each of the 23 assertions over the models."""
-    return quality.quality_report(_models(spark, tables_dir))
+    return quality.quality_report(_models(spark, tables_dir, shared=True))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,7 +380,7 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact foreign keys with no row in their dimension."""
-    return quality.relationship_violations(_models(spark, tables_dir))
+    return quality.relationship_violations(_models(spark, tables_dir, shared=True))
 
 
 def check_volume_spike(spark: SparkSession, tables_dir: str, factor: float = 10) -> DataFrame:

@@ -7,6 +7,8 @@ rows and hash their own dimension keys, so building them needs no join.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,10 +134,23 @@ def dim_date(fact_r: DataFrame, fact_c: DataFrame) -> DataFrame:
     )
 
 
-def build_models(raw_complaints: DataFrame, raw_recalls: DataFrame) -> dict[str, DataFrame]:
-    """All staging relations, dimensions and facts, keyed by name."""
+def build_models(
+    raw_complaints: DataFrame,
+    raw_recalls: DataFrame,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """All staging relations, dimensions and facts, keyed by name.
+
+    With ``materialize`` (for example ``DataFrame.checkpoint``) the staging
+    relations are de-duplicated once, without their payload, and every
+    dimension, fact and check reads that result instead of repeating the
+    de-duplication shuffle.  Their ``raw_payload`` is then absent.
+    """
     sc = stg_complaints(raw_complaints)
     sr = stg_recalls(raw_recalls)
+    if materialize is not None:
+        sc = materialize(sc.drop("raw_payload"))
+        sr = materialize(sr.drop("raw_payload"))
     fr = fact_recalls(sr)
     fc = fact_complaints(sc)
     return {

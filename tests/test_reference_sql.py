@@ -1,0 +1,22 @@
+"""Every query with reference SQL matches it on DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from qualitymart import jobs
+from qualitymart.plans import reference_sql
+from tests.compare import assert_same
+
+NAMES = sorted(reference_sql.all_queries())
+
+
+@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_query_matches_reference_sql(spark, request, which, name):
+    sf_dir = request.getfixturevalue(which)
+    assert_same(getattr(jobs, name)(spark, sf_dir), sf_dir, reference_sql.all_queries()[name])
+
+
+def test_kpi_table_from_staging_matches_sql(spark, sf01):
+    assert_same(jobs.kpi_table(spark, sf01), sf01, reference_sql.all_queries()["daily_quality_kpis"])
