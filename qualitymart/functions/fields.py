@@ -47,16 +47,30 @@ def field_text(record: Column, key: str) -> Column:
     return record.getItem(key)
 
 
-def _is_json_string(payload: Column, key: str) -> Column:
-    value = F.try_variant_get(F.try_parse_json(payload), "$." + key, "variant")
-    return F.schema_of_variant(value) == F.lit("STRING")
+def _holds_typed(payload: Column, key: str, spark_type: str) -> Column:
+    """Whether top-level ``key`` converts to ``spark_type``: a JSON string
+    never converts to a number, boolean, array or map, so NULL here means
+    the value was a string."""
+    parsed = F.from_json(payload, f"struct<`{key}`: {spark_type}>", {"mode": "PERMISSIVE"})
+    return parsed.getField(key).isNotNull()
+
+
+def _is_falsy_non_string(payload: Column, key: str, text: Column) -> Column:
+    """For a text that a falsy non-string could have, whether the JSON value
+    really is that non-string (and not a string with the same text)."""
+    return (
+        F.when(text == "false", _holds_typed(payload, key, "boolean"))
+        .when(text == "[]", _holds_typed(payload, key, "array<string>"))
+        .when(text == "{}", _holds_typed(payload, key, "map<string,string>"))
+        .otherwise(_holds_typed(payload, key, "double"))
+    )
 
 
 def is_truthy(record: Column, payload: Column | str, key: str) -> Column:
     """Whether ``key`` holds a truthy value (Python ``or`` semantics)."""
     text = field_text(record, key)
     maybe_falsy_non_string = text.isin(*_FALSY_NON_STRING_TEXTS) | text.rlike(_ZERO_NUMBER_RE)
-    truthy_text = F.when(maybe_falsy_non_string, _is_json_string(_col(payload), key)).otherwise(
+    truthy_text = F.when(maybe_falsy_non_string, ~_is_falsy_non_string(_col(payload), key, text)).otherwise(
         F.lit(True)
     )
     return F.when(text.isNull() | (text == ""), F.lit(False)).otherwise(truthy_text)

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode whitespace plus the separators U+001C..U+001F, at either end: the
-# characters a key part loses when it is stripped.
-_STRIP_RE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The characters a key part loses at either end when it is stripped: every
+# code point Python's str.isspace() accepts (Unicode whitespace plus the
+# separators U+001C..U+001F).  Built from that rule rather than listed.
+STRIP_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 # Runs of ASCII whitespace: space, tab, newline, carriage return, form feed,
 # vertical tab.
 _ASCII_WS_RUN_RE = r"[ \t\n\r\f\x0B]+"
@@ -21,8 +22,12 @@ _DIGITS_RE = r"^[0-9]+$"
 
 
 def strip_text(c: Column) -> Column:
-    """Remove Unicode whitespace and U+001C..U+001F at both ends."""
-    return F.regexp_replace(c, _STRIP_RE, "")
+    """Remove Unicode whitespace and U+001C..U+001F at both ends.
+
+    ``trim`` with a character set only looks at the ends of the text, so
+    long narratives cost no more than short ones.
+    """
+    return F.trim(c, F.lit(STRIP_CHARS))
 
 
 def key_part(c: Column, upper: bool = False) -> Column:
