@@ -41,6 +41,7 @@ from qualitymart.tables import (
     conform_schema,
     read_table,
     select_columns,
+    spread,
 )
 
 _INPUTS = {
@@ -53,9 +54,14 @@ _INPUTS = {
 }
 
 
+_LANDED_RECORDS = ("complaint_records", "complaint_responses")
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared columns."""
-    return read_table(spark, os.path.join(tables_dir, f"{name}.parquet"), _INPUTS[name])
+    """Read one input table with its declared columns.  Landed record tables
+    are spread over the session's cores when the scan alone would not."""
+    df = read_table(spark, os.path.join(tables_dir, f"{name}.parquet"), _INPUTS[name])
+    return spread(df) if name in _LANDED_RECORDS else df
 
 
 def run_folder(spark: SparkSession, job: str, out_root: str | None = None) -> str:

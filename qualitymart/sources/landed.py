@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qualitymart.functions.fields import field_text, is_truthy, parse_record
+from qualitymart.tables import spread
 
 _MAX_PAGE = 2**63 - 1
 
@@ -54,9 +55,10 @@ def explode_pages(pages: DataFrame) -> DataFrame:
 def read_pages(pages: DataFrame) -> DataFrame:
     """The recall feed as one ordered record set: every page before the
     first empty page contributes its records; that page and later ones
-    contribute nothing.  A malformed page fails the job."""
+    contribute nothing.  A malformed page fails the job.  Records are spread
+    over the cores when the pages alone would not spread them."""
     kept = pages.where(F.col("page") < first_empty_page(pages))
-    return explode_pages(kept)
+    return spread(explode_pages(kept))
 
 
 def limit_pages(pages: DataFrame, max_pages: int) -> DataFrame:
