@@ -624,11 +624,15 @@ def publish_marts(
     """Build every model and publish it by layer: staging as temporary views
     (``stg_recalls``, ``stg_complaints``), marts written in full into one new
     build folder that becomes current only once every table is written.
-    Returns the published relations (marts read back) and the row counts.
+
+    The marts read one de-duplicated staging per feed, checkpointed without
+    its payload, instead of repeating the de-duplication for every table.
+    Returns the published relations (marts read back, staging as that
+    checkpoint) and the row counts.
     """
-    built = models.build_models(raw_complaints, raw_recalls)
-    for name in ("stg_recalls", "stg_complaints"):
-        built[name].createOrReplaceTempView(name)
+    built = models.build_models(raw_complaints, raw_recalls, _checkpoint)
+    models.stg_recalls(raw_recalls).createOrReplaceTempView("stg_recalls")
+    models.stg_complaints(raw_complaints).createOrReplaceTempView("stg_complaints")
     builds = SnapshotTable(spark, mart_root)
     build_path = builds.begin()
     counts: dict[str, int] = {}
@@ -644,17 +648,8 @@ def publish_marts(
     kpi.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{build_path}/mart_daily_quality_kpis")
     counts["mart_daily_quality_kpis"] = int(obs.get["rows"])
     published["mart_daily_quality_kpis"] = spark.read.parquet(f"{build_path}/mart_daily_quality_kpis")
-    stg_counts = (
-        built["stg_recalls"].select(F.lit("stg_recalls").alias("n"))
-        .unionByName(built["stg_complaints"].select(F.lit("stg_complaints").alias("n")))
-        .groupBy("n")
-        .count()
-        .collect()
-    )
-    for r in stg_counts:
-        counts[r["n"]] = int(r["count"])
-    for name in ("stg_recalls", "stg_complaints"):
-        counts.setdefault(name, 0)
+    counts["stg_recalls"] = built["stg_recalls"].count()
+    counts["stg_complaints"] = built["stg_complaints"].count()
     builds.commit(build_path, {"rows": counts})
     published["stg_recalls"] = built["stg_recalls"]
     published["stg_complaints"] = built["stg_complaints"]
@@ -698,18 +693,16 @@ def kpi_incremental_refresh(
     spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None
 ) -> DataFrame:
     """Merge all landed complaint records, then bring a previously built KPI
-    table up to date by recomputing only the vehicles the merge changed."""
+    table up to date by recomputing only the vehicles the merge touched."""
     folder = run_folder(spark, "kpi_incremental_refresh", out_root)
     stored = table(spark, tables_dir, "raw_complaints")
     raw_r = table(spark, tables_dir, "raw_recalls")
     previous = SnapshotTable(spark, f"{folder}/mart_daily_quality_kpis")
-    m = models.build_models(stored, raw_r)
-    previous.write(
-        kpis.daily_quality_kpis(m["fact_recalls"], m["fact_complaints"], m["dim_vehicle"], m["dim_component"])
-    )
+    previous.write(kpis.kpis_from_staging(models.stg_complaints(stored), models.stg_recalls(raw_r)))
     batch = ingest.map_complaint_batch(table(spark, tables_dir, "complaint_records"), _ingest_time(ingest_time))
-    merged, _ = _merge_and_write(spark, folder, "complaints", stored, batch)
-    merged = select_columns(merged, RAW_COMPLAINTS_COLUMNS)
-    refreshed = refresh_kpis(previous.read(), stored, merged, raw_r)
+    staged, _ = _stage(batch, f"{folder}/staged_complaints")
+    merged_snap = SnapshotTable(spark, f"{folder}/raw_complaints").write(ingest.merge_complaints(stored, staged))
+    merged = select_columns(spark.read.parquet(merged_snap.path), RAW_COMPLAINTS_COLUMNS)
+    refreshed = refresh_kpis(previous.read(), stored, merged, raw_r, keys=staged, materialize=_checkpoint)
     snap = previous.write(refreshed)
     return spark.read.parquet(snap.path)

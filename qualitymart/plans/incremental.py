@@ -12,6 +12,8 @@ previous table; the result equals a full rebuild.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,10 +75,27 @@ def kpis_for_vehicles(raw_complaints: DataFrame, raw_recalls: DataFrame, vehicle
     return kpis.daily_quality_kpis(fr, fc, dim_v, names)
 
 
-def refresh_kpis(previous: DataFrame, before: DataFrame, after: DataFrame, raw_recalls: DataFrame) -> DataFrame:
+def refresh_kpis(
+    previous: DataFrame,
+    before: DataFrame,
+    after: DataFrame,
+    raw_recalls: DataFrame,
+    keys: DataFrame | None = None,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The KPI table over ``after`` and ``raw_recalls``, given ``previous``
-    built over ``before`` and ``raw_recalls``."""
-    vehicles = touched_vehicles(before, after, changed_keys(before, after))
+    built over ``before`` and ``raw_recalls``.
+
+    ``keys`` (complaint_pk) names the keys a merge touched; without it the
+    changed keys are found by comparing the two tables in full.  Touching a
+    key that did not change only recomputes a vehicle needlessly.  The set
+    of touched vehicles is small and read four times, so ``materialize``
+    (a checkpoint) keeps it from being recomputed.
+    """
+    changed = keys.select("complaint_pk").distinct() if keys is not None else changed_keys(before, after)
+    vehicles = touched_vehicles(before, after, changed)
+    if materialize is not None:
+        vehicles = materialize(vehicles)
     kept = previous.select(*kpis.KPI_COLUMNS).join(vehicles, "vehicle_id", "left_anti")
     fresh = kpis_for_vehicles(after, raw_recalls, vehicles)
     return kept.select(*kpis.KPI_COLUMNS).unionByName(fresh.select(*kpis.KPI_COLUMNS))

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualitymart.jobs import run_folder, table
@@ -42,8 +42,8 @@ from qualitymart.tables import (
     RECALL_PAGES_COLUMNS,
     SnapshotTable,
     select_columns,
+    spread,
 )
-from pyspark.sql import Window
 
 _COMPLAINT_NAMES = [n for n, _ in RAW_COMPLAINTS_COLUMNS]
 _RECALL_NAMES = [n for n, _ in RAW_RECALLS_COLUMNS]
@@ -73,7 +73,7 @@ def complaint_merge_batch(state: StateTable, seed: DataFrame, ingest_time: dt.da
         current = state.read("complaints")
         if current is None:
             current = with_position(seed.select(*_COMPLAINT_NAMES))
-        incoming = _positioned_complaints(batch, batch_time(ingest_time))
+        incoming = _positioned_complaints(spread(batch), batch_time(ingest_time))
         state.commit({"complaints": merge_positioned(current, incoming, "complaint_pk")}, epoch)
 
     return process
@@ -177,7 +177,7 @@ def latest_and_daily_batch(state: StateTable):
     def process(batch: DataFrame, epoch: int) -> None:
         if epoch <= state.last_epoch():
             return
-        incoming = _keyed_latest(batch)
+        incoming = _keyed_latest(spread(batch))
         current = state.read("latest")
         daily = state.read("daily")
         if current is None:
@@ -291,15 +291,15 @@ def stream_kpis(
         previous = state.read("kpis")
         if current is None:
             current = with_position(seed.select(*_COMPLAINT_NAMES))
-            m = models.build_models(seed, recalls)
-            previous = kpis.daily_quality_kpis(m["fact_recalls"], m["fact_complaints"], m["dim_vehicle"], m["dim_component"])
-        incoming = _positioned_complaints(batch, batch_time(ingest_time))
+            previous = kpis.kpis_from_staging(models.stg_complaints(seed), models.stg_recalls(recalls))
         path = state.snapshots.begin()
+        _positioned_complaints(spread(batch), batch_time(ingest_time)).write.parquet(f"{path}/batch")
+        incoming = spark.read.parquet(f"{path}/batch")
         merge_positioned(current, incoming, "complaint_pk").write.parquet(f"{path}/complaints")
         merged = spark.read.parquet(f"{path}/complaints")
         before = select_columns(current, RAW_COMPLAINTS_COLUMNS)
         after = select_columns(merged, RAW_COMPLAINTS_COLUMNS)
-        refresh_kpis(previous, before, after, recalls).write.parquet(f"{path}/kpis")
+        refresh_kpis(previous, before, after, recalls, keys=incoming).write.parquet(f"{path}/kpis")
         state.snapshots.commit(path, {"epoch": epoch})
 
     stream = _landed(spark, tables_dir, "complaint_records", COMPLAINT_RECORDS_COLUMNS, max_files_per_trigger)
