@@ -94,14 +94,5 @@ def alias_value(record: Column, payload: Column | str, aliases: Sequence[str]) -
     return F.coalesce(first_truthy(record, payload, aliases), field_text(record, aliases[-1]))
 
 
-def alias_value_source(record: Column, payload: Column | str, aliases: Sequence[str]) -> Column:
-    """Name of the alias that ``alias_value`` took its value from, NULL when
-    that value is NULL."""
-    return F.when(
-        alias_value(record, payload, aliases).isNotNull(),
-        F.coalesce(first_truthy_alias(record, payload, aliases), F.lit(aliases[-1])),
-    )
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qualitymart.functions.fields import alias_value, alias_value_source, field_text, first_truthy, first_truthy_alias
+from qualitymart.functions.fields import field_text, first_truthy, first_truthy_alias
 from qualitymart.functions.scalars import blank_to_null, normalize_component, parse_date, parse_year, strip_text
 from qualitymart.operators.merge import latest_per_key
 from qualitymart.operators.records import (
@@ -301,12 +301,3 @@ def conform_complaints(raw: DataFrame, job_start: Column) -> tuple[DataFrame, Da
     )
     bad = tagged.where(F.col("_reason").isNotNull()).select(*COMPLAINT_COLUMNS, F.col("_reason").alias("reason"))
     return good, bad
-
-
-def mapped_value_source(aliases: tuple[str, ...]) -> Column:
-    """Which alias the complaint mapper takes a column from (NULL if none)."""
-    return alias_value_source(_rec(), _p(), aliases)
-
-
-def mapped_value(aliases: tuple[str, ...]) -> Column:
-    return alias_value(_rec(), _p(), aliases)

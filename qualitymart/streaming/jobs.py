@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from qualitymart.jobs import run_folder, table
 from qualitymart.operators.records import complaint_columns, complaint_pk, recall_columns, with_record
-from qualitymart.plans import audits, ingest, kpis, models
+from qualitymart.plans import ingest, kpis, models
 from qualitymart.plans.incremental import refresh_kpis
 from qualitymart.plans.quality import volume_spikes
 from qualitymart.functions.fields import first_truthy
@@ -27,7 +27,6 @@ from qualitymart.functions.scalars import parse_date
 from qualitymart.operators.records import COMPLAINT_RECEIVED, REC
 from qualitymart.sources.landed import explode_pages
 from qualitymart.streaming.merge import (
-    POSITION,
     StateTable,
     batch_time,
     merge_positioned,

@@ -25,9 +25,6 @@ from pyspark.sql.streaming import StreamingQuery
 from qualitymart.operators.merge import latest_per_key
 from qualitymart.tables import SnapshotTable, is_dir, schema_of
 
-POSITION = ["_page", "_pos"]
-
-
 def read_landed(
     spark: SparkSession, path: str, columns: list[tuple[str, str]], max_files_per_trigger: int | None = None
 ) -> DataFrame:

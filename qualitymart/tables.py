@@ -235,8 +235,3 @@ class SnapshotTable:
         path = self.begin()
         df.write.mode("errorifexists").parquet(path)
         return self.commit(path, meta)
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a table in full to a fresh path."""
-    df.write.mode("errorifexists").parquet(path)
