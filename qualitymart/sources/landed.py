@@ -21,33 +21,37 @@ from qualitymart.tables import spread
 _MAX_PAGE = 2**63 - 1
 
 
-def _array_length_or_fail(body: Column, what: str) -> Column:
-    """Number of elements of a JSON array text; fails the job when the text
-    is not valid JSON or not an array, so no page is lost silently."""
-    n = F.json_array_length(body)
-    return F.when(n.isNull(), F.raise_error(F.lit(f"malformed {what}: not a JSON array"))).otherwise(n)
+# A page body that is an empty JSON array: the end of the feed.
+_EMPTY_ARRAY_RE = r"^\s*\[\s*\]\s*$"
 
 
-def page_sizes(pages: DataFrame) -> DataFrame:
-    """(page, n_records) for every landed page; fails on a malformed page."""
-    return pages.select("page", _array_length_or_fail(F.col("body"), "recall page").alias("n_records"))
+def page_elements(body: Column, what: str = "recall page") -> Column:
+    """The elements of a JSON array text, each as JSON text.  A text that is
+    not valid JSON or not an array fails the job (``FAILFAST``), as does an
+    empty or NULL body, so no page is lost silently."""
+    elements = F.from_json(body, "array<string>", {"mode": "FAILFAST"})
+    return F.when(elements.isNull(), F.raise_error(F.lit(f"malformed {what}: not a JSON array"))).otherwise(
+        elements
+    )
+
+
+def is_empty_page(body: Column) -> Column:
+    """Whether a page body is an empty array; decided from the first few
+    characters, without parsing the page."""
+    return F.coalesce(body.rlike(_EMPTY_ARRAY_RE), F.lit(False))
 
 
 def first_empty_page(pages: DataFrame) -> Column:
     """Scalar: the smallest page number whose body is an empty array, or the
     largest page number possible when no page is empty."""
-    empty = page_sizes(pages).where(F.col("n_records") == 0).agg(F.min("page").alias("p"))
+    empty = pages.where(is_empty_page(F.col("body"))).agg(F.min("page").alias("p"))
     return F.coalesce(empty.scalar(), F.lit(_MAX_PAGE))
 
 
 def explode_pages(pages: DataFrame) -> DataFrame:
-    """(page, pos, payload) for every element of every page, no cut-off."""
-    elements = F.from_json(F.col("body"), "array<string>", {"mode": "FAILFAST"})
-    checked = pages.select(
-        "page",
-        F.when(_array_length_or_fail(F.col("body"), "recall page") >= 0, elements).alias("_elements"),
-    )
-    return checked.select("page", F.posexplode("_elements").alias("pos", "payload")).select(
+    """(page, pos, payload) for every element of every page, no cut-off.
+    Each body is parsed once."""
+    return pages.select("page", F.posexplode(page_elements(F.col("body"))).alias("pos", "payload")).select(
         "page", F.col("pos").cast("int").alias("pos"), "payload"
     )
 
@@ -91,13 +95,11 @@ def read_envelopes(responses: DataFrame) -> DataFrame:
     chosen = F.when(
         is_truthy(F.col("_env"), F.col("body"), "results"), field_text(F.col("_env"), "results")
     ).otherwise(field_text(F.col("_env"), "Results"))
-    listed = env.select("response_id", chosen.alias("_chosen")).where(
-        F.json_array_length("_chosen").isNotNull()
+    as_list = F.from_json(chosen, "array<string>", {"mode": "PERMISSIVE"})
+    listed = env.select("response_id", as_list.alias("_records")).where(F.col("_records").isNotNull())
+    return listed.select("response_id", F.posexplode("_records").alias("pos", "payload")).select(
+        "response_id", F.col("pos").cast("int").alias("pos"), "payload"
     )
-    return listed.select(
-        "response_id",
-        F.posexplode(F.from_json("_chosen", "array<string>", {"mode": "FAILFAST"})).alias("pos", "payload"),
-    ).select("response_id", F.col("pos").cast("int").alias("pos"), "payload")
 
 
 # Keys whose presence in a batch's first record marks it as recall data.
@@ -123,12 +125,12 @@ def landed_files(recall_pages: DataFrame, complaint_records: DataFrame) -> DataF
     ``first_keys`` is the sorted list of top-level keys of that record, NULL
     for a file with no records.
     """
-    first_elem = F.get_json_object(F.col("body"), "$[0]")
-    recall_files = recall_pages.select(
+    parsed = recall_pages.select("page", page_elements(F.col("body")).alias("_elements"))
+    recall_files = parsed.select(
         F.lit("recall_pages").alias("source"),
         "page",
-        _array_length_or_fail(F.col("body"), "recall page").cast("bigint").alias("n_records"),
-        F.array_sort(F.array_distinct(F.json_object_keys(first_elem))).alias("first_keys"),
+        F.size("_elements").cast("bigint").alias("n_records"),
+        F.array_sort(F.array_distinct(F.json_object_keys(F.get(F.col("_elements"), 0)))).alias("first_keys"),
     )
     complaint_files = (
         complaint_records.groupBy("page")

@@ -25,7 +25,7 @@ from qualitymart.plans.quality import volume_spikes
 from qualitymart.functions.fields import first_truthy
 from qualitymart.functions.scalars import parse_date
 from qualitymart.operators.records import COMPLAINT_RECEIVED, REC
-from qualitymart.sources.landed import explode_pages
+from qualitymart.sources.landed import explode_pages, is_empty_page
 from qualitymart.streaming.merge import (
     StateTable,
     batch_time,
@@ -125,7 +125,7 @@ def stream_ingest_recalls(
             return
         snap = state.snapshots.current()
         stop = None if snap is None else snap.meta.get("stop_page")
-        empties = batch.where(F.json_array_length("body") == 0).agg(F.min("page").alias("p")).first()["p"]
+        empties = batch.where(is_empty_page(F.col("body"))).agg(F.min("page").alias("p")).first()["p"]
         if empties is not None:
             stop = empties if stop is None else min(stop, empties)
         pages = batch if stop is None else batch.where(F.col("page") < F.lit(stop))
