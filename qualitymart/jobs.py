@@ -244,7 +244,7 @@ def _most_complained_watched_vehicle(spark: SparkSession, tables_dir: str) -> tu
 def filter_make_prefix(spark: SparkSession, tables_dir: str, make: str = ingest.DEFAULT_MAKE) -> DataFrame:
     """Stored recalls whose make starts with ``make``, case-insensitively."""
     raw = table(spark, tables_dir, "raw_recalls")
-    return raw.where(starts_with_ci(F.col("make"), make)).select("recall_pk", "make")
+    return raw.where(F.col("make").isNotNull() & starts_with_ci(F.col("make"), make)).select("recall_pk", "make")
 
 
 def filter_date_window(
@@ -256,12 +256,13 @@ def filter_date_window(
     """Stored complaints received inside an inclusive, optionally open window."""
     raw = table(spark, tables_dir, "raw_complaints")
     lo, hi = ingest.as_date(start_date), ingest.as_date(end_date)
-    cond = F.lit(True)
+    # Plain comparisons (a NULL date fails them) reach the Parquet scan as
+    # pushed filters, so row groups outside the window are skipped.
     if lo is not None:
-        cond = cond & (F.col("received_date") >= F.lit(lo))
+        raw = raw.where(F.col("received_date") >= F.lit(lo))
     if hi is not None:
-        cond = cond & (F.col("received_date") <= F.lit(hi))
-    return raw.where(F.coalesce(cond, F.lit(False))).select("complaint_pk", "received_date")
+        raw = raw.where(F.col("received_date") <= F.lit(hi))
+    return raw.select("complaint_pk", "received_date")
 
 
 def filter_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -365,8 +366,11 @@ def daily_quality_kpis(spark: SparkSession, tables_dir: str, out_root: str | Non
 
 
 def current_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _models(spark, tables_dir)
-    return kpis.current_kpis(m["fact_recalls"], m["fact_complaints"], m["dim_vehicle"], m["dim_component"])
+    """The latest KPI row of every vehicle-component series."""
+    return kpis.current_kpis_from_staging(
+        models.stg_complaints(table(spark, tables_dir, "raw_complaints")),
+        models.stg_recalls(table(spark, tables_dir, "raw_recalls")),
+    )
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
