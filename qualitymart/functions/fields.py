@@ -41,10 +41,26 @@ def parse_record(payload: Column | str, fail_on_malformed: bool = True) -> Colum
     return F.from_json(_col(payload), RECORD_MAP_TYPE, options)
 
 
-def field_text(record: Column, key: str) -> Column:
+_EXPRESSIONS: dict[tuple, Column] = {}
+
+
+def _memo(kind: str, record: Column | str, payload: Column | str, key, build) -> Column:
+    """Build an expression once per (record column, payload column, key)
+    when both columns are given by name.  The expressions are pure, and a
+    mapper asks for the same field test many times."""
+    if isinstance(record, str) and isinstance(payload, str):
+        k = (kind, record, payload, key)
+        expr = _EXPRESSIONS.get(k)
+        if expr is None:
+            expr = _EXPRESSIONS[k] = build()
+        return expr
+    return build()
+
+
+def field_text(record: Column | str, key: str) -> Column:
     """Text of a top-level field: the string itself, or the JSON text of a
     non-string; NULL when the key is missing or holds null."""
-    return record.getItem(key)
+    return _col(record).getItem(key)
 
 
 def _holds_typed(payload: Column, key: str, spark_type: str) -> Column:
@@ -66,32 +82,48 @@ def _is_falsy_non_string(payload: Column, key: str, text: Column) -> Column:
     )
 
 
-def is_truthy(record: Column, payload: Column | str, key: str) -> Column:
+def is_truthy(record: Column | str, payload: Column | str, key: str) -> Column:
     """Whether ``key`` holds a truthy value (Python ``or`` semantics)."""
-    text = field_text(record, key)
-    maybe_falsy_non_string = text.isin(*_FALSY_NON_STRING_TEXTS) | text.rlike(_ZERO_NUMBER_RE)
-    truthy_text = F.when(maybe_falsy_non_string, ~_is_falsy_non_string(_col(payload), key, text)).otherwise(
-        F.lit(True)
-    )
-    return F.when(text.isNull() | (text == ""), F.lit(False)).otherwise(truthy_text)
+
+    def build() -> Column:
+        text = field_text(record, key)
+        maybe_falsy_non_string = text.isin(*_FALSY_NON_STRING_TEXTS) | text.rlike(_ZERO_NUMBER_RE)
+        truthy_text = F.when(maybe_falsy_non_string, ~_is_falsy_non_string(_col(payload), key, text)).otherwise(
+            F.lit(True)
+        )
+        return F.when(text.isNull() | (text == ""), F.lit(False)).otherwise(truthy_text)
+
+    return _memo("truthy", record, payload, key, build)
 
 
-def first_truthy(record: Column, payload: Column | str, aliases: Sequence[str]) -> Column:
+def first_truthy(record: Column | str, payload: Column | str, aliases: Sequence[str]) -> Column:
     """Text of the first alias holding a truthy value, else NULL."""
-    return F.coalesce(
-        *[F.when(is_truthy(record, payload, a), field_text(record, a)) for a in aliases]
-    )
 
+    def build() -> Column:
+        return F.coalesce(
+            *[F.when(is_truthy(record, payload, a), field_text(record, a)) for a in aliases]
+        )
+
+    return _memo("first", record, payload, tuple(aliases), build)
 
-def first_truthy_alias(record: Column, payload: Column | str, aliases: Sequence[str]) -> Column:
+
+def first_truthy_alias(record: Column | str, payload: Column | str, aliases: Sequence[str]) -> Column:
     """Name of the first alias holding a truthy value, else NULL."""
-    return F.coalesce(*[F.when(is_truthy(record, payload, a), F.lit(a)) for a in aliases])
 
+    def build() -> Column:
+        return F.coalesce(*[F.when(is_truthy(record, payload, a), F.lit(a)) for a in aliases])
+
+    return _memo("first_alias", record, payload, tuple(aliases), build)
 
-def alias_value(record: Column, payload: Column | str, aliases: Sequence[str]) -> Column:
+
+def alias_value(record: Column | str, payload: Column | str, aliases: Sequence[str]) -> Column:
     """Value a column mapper takes from an alias list: the first truthy
     value, or else whatever the last alias holds (NULL when it is absent)."""
-    return F.coalesce(first_truthy(record, payload, aliases), field_text(record, aliases[-1]))
+
+    def build() -> Column:
+        return F.coalesce(first_truthy(record, payload, aliases), field_text(record, aliases[-1]))
+
+    return _memo("value", record, payload, tuple(aliases), build)
 
 
 def _col(c: Column | str) -> Column:

@@ -90,9 +90,13 @@ def _models(spark: SparkSession, tables_dir: str, shared: bool = False) -> dict[
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the session's shared checkpoint folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage with a table written once into the shared checkpoint
+    folder and read back.  (``DataFrame.checkpoint`` would compute an
+    unpersisted plan twice: once for its action, once for the write.)"""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/qualitymart/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _stage(df: DataFrame, path: str) -> tuple[DataFrame, int]:

@@ -49,7 +49,7 @@ def recall_pk(payload: str = "payload") -> Column:
     """``nhtsa:<id>`` when the stripped id is non-empty, else ``hash:`` and
     the SHA-256 of make|component|report date|subject.  NULL when the
     payload is not a JSON object."""
-    rec, p = _rec(), F.col(payload)
+    rec, p = REC, payload
     rid = key_part(first_truthy(rec, p, RECALL_ID))
     digest = content_hash(
         key_part(first_truthy(rec, p, RECALL_MAKE), upper=True),
@@ -60,14 +60,14 @@ def recall_pk(payload: str = "payload") -> Column:
     key = F.when(rid != "", F.concat(F.lit("nhtsa:"), rid)).otherwise(
         F.concat(F.lit("hash:"), digest)
     )
-    return F.when(rec.isNotNull(), key)
+    return F.when(F.col(REC).isNotNull(), key)
 
 
 def complaint_pk(payload: str = "payload") -> Column:
     """``odi:<id>`` when the stripped id is non-empty, else ``hash:`` and the
     SHA-256 of make|model|year|component|received|summary, the year and date
     unparsed.  NULL when the payload is not a JSON object."""
-    rec, p = _rec(), F.col(payload)
+    rec, p = REC, payload
     cid = key_part(first_truthy(rec, p, COMPLAINT_ID))
     digest = content_hash(
         key_part(first_truthy(rec, p, COMPLAINT_MAKE), upper=True),
@@ -80,7 +80,7 @@ def complaint_pk(payload: str = "payload") -> Column:
     key = F.when(cid != "", F.concat(F.lit("odi:"), cid)).otherwise(
         F.concat(F.lit("hash:"), digest)
     )
-    return F.when(rec.isNotNull(), key)
+    return F.when(F.col(REC).isNotNull(), key)
 
 
 def recall_keys(records: DataFrame, fail_on_malformed: bool = True) -> DataFrame:
@@ -105,7 +105,7 @@ def _ingest_lit(ingest_time: dt.datetime | Column | None) -> Column:
 
 def recall_columns(ingest_time: dt.datetime | Column | None, payload: str = "payload") -> list[Column]:
     """The stored recall table's columns, computed from ``_rec``."""
-    rec, p = _rec(), F.col(payload)
+    rec, p = REC, payload
     return [
         recall_pk(payload).alias("recall_pk"),
         F.lit("socrata").alias("source"),
@@ -117,7 +117,7 @@ def recall_columns(ingest_time: dt.datetime | Column | None, payload: str = "pay
         parse_date(first_truthy(rec, p, RECALL_REPORT_DATE)).alias("report_date"),
         F.lit(None).cast("timestamp").alias("source_updated_at"),
         _ingest_lit(ingest_time).alias("ingested_at"),
-        p.alias("raw_payload"),
+        F.col(p).alias("raw_payload"),
     ]
 
 
@@ -125,7 +125,7 @@ def complaint_columns(
     ingest_time: dt.datetime | Column | None, payload: str = "payload"
 ) -> list[Column]:
     """The stored complaint table's columns, computed from ``_rec``."""
-    rec, p = _rec(), F.col(payload)
+    rec, p = REC, payload
     odi = alias_value(rec, p, COMPLAINT_ODI_COLUMN)
     return [
         complaint_pk(payload).alias("complaint_pk"),
@@ -141,7 +141,7 @@ def complaint_columns(
         alias_value(rec, p, COMPLAINT_STATE).alias("state"),
         F.lit(None).cast("timestamp").alias("source_updated_at"),
         _ingest_lit(ingest_time).alias("ingested_at"),
-        p.alias("raw_payload"),
+        F.col(p).alias("raw_payload"),
     ]
 
 
@@ -169,7 +169,7 @@ def map_complaints(
 
 def complaint_vehicle(payload: str = "payload") -> tuple[Column, Column, Column]:
     """(make, model, parsed model_year) of a complaint, as the mapper takes them."""
-    rec, p = _rec(), F.col(payload)
+    rec, p = REC, payload
     return (
         alias_value(rec, p, COMPLAINT_MAKE),
         alias_value(rec, p, COMPLAINT_MODEL),

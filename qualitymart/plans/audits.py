@@ -48,8 +48,8 @@ def parse_dates(records: DataFrame) -> DataFrame:
     """Received and incident date texts of every complaint record and their
     narrow year-month-day parse."""
     df = with_record(records)
-    received = first_truthy(_rec(), _p(), COMPLAINT_RECEIVED)
-    incident = first_truthy(_rec(), _p(), COMPLAINT_INCIDENT)
+    received = first_truthy(REC, "payload", COMPLAINT_RECEIVED)
+    incident = first_truthy(REC, "payload", COMPLAINT_INCIDENT)
     return df.select(
         "page",
         "pos",
@@ -71,11 +71,11 @@ def unparsed_fields(records: DataFrame) -> DataFrame:
     ]
     entries = []
     for name, aliases, parser in specs:
-        text = first_truthy(_rec(), _p(), aliases)
+        text = first_truthy(REC, "payload", aliases)
         entries.append(
             F.struct(
                 F.lit(name).alias("field"),
-                first_truthy_alias(_rec(), _p(), aliases).alias("alias"),
+                first_truthy_alias(REC, "payload", aliases).alias("alias"),
                 text.alias("text"),
                 (text.isNotNull() & parser(text).isNull()).alias("bad"),
             )
@@ -105,7 +105,7 @@ def alias_usage(records: DataFrame) -> DataFrame:
     df = with_record(records)
     pairs = F.array(
         *[
-            F.struct(F.lit(f).alias("field"), first_truthy_alias(_rec(), _p(), aliases).alias("alias"))
+            F.struct(F.lit(f).alias("field"), first_truthy_alias(REC, "payload", aliases).alias("alias"))
             for f, aliases in COMPLAINT_FIELD_ALIASES
         ]
     )
@@ -157,7 +157,7 @@ def approx_distinct_complaints_by_make(records: DataFrame, rsd: float = 0.01) ->
     stripped and upper-cased; NULL when none), by HyperLogLog++ sketches
     merged across tasks instead of a full de-duplication."""
     df = with_record(records).select(
-        F.upper(strip_text(first_truthy(_rec(), _p(), COMPLAINT_MAKE))).alias("make"),
+        F.upper(strip_text(first_truthy(REC, "payload", COMPLAINT_MAKE))).alias("make"),
         complaint_pk().alias("complaint_pk"),
     )
     return df.groupBy("make").agg(F.approx_count_distinct("complaint_pk", rsd).cast("double").alias("est_complaints"))
@@ -186,24 +186,32 @@ def upsert_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     table lacks it, 'unchanged' when the stored row equals the winning batch
     row in every column but ingested_at (NULL equal to NULL, payloads
     compared as JSON), else 'updated'; with the batch row count and the
-    winning (page, pos)."""
-    counts = batch.groupBy("complaint_pk").agg(F.count(F.lit(1)).alias("batch_rows"))
-    winners = latest_per_key(batch, "complaint_pk", [F.col("page").desc(), F.col("pos").desc()])
-    b = winners.join(counts, "complaint_pk")
+    winning (page, pos).
+
+    One aggregation per key gives both the count and the winning row, with
+    partial aggregation before the shuffle, so a hot key is never gathered
+    into one task.  Payloads are canonicalised only when their bytes differ
+    and every other column is equal.
+    """
+    others = [c for c in COMPLAINT_COLUMNS if c != "complaint_pk"]
+    winners = batch.groupBy("complaint_pk").agg(
+        F.count(F.lit(1)).alias("batch_rows"),
+        F.max_by(F.struct("page", "pos", *others), F.struct("page", "pos")).alias("_w"),
+    )
+    b = winners.select("complaint_pk", "batch_rows", "_w.*")
     s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in COMPLAINT_COLUMNS])
     joined = b.join(s, b["complaint_pk"] == s["_s_complaint_pk"], "left")
     same = F.lit(True)
-    for c in COMPLAINT_COLUMNS:
-        if c in ("complaint_pk", "ingested_at"):
+    for c in others:
+        if c in ("ingested_at", "raw_payload"):
             continue
-        if c == "raw_payload":
-            eq = _json_canonical(F.col(c)).eqNullSafe(_json_canonical(F.col(f"_s_{c}")))
-        else:
-            eq = F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-        same = same & eq
+        same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+    payload_same = F.col("raw_payload").eqNullSafe(F.col("_s_raw_payload")) | _json_canonical(
+        F.col("raw_payload")
+    ).eqNullSafe(_json_canonical(F.col("_s_raw_payload")))
     change = (
         F.when(F.col("_s_complaint_pk").isNull(), F.lit("inserted"))
-        .when(same, F.lit("unchanged"))
+        .when(same & payload_same, F.lit("unchanged"))
         .otherwise(F.lit("updated"))
     )
     return joined.select("complaint_pk", change.alias("change"), "batch_rows", "page", "pos")

@@ -109,34 +109,70 @@ RELATIONSHIPS = [
 ]
 
 
-def _row(df: DataFrame, relation: str, test: str, column: str) -> DataFrame:
-    return df.select(
-        F.lit(relation).alias("relation"),
-        F.lit(test).alias("test"),
-        F.lit(column).alias("column_name"),
-        F.col("failures").cast("bigint").alias("failures"),
+def _rows(totals: DataFrame, rows: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Turn a one-row aggregate into report rows (relation, test,
+    column_name, failures), one per (relation, test, column, total column)."""
+    entries = [
+        F.struct(
+            F.lit(rel).alias("relation"),
+            F.lit(test).alias("test"),
+            F.lit(col).alias("column_name"),
+            F.coalesce(F.col(total), F.lit(0)).cast("bigint").alias("failures"),
+        )
+        for rel, test, col, total in rows
+    ]
+    return totals.select(F.inline(F.array(*entries)))
+
+
+def key_checks(df: DataFrame, relation: str, key: str, not_null: list[str]) -> DataFrame:
+    """Not-null and unique on ``key`` and not-null on the other columns, from
+    one aggregation grouped on the key (partial counts before the shuffle)."""
+    extra = [c for c in not_null if c != key]
+    per_value = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in extra]
+    )
+    totals = per_value.agg(
+        F.sum(F.when(F.col(key).isNull(), F.col("_n"))).alias("_key_nulls"),
+        F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).alias("_dups"),
+        *[F.sum(f"_null_{c}").alias(f"_nulls_{c}") for c in extra],
+    )
+    rows = [(relation, "not_null", key, "_key_nulls"), (relation, "unique", key, "_dups")]
+    rows += [(relation, "not_null", c, f"_nulls_{c}") for c in extra]
+    return _rows(totals, rows)
+
+
+def orphan_checks(child: DataFrame, relation: str, links: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Relationship checks of one child relation in one pass: the child is
+    left-joined with the distinct keys of each parent (broadcast when the
+    parent is small) and the non-NULL keys without a match are counted."""
+    joined = child.select(*[c for c, _, _ in links])
+    for col, parent, field in links:
+        keys = parent.select(F.col(field).alias(f"_p_{col}")).where(F.col(f"_p_{col}").isNotNull()).distinct()
+        joined = joined.join(keys, joined[col] == keys[f"_p_{col}"], "left")
+    totals = joined.agg(
+        *[F.count_if(F.col(c).isNotNull() & F.col(f"_p_{c}").isNull()).alias(f"_orphans_{c}") for c, _, _ in links]
     )
+    return _rows(totals, [(relation, "relationships", c, f"_orphans_{c}") for c, _, _ in links])
 
 
 def quality_report(models: dict[str, DataFrame], spike_factor: float = 10) -> DataFrame:
-    """Failure count for each of the 23 assertions:
-    9 not-null, 7 unique, 6 relationships and the complaint volume spike."""
+    """Failure count for each of the 23 assertions: 9 not-null, 7 unique,
+    6 relationships and the complaint volume spike.
+
+    Each relation is scanned once for its key checks and each fact once
+    more for its relationships, instead of once per assertion.
+    """
     parts: list[DataFrame] = []
-    by_relation: dict[str, list[str]] = {}
-    for rel, col in NOT_NULL:
-        by_relation.setdefault(rel, []).append(col)
-    for rel, cols in by_relation.items():
-        counts = models[rel].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for c in cols:
-            parts.append(_row(counts.select(F.col(c).alias("failures")), rel, "not_null", c))
-    for rel, col in UNIQUE:
-        failures = check_unique(models[rel], col).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(_row(failures, rel, "unique", col))
-    for child, col, parent, field in RELATIONSHIPS:
-        orphans = check_relationship(models[child].select(col), col, models[parent], field)
-        parts.append(_row(orphans.agg(F.count(F.lit(1)).alias("failures")), child, "relationships", col))
+    for rel, key in UNIQUE:
+        cols = [c for r, c in NOT_NULL if r == rel]
+        parts.append(key_checks(models[rel], rel, key, cols))
+    for child in ("fact_recalls", "fact_complaints"):
+        links = [(col, models[parent], field) for c, col, parent, field in RELATIONSHIPS if c == child]
+        parts.append(orphan_checks(models[child], child, links))
     spikes = check_volume_spike(models["stg_complaints"].select("received_date"), spike_factor)
-    parts.append(_row(spikes.agg(F.count(F.lit(1)).alias("failures")), "stg_complaints", "volume_spike", "received_date"))
+    parts.append(
+        _rows(spikes.agg(F.count(F.lit(1)).alias("_spikes")), [("stg_complaints", "volume_spike", "received_date", "_spikes")])
+    )
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.ui.enabled": "false",
+    # Column functions otherwise record the Python call site of every call
+    # (several JVM round trips each); the record mappers build large trees.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

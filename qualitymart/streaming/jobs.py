@@ -159,7 +159,7 @@ def _keyed_latest(batch: DataFrame) -> DataFrame:
         F.col("pos").alias("_pos"),
         "landed_at",
         "payload",
-        parse_date(first_truthy(F.col(REC), F.col("payload"), COMPLAINT_RECEIVED)).alias("received_date"),
+        parse_date(first_truthy(REC, "payload", COMPLAINT_RECEIVED)).alias("received_date"),
     )
     return keyed
 
