@@ -359,6 +359,7 @@ def kpi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpis_from_staging(
         models.stg_complaints(table(spark, tables_dir, "raw_complaints")),
         models.stg_recalls(table(spark, tables_dir, "raw_recalls")),
+        _checkpoint,
     )
 
 
@@ -374,6 +375,7 @@ def current_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.current_kpis_from_staging(
         models.stg_complaints(table(spark, tables_dir, "raw_complaints")),
         models.stg_recalls(table(spark, tables_dir, "raw_recalls")),
+        _checkpoint,
     )
 
 
@@ -706,7 +708,7 @@ def kpi_incremental_refresh(
     stored = table(spark, tables_dir, "raw_complaints")
     raw_r = table(spark, tables_dir, "raw_recalls")
     previous = SnapshotTable(spark, f"{folder}/mart_daily_quality_kpis")
-    previous.write(kpis.kpis_from_staging(models.stg_complaints(stored), models.stg_recalls(raw_r)))
+    previous.write(kpis.kpis_from_staging(models.stg_complaints(stored), models.stg_recalls(raw_r), _checkpoint))
     batch = ingest.map_complaint_batch(table(spark, tables_dir, "complaint_records"), _ingest_time(ingest_time))
     staged, _ = _stage(batch, f"{folder}/staged_complaints")
     merged_snap = SnapshotTable(spark, f"{folder}/raw_complaints").write(ingest.merge_complaints(stored, staged))
