@@ -404,6 +404,12 @@ def check_volume_spike(spark: SparkSession, tables_dir: str, factor: float = 10)
     return quality.check_volume_spike(_models(spark, tables_dir)["stg_complaints"], factor)
 
 
+def vehicle_volume_spikes(spark: SparkSession, tables_dir: str, factor: float = 10) -> DataFrame:
+    """Per vehicle, received dates whose complaints exceed ``factor`` times
+    the vehicle's previous date with complaints."""
+    return quality.vehicle_volume_spikes(_models(spark, tables_dir)["fact_complaints"], factor)
+
+
 def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complaints per received date with the previous date that had any."""
     return quality.daily_volume(_models(spark, tables_dir)["stg_complaints"])

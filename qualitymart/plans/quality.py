@@ -79,6 +79,25 @@ def check_volume_spike(stg_c: DataFrame, factor: float = 10, date_col: str = "re
     return volume_spikes(daily_volume(stg_c, date_col), factor)
 
 
+def vehicle_volume_spikes(fact_c: DataFrame, factor: float = 10) -> DataFrame:
+    """Per vehicle, received dates whose complaint count strictly exceeds
+    ``factor`` times the count on that vehicle's previous date with
+    complaints.  The window is partitioned by vehicle and holds one row per
+    date with complaints, so a hot vehicle adds dates, not rows."""
+    daily = fact_c.groupBy("vehicle_id", F.col("date_id").alias("received_date")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    w = Window.partitionBy("vehicle_id").orderBy("received_date")
+    series = daily.select(
+        "vehicle_id",
+        "received_date",
+        "n",
+        F.lag("received_date").over(w).alias("prev_date"),
+        F.lag("n").over(w).alias("prev_n"),
+    )
+    return series.where(F.col("prev_n").isNotNull() & (F.col("n") > F.lit(factor) * F.col("prev_n")))
+
+
 NOT_NULL = [
     ("stg_recalls", "recall_pk"),
     ("stg_complaints", "complaint_pk"),
@@ -218,6 +237,16 @@ select received_date, n, prev_n from ({DAILY_VOLUME_SQL})
 where prev_n is not null and n > 10 * prev_n
 """
 
+VEHICLE_VOLUME_SPIKES_SQL = """
+select vehicle_id, received_date, n, prev_date, prev_n from (
+  select vehicle_id, received_date, n,
+         lag(received_date) over (partition by vehicle_id order by received_date) as prev_date,
+         lag(n) over (partition by vehicle_id order by received_date) as prev_n
+  from (select vehicle_id, date_id as received_date, count(*) as n
+        from fact_complaints group by vehicle_id, date_id))
+where prev_n is not null and n > 10 * prev_n
+"""
+
 CHECK_NOT_NULL_SQL = """
 select column_name, cast(nulls as bigint) as nulls from (
   unpivot (select count(*) filter (where complaint_pk is null) as complaint_pk,

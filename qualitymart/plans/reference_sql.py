@@ -62,6 +62,7 @@ def all_queries() -> dict[str, str]:
     out["daily_volume"] = kpis.kpi_sql(quality.DAILY_VOLUME_SQL)
     out["check_volume_spike"] = kpis.kpi_sql(quality.CHECK_VOLUME_SPIKE_SQL)
     out["check_not_null"] = kpis.kpi_sql(quality.CHECK_NOT_NULL_SQL)
+    out["vehicle_volume_spikes"] = kpis.kpi_sql(quality.VEHICLE_VOLUME_SPIKES_SQL)
     out["check_unique"] = kpis.kpi_sql(quality.CHECK_UNIQUE_SQL)
     out["check_relationship"] = kpis.kpi_sql(quality.CHECK_RELATIONSHIP_SQL)
     out["quality_report"] = kpis.kpi_sql(quality.QUALITY_REPORT_SQL)

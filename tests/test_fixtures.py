@@ -326,3 +326,14 @@ def test_conform_quarantines_broken_rows(spark):
     assert sorted(r["reason"] for r in bad.collect()) == [
         "complaint_pk is NULL", "complaint_pk is not unique", "complaint_pk is not unique", "raw_payload is NULL"
     ]
+
+
+def test_vehicle_volume_spikes(spark):
+    start = dt.date(2024, 1, 1)
+    rows = []
+    # Made-up daily counts: vehicle v jumps 1 -> 11 after a gap; w moves 2 -> 20, exactly 10x.
+    for vid, day, n in (("v", 0, 1), ("v", 5, 11), ("v", 6, 1), ("w", 0, 2), ("w", 1, 20)):
+        rows += [(f"{vid}{day}-{i}", vid, start + dt.timedelta(days=day)) for i in range(n)]
+    fc = spark.createDataFrame(rows, "complaint_pk string, vehicle_id string, date_id date")
+    got = [(r["vehicle_id"], r["received_date"], r["n"], r["prev_n"]) for r in quality.vehicle_volume_spikes(fc).collect()]
+    assert got == [("v", start + dt.timedelta(days=5), 11, 1)]

@@ -29,6 +29,7 @@ QUERIES = [
     "read_envelopes",
     "route_records",
     "campaign_components",
+    "vehicle_volume_spikes",
 ]
 GLOBAL_WINDOW_OK = {"daily_volume", "check_volume_spike"}
 
