@@ -205,7 +205,9 @@ def extract_recalls(
     end_date: str | None = ingest.DEFAULT_END,
 ) -> DataFrame:
     """Landed recall records for a make prefix and report-date window."""
-    return ingest.extract_recalls(read_pages(spark, tables_dir), make, start_date, end_date)
+    return ingest.extract_recalls(read_pages(spark, tables_dir), make, start_date, end_date).select(
+        "page", "pos", "payload"
+    )
 
 
 def extract_complaints(
@@ -215,7 +217,9 @@ def extract_complaints(
     the most-watched active watch-list entry is used."""
     if make is None and model is None and model_year is None:
         make, model, model_year = _most_complained_watched_vehicle(spark, tables_dir)
-    return ingest.extract_complaints(table(spark, tables_dir, "complaint_records"), make, model, model_year)
+    return ingest.extract_complaints(table(spark, tables_dir, "complaint_records"), make, model, model_year).select(
+        "page", "pos", "payload"
+    )
 
 
 def _most_complained_watched_vehicle(spark: SparkSession, tables_dir: str) -> tuple[str | None, str | None, int | None]:

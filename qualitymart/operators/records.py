@@ -37,7 +37,11 @@ COMPLAINT_SUMMARY = ("Summary", "summary", "Description")
 
 
 def with_record(df: DataFrame, payload: str = "payload", fail_on_malformed: bool = True) -> DataFrame:
-    """Add ``_rec``, the payload parsed into a case-sensitive text map."""
+    """Add ``_rec``, the payload parsed into a case-sensitive text map.  A
+    frame that already carries ``_rec`` is returned as it is, so a record
+    selected by its fields is not parsed again when it is mapped."""
+    if REC in df.columns:
+        return df
     return df.withColumn(REC, parse_record(F.col(payload), fail_on_malformed))
 
 

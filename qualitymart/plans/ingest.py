@@ -96,7 +96,7 @@ def extract_recalls(
     date window, with field names detected from the first record."""
     make_field, date_field = fields if fields is not None else detected_fields(records)
     cond = recall_filter(make_field, date_field, make, as_date(start_date), as_date(end_date))
-    return with_record(records).where(cond).select("page", "pos", "payload")
+    return with_record(records).where(cond).select("page", "pos", "payload", REC)
 
 
 def map_recall_batch(records: DataFrame, ingest_time: dt.datetime | None) -> DataFrame:
@@ -135,11 +135,12 @@ def watched_vehicles(watchlist: DataFrame) -> DataFrame:
 
 
 def with_vehicle_key(records: DataFrame) -> DataFrame:
-    """Add the record's normalised (make, model, parsed year), taken as the
-    complaint mapper takes them."""
+    """Add the parsed record and its normalised (make, model, parsed year),
+    taken as the complaint mapper takes them."""
     make, model, year = complaint_vehicle()
     return with_record(records).select(
-        *records.columns,
+        *[c for c in records.columns if c != REC],
+        REC,
         _norm_name(make).alias("_v_make"),
         _norm_name(model).alias("_v_model"),
         year.alias("_v_year"),
@@ -148,10 +149,11 @@ def with_vehicle_key(records: DataFrame) -> DataFrame:
 
 def select_watched_complaints(records: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Records about any active watch-list vehicle; date fields never filter
-    and a vehicle listed twice selects nothing twice (semi join)."""
+    and a vehicle listed twice selects nothing twice (semi join).  The
+    parsed record stays attached for the mapper."""
     keyed = with_vehicle_key(records)
     return keyed.join(watched_vehicles(watchlist), on=["_v_make", "_v_model", "_v_year"], how="left_semi").select(
-        *records.columns
+        *[c for c in records.columns if c != REC], REC
     )
 
 
@@ -166,7 +168,7 @@ def extract_complaints(records: DataFrame, make: str | None, model: str | None,
         & (F.col("_v_model") == F.upper(strip_text(F.lit(model))))
         & (F.col("_v_year") == F.lit(int(model_year)))
     )
-    return keyed.where(F.coalesce(cond, F.lit(False))).select("page", "pos", "payload")
+    return keyed.where(F.coalesce(cond, F.lit(False))).select("page", "pos", "payload", REC)
 
 
 def map_complaint_batch(
