@@ -177,3 +177,116 @@ def test_stream_recalls_equal_one_merge(spark, sf001):
     want = [tuple(r[c] for c in _NO_TIME_R) for pk, r in stored.items() if pk not in batch]
     want += [tuple(m[c] for c in _NO_TIME_R) for m in batch.values()]
     assert _rows(streamed, _NO_TIME_R) == normalize(want)
+
+
+def _dict_merge(stored_rows, key, batch):
+    """Stored rows outside the batch, plus the batch's mapped rows."""
+    out = [r for k, r in stored_rows.items() if k not in batch]
+    out.extend(batch.values())
+    return out
+
+
+def test_ingest_envelopes_matches_dict_merge(spark, sf001):
+    stored = {r["complaint_pk"]: r for r in pq.read_table(os.path.join(sf001, "raw_complaints.parquet")).to_pylist()}
+    batch = {}
+    responses = sorted(pq.read_table(os.path.join(sf001, "complaint_responses.parquet")).to_pylist(), key=lambda r: r["response_id"])
+    for resp in responses:
+        body = json.loads(resp["body"])
+        chosen = body.get("results") or body.get("Results")
+        if isinstance(chosen, list):
+            for rec in chosen:
+                batch[rr.complaint_pk(rec)] = rr.map_complaint(rec)
+    want = [tuple(r[c] for c in _NO_TIME) for r in _dict_merge(stored, "complaint_pk", batch)]
+    got = jobs.ingest_envelopes(spark, sf001, ingest_time=AT)
+    assert _rows(got, _NO_TIME) == normalize(want)
+
+
+def _recall_records(sf_dir):
+    pages = sorted(pq.read_table(os.path.join(sf_dir, "recall_pages.parquet")).to_pylist(), key=lambda r: r["page"])
+    out = []
+    for p in pages:
+        body = json.loads(p["body"])
+        if not body:
+            break
+        out.extend(body)
+    return out
+
+
+def test_ingest_recalls_with_a_make_from_the_feed(spark, sf001):
+    records = _recall_records(sf001)
+    first = records[0]
+    make_field = "manufacturer" if ("manufacturer" in first and "make" not in first) else "make"
+    date_field = next((k for k in ("report_received_date", "report_receive_date", "recall_date", "date") if k in first), None)
+    make = rr.text(records[0][make_field])[:4]
+    lo, hi = dt.date(2015, 1, 1), dt.date(2019, 12, 31)
+    batch = {}
+    for rec in records:
+        v = rec.get(make_field)
+        if v is None or not rr.text(v).upper().startswith(make.upper()):
+            continue
+        if date_field is not None:
+            d = rr.parse_date(rec.get(date_field))
+            if d is None or not (lo <= d <= hi):
+                continue
+        batch[rr.recall_pk(rec)] = rr.map_recall(rec)
+    stored = {r["recall_pk"]: r for r in pq.read_table(os.path.join(sf001, "raw_recalls.parquet")).to_pylist()}
+    want = [tuple(r[c] for c in _NO_TIME_R) for r in _dict_merge(stored, "recall_pk", batch)]
+    got = jobs.ingest_recalls(spark, sf001, make=make, start_date="2015-01-01", end_date="2019-12-31", ingest_time=AT)
+    assert batch, "the chosen make should select records"
+    assert _rows(got, _NO_TIME_R) == normalize(want)
+
+
+def test_run_ingest_report(spark, sf001):
+    report = jobs.run_ingest(spark, sf001, make="", start_date=" ", end_date=None, ingest_time=AT).first()
+    assert report["make"] == "TESLA" and report["start_date"] is None and report["end_date"] is None
+    assert report["complaints_skipped"] is True and report["complaints_extracted"] == 0
+    assert report["recalls_extracted"] == report["recalls_loaded"]
+    assert report["errors"] == []
+    row = pq.read_table(os.path.join(sf001, "raw_complaints.parquet")).to_pylist()[0]
+    full = jobs.run_ingest(spark, sf001, make="x", model=row["model"] or "M", model_year=2020, ingest_time=AT).first()
+    assert full["complaints_skipped"] is False
+
+
+def test_route_and_load_reports_each_file(spark, sf001):
+    got = {(r["source"], r["page"]): (r["feed"], r["loaded"]) for r in jobs.route_and_load(spark, sf001, ingest_time=AT).collect()}
+    pages = pq.read_table(os.path.join(sf001, "recall_pages.parquet")).to_pylist()
+    for p in pages:
+        body = json.loads(p["body"])
+        feed, loaded = got[("recall_pages", p["page"])]
+        assert loaded == (len(body) if body else 0)
+        assert (feed == "invalid") == (not body)
+    counts = {}
+    for r in pq.read_table(os.path.join(sf001, "complaint_records.parquet")).to_pylist():
+        counts[r["page"]] = counts.get(r["page"], 0) + 1
+    for page, n in counts.items():
+        assert got[("complaint_records", page)][1] == n
+
+
+def test_route_and_load_merges_each_file_into_its_table(spark, sf001, scratch):
+    import glob
+
+    jobs.route_and_load(spark, sf001, ingest_time=AT, out_root=scratch)
+    files = []
+    for p in pq.read_table(os.path.join(sf001, "recall_pages.parquet")).to_pylist():
+        body = json.loads(p["body"])
+        files.append(("recall_pages", p["page"], list(enumerate(body))))
+    by_page = {}
+    for r in pq.read_table(os.path.join(sf001, "complaint_records.parquet")).to_pylist():
+        by_page.setdefault(r["page"], []).append((r["pos"], json.loads(r["payload"])))
+    files += [("complaint_records", page, rows) for page, rows in by_page.items()]
+    batches = {"recalls": {}, "complaints": {}}
+    for source, page, rows in sorted(files, key=lambda f: (f[0], f[1])):
+        if not rows:
+            continue
+        first = min(rows, key=lambda t: t[0])[1]
+        feed = "recalls" if ("nhtsa_id" in first or "manufacturer" in first) else "complaints"
+        for _, rec in sorted(rows, key=lambda t: t[0]):
+            if feed == "recalls":
+                batches[feed][rr.recall_pk(rec)] = rr.map_recall(rec)
+            else:
+                batches[feed][rr.complaint_pk(rec)] = rr.map_complaint(rec)
+    for feed, key, cols in (("complaints", "complaint_pk", _NO_TIME), ("recalls", "recall_pk", _NO_TIME_R)):
+        stored = {r[key]: r for r in pq.read_table(os.path.join(sf001, f"raw_{feed}.parquet")).to_pylist()}
+        want = [tuple(r[c] for c in cols) for r in _dict_merge(stored, key, batches[feed])]
+        (path,) = glob.glob(os.path.join(scratch, "route_and_load", "*", f"raw_{feed}", "v*"))
+        assert _rows(spark.read.parquet(path), cols) == normalize(want)
