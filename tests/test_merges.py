@@ -290,3 +290,37 @@ def test_route_and_load_merges_each_file_into_its_table(spark, sf001, scratch):
         want = [tuple(r[c] for c in cols) for r in _dict_merge(stored, key, batches[feed])]
         (path,) = glob.glob(os.path.join(scratch, "route_and_load", "*", f"raw_{feed}", "v*"))
         assert _rows(spark.read.parquet(path), cols) == normalize(want)
+
+
+def test_build_marts_publishes_eight_relations(spark, sf001):
+    from qualitymart.plans import reference_sql
+    from tests.compare import duck_rows
+
+    report = {(r["layer"], r["name"]): r["rows"] for r in jobs.build_marts(spark, sf001).collect()}
+    assert len(report) == 8
+    sql = reference_sql.all_queries()
+    for layer, name, query in (
+        ("stg", "stg_recalls", "stg_recalls"),
+        ("stg", "stg_complaints", "stg_complaints"),
+        ("mart", "dim_vehicle", "dim_vehicle"),
+        ("mart", "dim_component", "dim_component"),
+        ("mart", "dim_date", "dim_date"),
+        ("mart", "fact_recalls", "fact_recalls"),
+        ("mart", "fact_complaints", "fact_complaints"),
+        ("mart", "mart_daily_quality_kpis", "daily_quality_kpis"),
+    ):
+        assert report[(layer, name)] == len(duck_rows(sf001, sql[query])), name
+    assert spark.table("stg_complaints").count() == report[("stg", "stg_complaints")]
+
+
+def test_refresh_all_reports_over_the_merged_tables(spark, sf001):
+    from qualitymart.plans import quality
+
+    got = {(r["relation"], r["test"], r["column_name"]): r["failures"] for r in jobs.refresh_all(spark, sf001, ingest_time=AT).collect()}
+    merged_c = select_columns(jobs.upsert_raw(spark, sf001, ingest_time=AT), RAW_COMPLAINTS_COLUMNS)
+    merged_r = select_columns(stream_jobs.stream_ingest_recalls(spark, sf001, ingest_time=AT), RAW_RECALLS_COLUMNS)
+    want = {
+        (r["relation"], r["test"], r["column_name"]): r["failures"]
+        for r in quality.quality_report(models.build_models(merged_c, merged_r)).collect()
+    }
+    assert len(got) == 23 and got == want
