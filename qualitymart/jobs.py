@@ -638,6 +638,12 @@ def conform_raw(spark: SparkSession, tables_dir: str, out_root: str | None = Non
 MART_TABLES = ["dim_vehicle", "dim_component", "dim_date", "fact_recalls", "fact_complaints"]
 
 
+def _date_sorted(df: DataFrame) -> DataFrame:
+    """Sort each write task's rows by date (no shuffle), so Parquet min/max
+    statistics let readers of a date range skip row groups."""
+    return df.sortWithinPartitions("date_id") if "date_id" in df.columns else df
+
+
 def publish_marts(
     spark: SparkSession, raw_complaints: DataFrame, raw_recalls: DataFrame, mart_root: str
 ) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -658,14 +664,14 @@ def publish_marts(
     counts: dict[str, int] = {}
     for name in MART_TABLES:
         obs = Observation(name)
-        built[name].observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{build_path}/{name}")
+        _date_sorted(built[name]).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{build_path}/{name}")
         counts[name] = int(obs.get["rows"])
     published = {n: spark.read.parquet(f"{build_path}/{n}") for n in MART_TABLES}
     kpi = kpis.daily_quality_kpis(
         published["fact_recalls"], published["fact_complaints"], published["dim_vehicle"], published["dim_component"]
     )
     obs = Observation("kpis")
-    kpi.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{build_path}/mart_daily_quality_kpis")
+    _date_sorted(kpi).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{build_path}/mart_daily_quality_kpis")
     counts["mart_daily_quality_kpis"] = int(obs.get["rows"])
     published["mart_daily_quality_kpis"] = spark.read.parquet(f"{build_path}/mart_daily_quality_kpis")
     counts["stg_recalls"] = built["stg_recalls"].count()
