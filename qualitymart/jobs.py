@@ -302,38 +302,47 @@ def filter_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stg_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned, normalised, de-duplicated complaints from the stored table."""
     return models.stg_complaints(table(spark, tables_dir, "raw_complaints"))
 
 
 def stg_recalls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned, normalised, de-duplicated recalls from the stored table."""
     return models.stg_recalls(table(spark, tables_dir, "raw_recalls"))
 
 
 def dim_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct (make, model, model_year) with a make, from both feeds."""
     return _models(spark, tables_dir)["dim_vehicle"]
 
 
 def dim_component(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct normalised component name from both feeds."""
     return _models(spark, tables_dir)["dim_component"]
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per day from the earliest to the latest fact date."""
     return _models(spark, tables_dir)["dim_date"]
 
 
 def fact_recalls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated recalls with hashed vehicle and component keys."""
     return _models(spark, tables_dir)["fact_recalls"]
 
 
 def fact_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated complaints (by received date) with hashed vehicle and component keys."""
     return _models(spark, tables_dir)["fact_complaints"]
 
 
 def daily_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaint count per received date, vehicle and component."""
     return kpis.daily_complaints(_models(spark, tables_dir)["fact_complaints"])
 
 
 def daily_recalls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall count per report date, vehicle and component."""
     return kpis.daily_recalls(_models(spark, tables_dir)["fact_recalls"])
 
 
@@ -343,18 +352,22 @@ def _aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def align_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily recall and complaint counts side by side on date, vehicle and component."""
     return _aligned(spark, tables_dir)
 
 
 def rolling_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """7- and 30-row rolling complaint sums over each vehicle-component series."""
     return kpis.rolling_complaints(_aligned(spark, tables_dir))
 
 
 def complaint_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rolling 7-row complaint sums and growth from complaints alone."""
     return kpis.complaint_trend(_models(spark, tables_dir)["fact_complaints"])
 
 
 def calendar_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KPI rows with calendar-day windows: last 7 and 30 days and 7-day growth."""
     return kpis.calendar_kpis(_aligned(spark, tables_dir))
 
 
@@ -420,14 +433,17 @@ def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored component spelling with its normalised name and counts per feed."""
     return audits.normalize_components(table(spark, tables_dir, "raw_complaints"), table(spark, tables_dir, "raw_recalls"))
 
 
 def rekey_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows whose key differs from the key their own payload gives."""
     return audits.rekey_audit(table(spark, tables_dir, "raw_complaints"), table(spark, tables_dir, "raw_recalls"))
 
 
 def approx_distinct_vehicles_by_component(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct vehicles complained about per normalised component."""
     return audits.approx_distinct_vehicles_by_component(_models(spark, tables_dir)["fact_complaints"])
 
 
