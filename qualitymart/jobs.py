@@ -14,6 +14,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +47,8 @@ from qualitymart.tables import (
     spread,
 )
 
+T = TypeVar("T")
+
 _INPUTS = {
     "complaint_records": COMPLAINT_RECORDS_COLUMNS,
     "complaint_responses": COMPLAINT_RESPONSES_COLUMNS,
@@ -85,10 +90,15 @@ def _models(spark: SparkSession, tables_dir: str, shared: bool = False) -> dict[
     return models.build_models(
         table(spark, tables_dir, "raw_complaints"),
         table(spark, tables_dir, "raw_recalls"),
-        _checkpoint if shared else None,
+        _materialize if shared else None,
     )
 
 
+def _materialize(frames: list[DataFrame]) -> list[DataFrame]:
+    """Write several frames to the shared folder concurrently; read back."""
+    return run_concurrently([lambda d=d: _checkpoint(d) for d in frames])
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage with a table written once into the shared checkpoint
     folder and read back.  (``DataFrame.checkpoint`` would compute an
@@ -99,6 +109,18 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def run_concurrently(tasks: list[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions from driver threads so their jobs share
+    the cluster instead of queueing; results in task order.  The first
+    failure is raised after every task has finished."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def _stage(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write a batch once (cutting its lineage, so JSON is parsed once) and
     count its rows from the same write."""
@@ -376,7 +398,7 @@ def kpi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpis_from_staging(
         models.stg_complaints(table(spark, tables_dir, "raw_complaints")),
         models.stg_recalls(table(spark, tables_dir, "raw_recalls")),
-        _checkpoint,
+        _materialize,
     )
 
 
@@ -392,7 +414,7 @@ def current_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.current_kpis_from_staging(
         models.stg_complaints(table(spark, tables_dir, "raw_complaints")),
         models.stg_recalls(table(spark, tables_dir, "raw_recalls")),
-        _checkpoint,
+        _materialize,
     )
 
 
@@ -672,16 +694,24 @@ def publish_marts(
     Returns the published relations (marts read back, staging as that
     checkpoint) and the row counts.
     """
-    built = models.build_models(raw_complaints, raw_recalls, _checkpoint)
+    built = models.build_models(raw_complaints, raw_recalls, _materialize)
     models.stg_recalls(raw_recalls).createOrReplaceTempView("stg_recalls")
     models.stg_complaints(raw_complaints).createOrReplaceTempView("stg_complaints")
     builds = SnapshotTable(spark, mart_root)
     build_path = builds.begin()
     counts: dict[str, int] = {}
-    for name in MART_TABLES:
-        obs = Observation(name)
-        _date_sorted(built[name]).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{build_path}/{name}")
-        counts[name] = int(obs.get["rows"])
+    def write_mart(name: str) -> Callable[[], int]:
+        def run() -> int:
+            obs = Observation(name)
+            _date_sorted(built[name]).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(
+                f"{build_path}/{name}"
+            )
+            return int(obs.get["rows"])
+
+        return run
+
+    for name, n in zip(MART_TABLES, run_concurrently([write_mart(n) for n in MART_TABLES])):
+        counts[name] = n
     published = {n: spark.read.parquet(f"{build_path}/{n}") for n in MART_TABLES}
     kpi = kpis.daily_quality_kpis(
         published["fact_recalls"], published["fact_complaints"], published["dim_vehicle"], published["dim_component"]
@@ -720,10 +750,14 @@ def refresh_all(
     folder = run_folder(spark, "refresh_all", out_root)
     at = _ingest_time(ingest_time)
     recalls_batch = ingest.map_recall_batch(read_pages(spark, tables_dir), at)
-    raw_r, _ = _merge_and_write(spark, folder, "recalls", table(spark, tables_dir, "raw_recalls"), recalls_batch)
     complaints_batch = ingest.map_complaint_batch(table(spark, tables_dir, "complaint_records"), at)
-    raw_c, _ = _merge_and_write(
-        spark, folder, "complaints", table(spark, tables_dir, "raw_complaints"), complaints_batch
+    (raw_r, _), (raw_c, _) = run_concurrently(
+        [
+            lambda: _merge_and_write(spark, folder, "recalls", table(spark, tables_dir, "raw_recalls"), recalls_batch),
+            lambda: _merge_and_write(
+                spark, folder, "complaints", table(spark, tables_dir, "raw_complaints"), complaints_batch
+            ),
+        ]
     )
     published, _ = publish_marts(
         spark, select_columns(raw_c, RAW_COMPLAINTS_COLUMNS), select_columns(raw_r, RAW_RECALLS_COLUMNS), f"{folder}/mart"
@@ -740,11 +774,17 @@ def kpi_incremental_refresh(
     stored = table(spark, tables_dir, "raw_complaints")
     raw_r = table(spark, tables_dir, "raw_recalls")
     previous = SnapshotTable(spark, f"{folder}/mart_daily_quality_kpis")
-    previous.write(kpis.kpis_from_staging(models.stg_complaints(stored), models.stg_recalls(raw_r), _checkpoint))
     batch = ingest.map_complaint_batch(table(spark, tables_dir, "complaint_records"), _ingest_time(ingest_time))
-    staged, _ = _stage(batch, f"{folder}/staged_complaints")
+    _, (staged, _) = run_concurrently(
+        [
+            lambda: previous.write(
+                kpis.kpis_from_staging(models.stg_complaints(stored), models.stg_recalls(raw_r), _materialize)
+            ),
+            lambda: _stage(batch, f"{folder}/staged_complaints"),
+        ]
+    )
     merged_snap = SnapshotTable(spark, f"{folder}/raw_complaints").write(ingest.merge_complaints(stored, staged))
     merged = select_columns(spark.read.parquet(merged_snap.path), RAW_COMPLAINTS_COLUMNS)
-    refreshed = refresh_kpis(previous.read(), stored, merged, raw_r, keys=staged, materialize=_checkpoint)
+    refreshed = refresh_kpis(previous.read(), stored, merged, raw_r, keys=staged, materialize=_materialize)
     snap = previous.write(refreshed)
     return spark.read.parquet(snap.path)

@@ -81,7 +81,7 @@ def refresh_kpis(
     after: DataFrame,
     raw_recalls: DataFrame,
     keys: DataFrame | None = None,
-    materialize: Callable[[DataFrame], DataFrame] | None = None,
+    materialize: Callable[[list[DataFrame]], list[DataFrame]] | None = None,
 ) -> DataFrame:
     """The KPI table over ``after`` and ``raw_recalls``, given ``previous``
     built over ``before`` and ``raw_recalls``.
@@ -95,7 +95,7 @@ def refresh_kpis(
     changed = keys.select("complaint_pk").distinct() if keys is not None else changed_keys(before, after)
     vehicles = touched_vehicles(before, after, changed)
     if materialize is not None:
-        vehicles = materialize(vehicles)
+        (vehicles,) = materialize([vehicles])
     kept = previous.select(*kpis.KPI_COLUMNS).join(vehicles, "vehicle_id", "left_anti")
     fresh = kpis_for_vehicles(after, raw_recalls, vehicles)
     return kept.select(*kpis.KPI_COLUMNS).unionByName(fresh.select(*kpis.KPI_COLUMNS))

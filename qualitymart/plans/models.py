@@ -137,20 +137,20 @@ def dim_date(fact_r: DataFrame, fact_c: DataFrame) -> DataFrame:
 def build_models(
     raw_complaints: DataFrame,
     raw_recalls: DataFrame,
-    materialize: Callable[[DataFrame], DataFrame] | None = None,
+    materialize: Callable[[list[DataFrame]], list[DataFrame]] | None = None,
 ) -> dict[str, DataFrame]:
     """All staging relations, dimensions and facts, keyed by name.
 
-    With ``materialize`` (for example ``DataFrame.checkpoint``) the staging
-    relations are de-duplicated once, without their payload, and every
-    dimension, fact and check reads that result instead of repeating the
-    de-duplication shuffle.  Their ``raw_payload`` is then absent.
+    With ``materialize`` (which stores frames, for example as tables in the
+    shared folder, and returns them read back) the staging relations are
+    de-duplicated once, without their payload, and every dimension, fact and
+    check reads that result instead of repeating the de-duplication
+    shuffle.  Their ``raw_payload`` is then absent.
     """
     sc = stg_complaints(raw_complaints)
     sr = stg_recalls(raw_recalls)
     if materialize is not None:
-        sc = materialize(sc.drop("raw_payload"))
-        sr = materialize(sr.drop("raw_payload"))
+        sc, sr = materialize([sc.drop("raw_payload"), sr.drop("raw_payload")])
     fr = fact_recalls(sr)
     fc = fact_complaints(sc)
     return {
