@@ -659,7 +659,7 @@ def route_and_load(
 
 
 def conform_raw(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Apply the stored complaint table's contract; rows breaking it go to a
+    """Apply the stored complaint table's declared rules; rows breaking them go to a
     quarantine table with their reason.  Returns the conforming rows."""
     folder = run_folder(spark, "conform_raw", out_root)
     raw = conform_schema(spark.read.parquet(os.path.join(tables_dir, "raw_complaints.parquet")), RAW_COMPLAINTS_COLUMNS)

@@ -130,7 +130,7 @@ def _raw(spark, mapped, columns):
     return mapped.select(*[n for n, _ in columns])
 
 
-def test_star_schema_from_fixture_records(spark):
+def test_star_schema_from_sample_records(spark):
     raw_r = _raw(spark, map_recalls(_records(spark, RECALLS), AT), RAW_RECALLS_COLUMNS)
     raw_c = _raw(spark, map_complaints(_records(spark, COMPLAINTS), AT), RAW_COMPLAINTS_COLUMNS)
     m = models.build_models(raw_c, raw_r)
@@ -172,7 +172,7 @@ def _series(spark, rows):
     )
 
 
-FIXTURE_6 = [
+WINDOW_CASES = [
     ("2024-01-01", 1, 1, 1, None, 1, 1, 1),
     ("2024-01-02", 2, 3, 3, None, 3, 3, 3),
     ("2024-01-03", 3, 6, 6, None, 6, 6, 6),
@@ -188,12 +188,12 @@ FIXTURE_6 = [
 
 def test_kpi_windows_rows_and_calendar(spark):
     rows = [
-        (dt.date.fromisoformat(d), "v", "c", 1 if d == "2024-01-10" else 0, n) for d, n, *_ in FIXTURE_6
+        (dt.date.fromisoformat(d), "v", "c", 1 if d == "2024-01-10" else 0, n) for d, n, *_ in WINDOW_CASES
     ]
     aligned = _series(spark, rows)
     rolled = kpis.rolling_growth(kpis.rolling_complaints(aligned)).orderBy("date_id").collect()
     cal = kpis.calendar_kpis(aligned).orderBy("date_id").collect()
-    for row, r, c in zip(FIXTURE_6, rolled, cal):
+    for row, r, c in zip(WINDOW_CASES, rolled, cal):
         assert (r["complaints_7d"], r["complaints_30d"], r["complaints_7d_growth"]) == tuple(row[2:5])
         assert (c["cal_7d"], c["cal_30d"], c["cal_7d_growth"]) == tuple(row[5:8])
 
