@@ -84,9 +84,9 @@ def _ingest_time(ingest_time: dt.datetime | None) -> dt.datetime:
 
 
 def _models(spark: SparkSession, tables_dir: str, shared: bool = False) -> dict[str, DataFrame]:
-    """The models over the stored tables.  ``shared`` checkpoints the
-    de-duplicated staging (no payload) into the shared checkpoint folder,
-    for jobs that read the models many times."""
+    """The models over the stored tables.  ``shared`` writes the
+    de-duplicated staging (no payload) once into the shared checkpoint
+    folder, for jobs that read the models many times."""
     return models.build_models(
         table(spark, tables_dir, "raw_complaints"),
         table(spark, tables_dir, "raw_recalls"),
@@ -124,7 +124,7 @@ def run_concurrently(tasks: list[Callable[[], T]]) -> list[T]:
 def _stage(df: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write a batch once (cutting its lineage, so JSON is parsed once) and
     count its rows from the same write."""
-    obs = Observation("staged")
+    obs = Observation(f"staged-{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path), int(obs.get["rows"])
 
@@ -702,7 +702,7 @@ def publish_marts(
     counts: dict[str, int] = {}
     def write_mart(name: str) -> Callable[[], int]:
         def run() -> int:
-            obs = Observation(name)
+            obs = Observation(f"{name}-{uuid.uuid4().hex}")
             _date_sorted(built[name]).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(
                 f"{build_path}/{name}"
             )
@@ -716,7 +716,7 @@ def publish_marts(
     kpi = kpis.daily_quality_kpis(
         published["fact_recalls"], published["fact_complaints"], published["dim_vehicle"], published["dim_component"]
     )
-    obs = Observation("kpis")
+    obs = Observation(f"kpis-{uuid.uuid4().hex}")
     _date_sorted(kpi).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{build_path}/mart_daily_quality_kpis")
     counts["mart_daily_quality_kpis"] = int(obs.get["rows"])
     published["mart_daily_quality_kpis"] = spark.read.parquet(f"{build_path}/mart_daily_quality_kpis")

@@ -324,3 +324,13 @@ def test_refresh_all_reports_over_the_merged_tables(spark, sf001):
         for r in quality.quality_report(models.build_models(merged_c, merged_r)).collect()
     }
     assert len(got) == 23 and got == want
+
+
+def test_run_ingest_counts_submitted_records(spark, sf001):
+    records = _recall_records(sf001)
+    first = records[0]
+    make_field = "manufacturer" if ("manufacturer" in first and "make" not in first) else "make"
+    make = rr.text(first[make_field])[:4]
+    passing = [r for r in records if r.get(make_field) is not None and rr.text(r[make_field]).upper().startswith(make.upper())]
+    report = jobs.run_ingest(spark, sf001, make=make, start_date="", end_date="", ingest_time=AT).first()
+    assert report["recalls_extracted"] == report["recalls_loaded"] == len(passing) > 0
