@@ -40,6 +40,14 @@ def blank_to_none(v: str | None) -> str | None:
     return v or None
 
 
+def with_default(v, default):
+    """A run parameter as used: blank or missing means not given, so the
+    default applies."""
+    if v is None or (isinstance(v, str) and not v.strip()):
+        return default
+    return v
+
+
 def as_date(v: str | dt.date | None) -> dt.date | None:
     v = blank_to_none(v) if isinstance(v, str) else v
     if v is None:

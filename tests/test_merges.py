@@ -238,7 +238,8 @@ def test_ingest_recalls_with_a_make_from_the_feed(spark, sf001):
 
 def test_run_ingest_report(spark, sf001):
     report = jobs.run_ingest(spark, sf001, make="", start_date=" ", end_date=None, ingest_time=AT).first()
-    assert report["make"] == "TESLA" and report["start_date"] is None and report["end_date"] is None
+    assert report["make"] == "TESLA"
+    assert report["start_date"] == dt.date(2024, 1, 1) and report["end_date"] == dt.date(2024, 12, 31)
     assert report["complaints_skipped"] is True and report["complaints_extracted"] == 0
     assert report["recalls_extracted"] == report["recalls_loaded"]
     assert report["errors"] == []
@@ -331,6 +332,20 @@ def test_run_ingest_counts_submitted_records(spark, sf001):
     first = records[0]
     make_field = "manufacturer" if ("manufacturer" in first and "make" not in first) else "make"
     make = rr.text(first[make_field])[:4]
-    passing = [r for r in records if r.get(make_field) is not None and rr.text(r[make_field]).upper().startswith(make.upper())]
-    report = jobs.run_ingest(spark, sf001, make=make, start_date="", end_date="", ingest_time=AT).first()
+    date_field = next((k for k in ("report_received_date", "report_receive_date", "recall_date", "date") if k in first), None)
+
+    def in_window(r):
+        if date_field is None:
+            return True
+        d = rr.parse_date(r.get(date_field))
+        return d is not None and dt.date(2000, 1, 1) <= d <= dt.date(2100, 1, 1)
+
+    passing = [
+        r
+        for r in records
+        if r.get(make_field) is not None and rr.text(r[make_field]).upper().startswith(make.upper()) and in_window(r)
+    ]
+    report = jobs.run_ingest(
+        spark, sf001, make=make, start_date="2000-01-01", end_date="2100-01-01", ingest_time=AT
+    ).first()
     assert report["recalls_extracted"] == report["recalls_loaded"] == len(passing) > 0
