@@ -554,16 +554,16 @@ def ingest_recalls(
     ingest_time: dt.datetime | None = None,
     out_root: str | None = None,
 ) -> DataFrame:
-    """Recall feed filtered by make prefix and date window, upserted.  Blank
-    or missing parameters take their defaults."""
+    """Recall feed filtered by make prefix and date window, upserted.  A
+    blank date leaves that bound open; a blank make means the default."""
     folder = run_folder(spark, "ingest_recalls", out_root)
     merged, _ = _ingest_recalls_into(
         spark,
         tables_dir,
         folder,
         ingest.with_default(make, ingest.DEFAULT_MAKE),
-        ingest.as_date(ingest.with_default(start_date, ingest.DEFAULT_START)),
-        ingest.as_date(ingest.with_default(end_date, ingest.DEFAULT_END)),
+        ingest.as_date(start_date),
+        ingest.as_date(end_date),
         _ingest_time(ingest_time),
     )
     return merged
@@ -589,14 +589,14 @@ def run_ingest(
 ) -> DataFrame:
     """One ingest run: recalls for a make and window, then complaints of one
     vehicle when model and year are given; returns the one-row run report.
-    Blank or missing make and dates take their defaults.  The recall table
-    stays written if the complaint step fails."""
+    Dates default to calendar 2024; a blank date leaves that bound open.  A
+    blank make means the default make.  The recall table stays written if
+    the complaint step fails."""
     started = _now()
     folder = run_folder(spark, "run_ingest", out_root)
     at = _ingest_time(ingest_time)
     make = ingest.with_default(make, ingest.DEFAULT_MAKE)
-    start = ingest.as_date(ingest.with_default(start_date, ingest.DEFAULT_START))
-    end = ingest.as_date(ingest.with_default(end_date, ingest.DEFAULT_END))
+    start, end = ingest.as_date(start_date), ingest.as_date(end_date)
     _, recalls_n = _ingest_recalls_into(spark, tables_dir, folder, make, start, end, at)
     model = ingest.blank_to_none(model)
     skipped = model is None or model_year is None
