@@ -59,14 +59,15 @@ _INPUTS = {
 }
 
 
-_LANDED_RECORDS = ("complaint_records", "complaint_responses")
+# Landed record tables and the unique arrival position of their rows.
+_LANDED_RECORDS = {"complaint_records": ("page", "pos"), "complaint_responses": ("response_id",)}
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared columns.  Landed record tables
     are spread over the session's cores when the scan alone would not."""
     df = read_table(spark, os.path.join(tables_dir, f"{name}.parquet"), _INPUTS[name])
-    return spread(df) if name in _LANDED_RECORDS else df
+    return spread(df, _LANDED_RECORDS[name]) if name in _LANDED_RECORDS else df
 
 
 def run_folder(spark: SparkSession, job: str, out_root: str | None = None) -> str:

@@ -62,7 +62,7 @@ def read_pages(pages: DataFrame) -> DataFrame:
     contribute nothing.  A malformed page fails the job.  Records are spread
     over the cores when the pages alone would not spread them."""
     kept = pages.where(F.col("page") < first_empty_page(pages))
-    return spread(explode_pages(kept))
+    return spread(explode_pages(kept), ("page", "pos"))
 
 
 def limit_pages(pages: DataFrame, max_pages: int) -> DataFrame:

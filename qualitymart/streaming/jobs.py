@@ -72,7 +72,7 @@ def complaint_merge_batch(state: StateTable, seed: DataFrame, ingest_time: dt.da
         current = state.read("complaints")
         if current is None:
             current = with_position(seed.select(*_COMPLAINT_NAMES))
-        incoming = _positioned_complaints(spread(batch), batch_time(ingest_time))
+        incoming = _positioned_complaints(spread(batch, ("page", "pos")), batch_time(ingest_time))
         state.commit({"complaints": merge_positioned(current, incoming, "complaint_pk")}, epoch)
 
     return process
@@ -176,7 +176,7 @@ def latest_and_daily_batch(state: StateTable):
     def process(batch: DataFrame, epoch: int) -> None:
         if epoch <= state.last_epoch():
             return
-        incoming = _keyed_latest(spread(batch))
+        incoming = _keyed_latest(spread(batch, ("page", "pos")))
         current = state.read("latest")
         daily = state.read("daily")
         if current is None:
@@ -292,7 +292,7 @@ def stream_kpis(
             current = with_position(seed.select(*_COMPLAINT_NAMES))
             previous = kpis.kpis_from_staging(models.stg_complaints(seed), models.stg_recalls(recalls))
         path = state.snapshots.begin()
-        _positioned_complaints(spread(batch), batch_time(ingest_time)).write.parquet(f"{path}/batch")
+        _positioned_complaints(spread(batch, ("page", "pos")), batch_time(ingest_time)).write.parquet(f"{path}/batch")
         incoming = spark.read.parquet(f"{path}/batch")
         merge_positioned(current, incoming, "complaint_pk").write.parquet(f"{path}/complaints")
         merged = spark.read.parquet(f"{path}/complaints")
