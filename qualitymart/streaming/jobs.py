@@ -288,17 +288,22 @@ def stream_kpis(
             return
         current = state.read("complaints")
         previous = state.read("kpis")
-        if current is None:
+        first_batch = current is None
+        if first_batch:
             current = with_position(seed.select(*_COMPLAINT_NAMES))
-            previous = kpis.kpis_from_staging(models.stg_complaints(seed), models.stg_recalls(recalls))
         path = state.snapshots.begin()
         _positioned_complaints(spread(batch, ("page", "pos")), batch_time(ingest_time)).write.parquet(f"{path}/batch")
         incoming = spark.read.parquet(f"{path}/batch")
         merge_positioned(current, incoming, "complaint_pk").write.parquet(f"{path}/complaints")
         merged = spark.read.parquet(f"{path}/complaints")
-        before = select_columns(current, RAW_COMPLAINTS_COLUMNS)
         after = select_columns(merged, RAW_COMPLAINTS_COLUMNS)
-        refresh_kpis(previous, before, after, recalls, keys=incoming).write.parquet(f"{path}/kpis")
+        if first_batch:
+            # No KPI table yet: build it once over the merged table.
+            table_now = kpis.kpis_from_staging(models.stg_complaints(after), models.stg_recalls(recalls))
+        else:
+            before = select_columns(current, RAW_COMPLAINTS_COLUMNS)
+            table_now = refresh_kpis(previous, before, after, recalls, keys=incoming)
+        table_now.write.parquet(f"{path}/kpis")
         state.snapshots.commit(path, {"epoch": epoch})
 
     stream = _landed(spark, tables_dir, "complaint_records", COMPLAINT_RECORDS_COLUMNS, max_files_per_trigger)
