@@ -171,15 +171,25 @@ RECALL_DATE_FIELDS = ("report_received_date", "report_receive_date", "recall_dat
 def detect_fields(records: DataFrame) -> DataFrame:
     """One row: page and pos of the first record, the make field
     ('manufacturer' when the record has that key and no 'make' key, else
-    'make') and the first date field present as a key (any value), or NULL."""
-    first = first_record(records)
-    keys = F.json_object_keys("payload")
+    'make') and the first date field present as a key (any value), or NULL.
+
+    The first record comes from a global ``min_by`` (each task keeps its
+    own first, then one row meets), which yields one row even when there
+    are no records: page and pos are then NULL and the make field 'make'.
+    """
+    position = F.struct("page", "pos")
+    first = records.agg(F.min_by(F.struct("page", "pos", "payload"), position).alias("_first"))
 
     def has(k: str) -> Column:
         return F.coalesce(F.array_contains(F.col("_keys"), F.lit(k)), F.lit(False))
 
+    keyed = first.select(
+        F.col("_first.page").alias("page"),
+        F.col("_first.pos").alias("pos"),
+        F.json_object_keys(F.col("_first.payload")).alias("_keys"),
+    )
     date_field = F.coalesce(*[F.when(has(k), F.lit(k)) for k in RECALL_DATE_FIELDS])
-    return first.select("page", "pos", keys.alias("_keys")).select(
+    return keyed.select(
         "page",
         "pos",
         F.when(has("manufacturer") & ~has("make"), F.lit("manufacturer")).otherwise(F.lit("make")).alias("make_field"),

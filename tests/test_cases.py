@@ -337,3 +337,10 @@ def test_vehicle_volume_spikes(spark):
     fc = spark.createDataFrame(rows, "complaint_pk string, vehicle_id string, date_id date")
     got = [(r["vehicle_id"], r["received_date"], r["n"], r["prev_n"]) for r in quality.vehicle_volume_spikes(fc).collect()]
     assert got == [("v", start + dt.timedelta(days=5), 11, 1)]
+
+
+def test_detect_fields_without_records_gives_one_row(spark):
+    empty = spark.createDataFrame([], "page bigint, pos int, payload string")
+    rows = landed.detect_fields(empty).collect()
+    assert len(rows) == 1
+    assert (rows[0]["page"], rows[0]["pos"], rows[0]["make_field"], rows[0]["date_field"]) == (None, None, "make", None)
