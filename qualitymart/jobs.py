@@ -676,8 +676,12 @@ def conform_raw(spark: SparkSession, tables_dir: str, out_root: str | None = Non
     folder = run_folder(spark, "conform_raw", out_root)
     raw = conform_schema(spark.read.parquet(os.path.join(tables_dir, "raw_complaints.parquet")), RAW_COMPLAINTS_COLUMNS)
     good, bad = audits.conform_complaints(raw, F.lit(_now()).cast("timestamp"))
-    SnapshotTable(spark, f"{folder}/quarantine_complaints").write(bad)
-    snap = SnapshotTable(spark, f"{folder}/raw_complaints").write(good)
+    _, snap = run_concurrently(
+        [
+            lambda: SnapshotTable(spark, f"{folder}/quarantine_complaints").write(bad),
+            lambda: SnapshotTable(spark, f"{folder}/raw_complaints").write(good),
+        ]
+    )
     return select_columns(spark.read.parquet(snap.path), RAW_COMPLAINTS_COLUMNS)
 
 

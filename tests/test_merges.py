@@ -348,3 +348,14 @@ def test_run_ingest_counts_submitted_records(spark, sf001):
         spark, sf001, make=make, start_date="2000-01-01", end_date="2100-01-01", ingest_time=AT
     ).first()
     assert report["recalls_extracted"] == report["recalls_loaded"] == len(passing) > 0
+
+
+def test_conform_raw_keeps_a_conforming_table_whole(spark, sf001, scratch):
+    import glob
+
+    got = jobs.conform_raw(spark, sf001, out_root=scratch)
+    stored = jobs.table(spark, sf001, "raw_complaints")
+    cols = [n for n, _ in RAW_COMPLAINTS_COLUMNS]
+    assert _rows(got, cols) == _rows(stored, cols)
+    (quarantine,) = glob.glob(os.path.join(scratch, "conform_raw", "*", "quarantine_complaints", "v*"))
+    assert spark.read.parquet(quarantine).count() == 0
