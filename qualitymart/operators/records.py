@@ -45,10 +45,6 @@ def with_record(df: DataFrame, payload: str = "payload", fail_on_malformed: bool
     return df.withColumn(REC, parse_record(F.col(payload), fail_on_malformed))
 
 
-def _rec() -> Column:
-    return F.col(REC)
-
-
 def recall_pk(payload: str = "payload") -> Column:
     """``nhtsa:<id>`` when the stripped id is non-empty, else ``hash:`` and
     the SHA-256 of make|component|report date|subject.  NULL when the

@@ -31,14 +31,6 @@ from qualitymart.plans.ingest import COMPLAINT_COLUMNS
 from qualitymart.sources.landed import read_pages
 
 
-def _rec() -> Column:
-    return F.col(REC)
-
-
-def _p() -> Column:
-    return F.col("payload")
-
-
 # --------------------------------------------------------------------------
 # Landed complaint records
 # --------------------------------------------------------------------------
