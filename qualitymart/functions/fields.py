@@ -10,9 +10,9 @@ JSON text and booleans as ``true``/``false``.
 Alias lists follow "first truthy value" semantics: a value is falsy when it
 is missing, null, ``""``, a numeric zero, ``false``, ``[]`` or ``{}``.  The
 map alone cannot tell the number ``0`` from the string ``"0"``, so for the
-few texts that could be a falsy non-string the JSON type is looked up
-through a variant parse of the record.  That second parse sits inside a
-``CASE WHEN`` branch, so it only runs for those rare values.
+few texts that could be a falsy non-string that one field is read again with a
+typed schema.  The second parse sits inside a ``CASE WHEN`` branch, so it only
+runs for those rare values.
 """
 
 from __future__ import annotations
@@ -35,10 +35,17 @@ def parse_record(payload: Column | str, fail_on_malformed: bool = True) -> Colum
 
     With ``fail_on_malformed`` a text that is not valid JSON fails the job
     instead of silently becoming NULL; otherwise it becomes NULL, as does a
-    JSON value that is not an object.
+    JSON value that is not an object.  Text after the object makes the whole
+    malformed: Spark's parser would ignore it, so the object is parsed as the
+    first of two elements and both must be there.
     """
     options = {"mode": "FAILFAST"} if fail_on_malformed else {"mode": "PERMISSIVE"}
-    return F.from_json(_col(payload), RECORD_MAP_TYPE, options)
+    text = _col(payload)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<{RECORD_MAP_TYPE}>", options)
+    record = F.when(F.size(both) == 2, F.get(both, 0))
+    if fail_on_malformed:
+        record = record.when(text.isNotNull(), F.raise_error(F.lit("malformed record: text around the JSON object")))
+    return record
 
 
 _EXPRESSIONS: dict[tuple, Column] = {}
@@ -63,7 +70,7 @@ def field_text(record: Column | str, key: str) -> Column:
     return _col(record).getItem(key)
 
 
-def _holds_typed(payload: Column, key: str, spark_type: str) -> Column:
+def holds_typed(payload: Column, key: str, spark_type: str) -> Column:
     """Whether top-level ``key`` converts to ``spark_type``: a JSON string
     never converts to a number, boolean, array or map, so NULL here means
     the value was a string."""
@@ -75,10 +82,10 @@ def _is_falsy_non_string(payload: Column, key: str, text: Column) -> Column:
     """For a text that a falsy non-string could have, whether the JSON value
     really is that non-string (and not a string with the same text)."""
     return (
-        F.when(text == "false", _holds_typed(payload, key, "boolean"))
-        .when(text == "[]", _holds_typed(payload, key, "array<string>"))
-        .when(text == "{}", _holds_typed(payload, key, "map<string,string>"))
-        .otherwise(_holds_typed(payload, key, "double"))
+        F.when(text == "false", holds_typed(payload, key, "boolean"))
+        .when(text == "[]", holds_typed(payload, key, "array<string>"))
+        .when(text == "{}", holds_typed(payload, key, "map<string,string>"))
+        .otherwise(holds_typed(payload, key, "double"))
     )
 
 

@@ -7,6 +7,11 @@ the stored raw tables (``raw_complaints``, ``raw_recalls``) and the
 stream checkpoints) put their output in a fresh folder under the session's
 shared checkpoint folder (``spark.checkpoint.dir``) unless ``out_root`` is
 given, and return a frame read back from what they wrote.
+
+Runs build on each other when they are given the same ``store``, a lasting
+folder: each reads the raw tables that the last one left there, commits its
+own as new versions, and publishes marts beside them.  A run that fails leaves
+the versions before it current.
 """
 
 from __future__ import annotations
@@ -38,13 +43,13 @@ from qualitymart.tables import (
     COMPLAINT_RESPONSES_COLUMNS,
     RAW_COMPLAINTS_COLUMNS,
     RAW_RECALLS_COLUMNS,
+    RAW_TABLES,
     RECALL_PAGES_COLUMNS,
     WATCHLIST_COLUMNS,
     SnapshotTable,
     conform_schema,
     read_table,
     select_columns,
-    spread,
 )
 
 T = TypeVar("T")
@@ -59,15 +64,9 @@ _INPUTS = {
 }
 
 
-# Landed record tables and the unique arrival position of their rows.
-_LANDED_RECORDS = {"complaint_records": ("page", "pos"), "complaint_responses": ("response_id",)}
-
-
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared columns.  Landed record tables
-    are spread over the session's cores when the scan alone would not."""
-    df = read_table(spark, os.path.join(tables_dir, f"{name}.parquet"), _INPUTS[name])
-    return spread(df, _LANDED_RECORDS[name]) if name in _LANDED_RECORDS else df
+    """Read one input table with its declared columns."""
+    return read_table(spark, os.path.join(tables_dir, f"{name}.parquet"), _INPUTS[name])
 
 
 def run_folder(spark: SparkSession, job: str, out_root: str | None = None) -> str:
@@ -76,6 +75,13 @@ def run_folder(spark: SparkSession, job: str, out_root: str | None = None) -> st
     return f"{root.rstrip('/')}/{job}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
+def stored_table(spark: SparkSession, tables_dir: str, feed: str, store: str | None) -> DataFrame:
+    """A stored raw table ('complaints' or 'recalls') as the last run left it
+    in ``store``, or the input table when nothing is stored there yet."""
+    kept = SnapshotTable(spark, f"{store}/raw_{feed}").read() if store else None
+    return table(spark, tables_dir, f"raw_{feed}") if kept is None else select_columns(kept, RAW_TABLES[feed][1])
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
@@ -91,11 +97,11 @@ def _models(spark: SparkSession, tables_dir: str, shared: bool = False) -> dict[
     return models.build_models(
         table(spark, tables_dir, "raw_complaints"),
         table(spark, tables_dir, "raw_recalls"),
-        _materialize if shared else None,
+        materialize if shared else None,
     )
 
 
-def _materialize(frames: list[DataFrame]) -> list[DataFrame]:
+def materialize(frames: list[DataFrame]) -> list[DataFrame]:
     """Write several frames to the shared folder concurrently; read back."""
     return run_concurrently([lambda d=d: _checkpoint(d) for d in frames])
 
@@ -162,7 +168,7 @@ def payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recall feed's make and date field names, from its first record."""
-    return landed.detect_fields(read_pages(spark, tables_dir))
+    return landed.detect_fields(landed.first_page_records(table(spark, tables_dir, "recall_pages")))
 
 
 def recall_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,16 +229,31 @@ def approx_distinct_complaints_by_make(spark: SparkSession, tables_dir: str) ->
 def extract_recalls(
     spark: SparkSession,
     tables_dir: str,
-    make: str = ingest.DEFAULT_MAKE,
-    start_date: str | None = ingest.DEFAULT_START,
-    end_date: str | None = ingest.DEFAULT_END,
+    make: str | None = None,
+    start_date: str | None = None,
+    end_date: str | None = None,
 ) -> DataFrame:
-    """Landed recall records for a make prefix and report-date window."""
-    return ingest.extract_recalls(read_pages(spark, tables_dir), make, start_date, end_date).select(
+    """Landed recall records for a make prefix and report-date window; without
+    a make, that of the most stored recalls."""
+    make = _most_recalled_make(spark, tables_dir) if make is None else make
+    fields = _detected_fields(spark, tables_dir)
+    return ingest.extract_recalls(read_pages(spark, tables_dir), fields, make, start_date, end_date).select(
         "page", "pos", "payload"
     )
 
 
+def _detected_fields(spark: SparkSession, tables_dir: str) -> tuple[str, str | None]:
+    row = detect_fields(spark, tables_dir).first()
+    return row["make_field"], row["date_field"]
+
+
+def _most_recalled_make(spark: SparkSession, tables_dir: str) -> str:
+    """The make of the most stored recalls (one aggregated row reaches the driver)."""
+    makes = table(spark, tables_dir, "raw_recalls").where(F.col("make").isNotNull()).groupBy("make").count()
+    top = makes.orderBy(F.desc("count"), "make").first()
+    return "" if top is None else top["make"]
+
+
 def extract_complaints(
     spark: SparkSession, tables_dir: str, make: str | None = None, model: str | None = None, model_year: int | None = None
 ) -> DataFrame:
@@ -272,8 +293,10 @@ def _most_complained_watched_vehicle(spark: SparkSession, tables_dir: str) -> tu
 # --------------------------------------------------------------------------
 
 
-def filter_make_prefix(spark: SparkSession, tables_dir: str, make: str = ingest.DEFAULT_MAKE) -> DataFrame:
-    """Stored recalls whose make starts with ``make``, case-insensitively."""
+def filter_make_prefix(spark: SparkSession, tables_dir: str, make: str | None = None) -> DataFrame:
+    """Stored recalls whose make starts with ``make``, case-insensitively;
+    without a make, that of the most stored recalls."""
+    make = _most_recalled_make(spark, tables_dir) if make is None else make
     raw = table(spark, tables_dir, "raw_recalls")
     return raw.where(F.col("make").isNotNull() & starts_with_ci(F.col("make"), make)).select("recall_pk", "make")
 
@@ -395,11 +418,12 @@ def calendar_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The KPI table computed over the stored raw tables (not written)."""
+    """The KPI table over the stored raw tables.  The daily counts that it is
+    derived from are written to the shared folder when this is called."""
     return kpis.kpis_from_staging(
         models.stg_complaints(table(spark, tables_dir, "raw_complaints")),
         models.stg_recalls(table(spark, tables_dir, "raw_recalls")),
-        _materialize,
+        materialize,
     )
 
 
@@ -415,7 +439,7 @@ def current_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.current_kpis_from_staging(
         models.stg_complaints(table(spark, tables_dir, "raw_complaints")),
         models.stg_recalls(table(spark, tables_dir, "raw_recalls")),
-        _materialize,
+        materialize,
     )
 
 
@@ -487,7 +511,7 @@ def _merge_and_write(
     """Stage a mapped batch, merge it into ``stored`` and commit the result
     as a new snapshot of ``<folder>/raw_<feed>``.  Returns the committed
     table and the number of batch rows."""
-    staged, n = _stage(batch, f"{folder}/staged_{feed}")
+    staged, n = _stage(batch, f"{folder}/staged_{feed}/{uuid.uuid4().hex}")
     if feed == "complaints":
         merged = ingest.merge_complaints(stored, staged, order)
     else:
@@ -499,12 +523,12 @@ def _merge_and_write(
 
 
 def upsert_raw(
-    spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None
+    spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None, store: str | None = None
 ) -> DataFrame:
     """Merge every landed complaint record into the stored complaint table."""
-    folder = run_folder(spark, "upsert_raw", out_root)
+    folder = store or run_folder(spark, "upsert_raw", out_root)
     batch = ingest.map_complaint_batch(table(spark, tables_dir, "complaint_records"), _ingest_time(ingest_time))
-    merged, _ = _merge_and_write(spark, folder, "complaints", table(spark, tables_dir, "raw_complaints"), batch)
+    merged, _ = _merge_and_write(spark, folder, "complaints", stored_table(spark, tables_dir, "complaints", store), batch)
     return merged
 
 
@@ -521,27 +545,27 @@ def upsert_changes(spark: SparkSession, tables_dir: str, ingest_time: dt.datetim
 
 
 def ingest_complaints(
-    spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None
+    spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None, store: str | None = None
 ) -> DataFrame:
     """Landed complaints of every active watch-list vehicle, upserted."""
-    folder = run_folder(spark, "ingest_complaints", out_root)
+    folder = store or run_folder(spark, "ingest_complaints", out_root)
     selected = ingest.select_watched_complaints(
         table(spark, tables_dir, "complaint_records"), table(spark, tables_dir, "watchlist")
     )
     batch = ingest.map_complaint_batch(selected, _ingest_time(ingest_time))
-    merged, _ = _merge_and_write(spark, folder, "complaints", table(spark, tables_dir, "raw_complaints"), batch)
+    merged, _ = _merge_and_write(spark, folder, "complaints", stored_table(spark, tables_dir, "complaints", store), batch)
     return merged
 
 
 def ingest_envelopes(
-    spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None
+    spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None, store: str | None = None
 ) -> DataFrame:
     """Complaint records inside API responses, upserted."""
-    folder = run_folder(spark, "ingest_envelopes", out_root)
+    folder = store or run_folder(spark, "ingest_envelopes", out_root)
     records = read_envelopes(spark, tables_dir)
     batch = ingest.map_complaint_batch(records, _ingest_time(ingest_time), order=("response_id", "pos"))
     merged, _ = _merge_and_write(
-        spark, folder, "complaints", table(spark, tables_dir, "raw_complaints"), batch, order=("response_id", "pos")
+        spark, folder, "complaints", stored_table(spark, tables_dir, "complaints", store), batch, order=("response_id", "pos")
     )
     return merged
 
@@ -554,14 +578,16 @@ def ingest_recalls(
     end_date: str | None = ingest.DEFAULT_END,
     ingest_time: dt.datetime | None = None,
     out_root: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Recall feed filtered by make prefix and date window, upserted.  A
     blank date leaves that bound open; a blank make means the default."""
-    folder = run_folder(spark, "ingest_recalls", out_root)
+    folder = store or run_folder(spark, "ingest_recalls", out_root)
     merged, _ = _ingest_recalls_into(
         spark,
         tables_dir,
         folder,
+        store,
         ingest.with_default(make, ingest.DEFAULT_MAKE),
         ingest.as_date(start_date),
         ingest.as_date(end_date),
@@ -570,11 +596,11 @@ def ingest_recalls(
     return merged
 
 
-def _ingest_recalls_into(spark, tables_dir, folder, make, start_date, end_date, ingest_time):
+def _ingest_recalls_into(spark, tables_dir, folder, store, make, start_date, end_date, ingest_time):
     records = read_pages(spark, tables_dir)
-    selected = ingest.extract_recalls(records, make, start_date, end_date)
+    selected = ingest.extract_recalls(records, _detected_fields(spark, tables_dir), make, start_date, end_date)
     batch = ingest.map_recall_batch(selected, ingest_time)
-    return _merge_and_write(spark, folder, "recalls", table(spark, tables_dir, "raw_recalls"), batch)
+    return _merge_and_write(spark, folder, "recalls", stored_table(spark, tables_dir, "recalls", store), batch)
 
 
 def run_ingest(
@@ -584,9 +610,10 @@ def run_ingest(
     start_date: str | None = ingest.DEFAULT_START,
     end_date: str | None = ingest.DEFAULT_END,
     model: str | None = None,
-    model_year: int | None = None,
+    model_year: int | str | None = None,
     ingest_time: dt.datetime | None = None,
     out_root: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """One ingest run: recalls for a make and window, then complaints of one
     vehicle when model and year are given; returns the one-row run report.
@@ -594,19 +621,19 @@ def run_ingest(
     blank make means the default make.  The recall table stays written if
     the complaint step fails."""
     started = _now()
-    folder = run_folder(spark, "run_ingest", out_root)
+    folder = store or run_folder(spark, "run_ingest", out_root)
     at = _ingest_time(ingest_time)
     make = ingest.with_default(make, ingest.DEFAULT_MAKE)
     start, end = ingest.as_date(start_date), ingest.as_date(end_date)
-    _, recalls_n = _ingest_recalls_into(spark, tables_dir, folder, make, start, end, at)
-    model = ingest.blank_to_none(model)
+    _, recalls_n = _ingest_recalls_into(spark, tables_dir, folder, store, make, start, end, at)
+    model, model_year = ingest.blank_to_none(model), ingest.blank_to_none(model_year)
     skipped = model is None or model_year is None
     complaints_n = 0
     if not skipped:
         selected = ingest.extract_complaints(table(spark, tables_dir, "complaint_records"), make, model, model_year)
         batch = ingest.map_complaint_batch(selected, at)
         _, complaints_n = _merge_and_write(
-            spark, folder, "complaints", table(spark, tables_dir, "raw_complaints"), batch
+            spark, folder, "complaints", stored_table(spark, tables_dir, "complaints", store), batch
         )
     report = [(make, start, end, recalls_n, recalls_n, complaints_n, complaints_n, skipped, [], started, _now())]
     return spark.createDataFrame(
@@ -621,7 +648,7 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extracted and loaded counts per feed for an ingest of all landed
     records, with the number of distinct keys among them."""
     records = read_pages(spark, tables_dir)
-    selected = ingest.extract_recalls(records, "", None, None)
+    selected = ingest.extract_recalls(records, _detected_fields(spark, tables_dir), "", None, None)
     recalls = _recall_keys(selected).agg(
         F.count(F.lit(1)).alias("extracted"), F.count_distinct("recall_pk").alias("distinct_keys")
     )
@@ -710,7 +737,7 @@ def publish_marts(
     Returns the published relations (marts read back, staging as that
     checkpoint) and the row counts.
     """
-    built = models.build_models(raw_complaints, raw_recalls, _materialize)
+    built = models.build_models(raw_complaints, raw_recalls, materialize)
     models.stg_recalls(raw_recalls).createOrReplaceTempView("stg_recalls")
     models.stg_complaints(raw_complaints).createOrReplaceTempView("stg_complaints")
     builds = SnapshotTable(spark, mart_root)
@@ -748,30 +775,30 @@ def publish_marts(
     return published, report
 
 
-def build_marts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+def build_marts(spark: SparkSession, tables_dir: str, out_root: str | None = None, store: str | None = None) -> DataFrame:
     """Rebuild and publish every staging relation, dimension, fact and the
     KPI table from the stored raw tables; one row per published relation."""
-    folder = run_folder(spark, "build_marts", out_root)
+    folder = store or run_folder(spark, "build_marts", out_root)
     _, report = publish_marts(
-        spark, table(spark, tables_dir, "raw_complaints"), table(spark, tables_dir, "raw_recalls"), f"{folder}/mart"
+        spark, stored_table(spark, tables_dir, "complaints", store), stored_table(spark, tables_dir, "recalls", store), f"{folder}/mart"
     )
     return report
 
 
 def refresh_all(
-    spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None
+    spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None, store: str | None = None
 ) -> DataFrame:
     """Merge all landed recalls and complaints into the raw tables, rebuild
     the marts and return the quality report over the rebuilt models."""
-    folder = run_folder(spark, "refresh_all", out_root)
+    folder = store or run_folder(spark, "refresh_all", out_root)
     at = _ingest_time(ingest_time)
     recalls_batch = ingest.map_recall_batch(read_pages(spark, tables_dir), at)
     complaints_batch = ingest.map_complaint_batch(table(spark, tables_dir, "complaint_records"), at)
     (raw_r, _), (raw_c, _) = run_concurrently(
         [
-            lambda: _merge_and_write(spark, folder, "recalls", table(spark, tables_dir, "raw_recalls"), recalls_batch),
+            lambda: _merge_and_write(spark, folder, "recalls", stored_table(spark, tables_dir, "recalls", store), recalls_batch),
             lambda: _merge_and_write(
-                spark, folder, "complaints", table(spark, tables_dir, "raw_complaints"), complaints_batch
+                spark, folder, "complaints", stored_table(spark, tables_dir, "complaints", store), complaints_batch
             ),
         ]
     )
@@ -782,25 +809,30 @@ def refresh_all(
 
 
 def kpi_incremental_refresh(
-    spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    ingest_time: dt.datetime | None = None,
+    out_root: str | None = None,
+    store: str | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge all landed complaint records, then bring a previously built KPI
-    table up to date by recomputing only the vehicles the merge touched."""
-    folder = run_folder(spark, "kpi_incremental_refresh", out_root)
-    stored = table(spark, tables_dir, "raw_complaints")
-    raw_r = table(spark, tables_dir, "raw_recalls")
-    previous = SnapshotTable(spark, f"{folder}/mart_daily_quality_kpis")
-    batch = ingest.map_complaint_batch(table(spark, tables_dir, "complaint_records"), _ingest_time(ingest_time))
-    _, (staged, _) = run_concurrently(
-        [
-            lambda: previous.write(
-                kpis.kpis_from_staging(models.stg_complaints(stored), models.stg_recalls(raw_r), _materialize)
-            ),
-            lambda: _stage(batch, f"{folder}/staged_complaints"),
-        ]
-    )
-    merged_snap = SnapshotTable(spark, f"{folder}/raw_complaints").write(ingest.merge_complaints(stored, staged))
-    merged = select_columns(spark.read.parquet(merged_snap.path), RAW_COMPLAINTS_COLUMNS)
-    refreshed = refresh_kpis(previous.read(), stored, merged, raw_r, keys=staged, materialize=_materialize)
-    snap = previous.write(refreshed)
+    """Merge landed complaint records (all, or ``records``), then bring the KPI
+    table up to date by recomputing only the vehicles the merge touched.
+
+    The KPI table that an earlier run left in ``store`` is used; without one
+    it is built first."""
+    folder = store or run_folder(spark, "kpi_incremental_refresh", out_root)
+    stored = stored_table(spark, tables_dir, "complaints", store)
+    raw_r = stored_table(spark, tables_dir, "recalls", store)
+    kept = SnapshotTable(spark, f"{folder}/mart_daily_quality_kpis")
+    records = table(spark, tables_dir, "complaint_records") if records is None else records
+    batch = ingest.map_complaint_batch(records, _ingest_time(ingest_time))
+    steps = [lambda: _stage(batch, f"{folder}/staged_complaints/{uuid.uuid4().hex}")[0]]
+    if kept.current() is None:
+        steps.append(lambda: kept.write(kpis.kpis_from_staging(models.stg_complaints(stored), models.stg_recalls(raw_r), materialize)))
+    staged = run_concurrently(steps)[0]
+    previous = kept.read()
+    merged = SnapshotTable(spark, f"{folder}/raw_complaints").write(ingest.merge_complaints(stored, staged))
+    merged = select_columns(spark.read.parquet(merged.path), RAW_COMPLAINTS_COLUMNS)
+    snap = kept.write(refresh_kpis(previous, stored, merged, raw_r, staged, materialize))
     return spark.read.parquet(snap.path)

@@ -47,5 +47,5 @@ def upsert(
     ``columns`` in order.
     """
     winners = latest_per_key(batch, key, order_by).select(*columns)
-    kept = untouched_rows(stored.select(*columns), winners, key)
+    kept = untouched_rows(stored.select(*columns), batch, key)
     return kept.unionByName(winners)

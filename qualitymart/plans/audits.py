@@ -144,21 +144,27 @@ def batch_duplicate_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_complaints_by_make(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+def _estimate(column: str) -> Column:
+    """Distinct values of a column by a sketch of 2**15 registers, which is
+    near exact for small groups and within about 1% for large ones."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(15))).cast("double")
+
+
+def approx_distinct_complaints_by_make(records: DataFrame) -> DataFrame:
     """Estimated distinct complaint keys per make (first truthy Make/make,
-    stripped and upper-cased; NULL when none), by HyperLogLog++ sketches
+    stripped and upper-cased; NULL when none), by HyperLogLog sketches
     merged across tasks instead of a full de-duplication."""
     df = with_record(records).select(
         F.upper(strip_text(first_truthy(REC, "payload", COMPLAINT_MAKE))).alias("make"),
         complaint_pk().alias("complaint_pk"),
     )
-    return df.groupBy("make").agg(F.approx_count_distinct("complaint_pk", rsd).cast("double").alias("est_complaints"))
+    return df.groupBy("make").agg(_estimate("complaint_pk").alias("est_complaints"))
 
 
-def approx_distinct_vehicles_by_component(fact_c: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_vehicles_by_component(fact_c: DataFrame) -> DataFrame:
     """Estimated distinct vehicles complained about per normalised component."""
     return fact_c.groupBy("component_norm").agg(
-        F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("est_vehicles")
+        _estimate("vehicle_id").alias("est_vehicles")
     )
 
 

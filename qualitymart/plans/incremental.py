@@ -14,65 +14,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qualitymart.functions.scalars import vehicle_id
+from qualitymart.functions.scalars import blank_to_null, vehicle_id
 from qualitymart.plans import kpis, models
 
-_CHANGED_COLUMNS = [
-    "source",
-    "source_id",
-    "odi_number",
-    "make",
-    "model",
-    "model_year",
-    "component",
-    "incident_date",
-    "received_date",
-    "state",
-    "source_updated_at",
-    "raw_payload",
-]
 
+def _vehicle_id() -> Column:
+    return vehicle_id(F.col("make"), F.col("model"), F.col("model_year"))
 
-def changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
-    """complaint_pk of rows inserted or changed (ingest time aside) by a merge."""
-    b = before.select(F.col("complaint_pk").alias("_b_pk"), *[F.col(c).alias(f"_b_{c}") for c in _CHANGED_COLUMNS])
-    joined = after.join(b, after["complaint_pk"] == b["_b_pk"], "left")
-    same = F.col("_b_pk").isNotNull()
-    for c in _CHANGED_COLUMNS:
-        same = same & F.col(c).eqNullSafe(F.col(f"_b_{c}"))
-    return joined.where(~same).select("complaint_pk")
 
-
-def touched_vehicles(before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:
-    """Vehicle ids of the changed keys, before and after the merge."""
-    def ids(raw: DataFrame) -> DataFrame:
-        stg = models.stg_complaints(raw).join(keys, "complaint_pk", "left_semi")
-        return stg.select(vehicle_id(F.col("make"), F.col("model"), F.col("model_year")).alias("vehicle_id"))
-
-    return ids(before).unionByName(ids(after)).distinct()
-
-
-def kpis_for_vehicles(raw_complaints: DataFrame, raw_recalls: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """KPI rows of the given vehicle ids only, built from the stored tables."""
-    stg_c = models.stg_complaints(raw_complaints)
-    stg_r = models.stg_recalls(raw_recalls)
-
-    def only(df: DataFrame) -> DataFrame:
-        return df.join(vehicles, "vehicle_id", "left_semi")
-
-    fc = only(models.fact_complaints(stg_c))
-    fr = only(models.fact_recalls(stg_r))
-    dim_v = only(models.dim_vehicle(stg_c, stg_r))
-    names = (
-        fc.select("component_id", F.col("component_norm").alias("component_name"))
-        .unionByName(fr.select("component_id", F.col("component_norm").alias("component_name")))
-        .where(F.col("component_id").isNotNull())
-        .distinct()
-    )
-    return kpis.daily_quality_kpis(fr, fc, dim_v, names)
+def touched_vehicles(before: DataFrame, batch: DataFrame) -> DataFrame:
+    """Vehicle ids that the batch names, or that its keys had before."""
+    rows = before.join(batch.select("complaint_pk"), "complaint_pk", "left_semi").select("make", "model", "model_year")
+    rows = rows.unionByName(batch.select("make", "model", "model_year"))
+    clean = rows.select(blank_to_null(F.col("make")).alias("make"), blank_to_null(F.col("model")).alias("model"), "model_year")
+    return clean.select(_vehicle_id().alias("vehicle_id")).distinct()
 
 
 def refresh_kpis(
@@ -80,22 +38,24 @@ def refresh_kpis(
     before: DataFrame,
     after: DataFrame,
     raw_recalls: DataFrame,
-    keys: DataFrame | None = None,
-    materialize: Callable[[list[DataFrame]], list[DataFrame]] | None = None,
+    batch: DataFrame,
+    materialize: Callable[[list[DataFrame]], list[DataFrame]],
 ) -> DataFrame:
     """The KPI table over ``after`` and ``raw_recalls``, given ``previous``
     built over ``before`` and ``raw_recalls``.
 
-    ``keys`` (complaint_pk) names the keys a merge touched; without it the
-    changed keys are found by comparing the two tables in full.  Touching a
-    key that did not change only recomputes a vehicle needlessly.  The set
-    of touched vehicles is small and read four times, so ``materialize``
-    (a checkpoint) keeps it from being recomputed.
+    ``batch`` holds the mapped complaint rows that were merged into ``before``.
+    The stored tables have one row per key, so they are not de-duplicated
+    again: rows of other vehicles go first, and what is left is aggregated
+    once.  ``materialize`` stores the touched vehicles and that aggregate.
     """
-    changed = keys.select("complaint_pk").distinct() if keys is not None else changed_keys(before, after)
-    vehicles = touched_vehicles(before, after, changed)
-    if materialize is not None:
-        (vehicles,) = materialize([vehicles])
+    (vehicles,) = materialize([touched_vehicles(before, batch)])
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("vehicle_id", _vehicle_id()).join(vehicles, "vehicle_id", "left_semi")
+
+    fresh = kpis.kpis_from_staging(
+        touched(models.clean_complaints(after)), touched(models.clean_recalls(raw_recalls)), materialize
+    )
     kept = previous.select(*kpis.KPI_COLUMNS).join(vehicles, "vehicle_id", "left_anti")
-    fresh = kpis_for_vehicles(after, raw_recalls, vehicles)
     return kept.select(*kpis.KPI_COLUMNS).unionByName(fresh.select(*kpis.KPI_COLUMNS))

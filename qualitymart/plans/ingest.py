@@ -21,7 +21,6 @@ from qualitymart.operators.records import (
     recall_columns,
     with_record,
 )
-from qualitymart.sources.landed import detect_fields
 from qualitymart.tables import RAW_COMPLAINTS_COLUMNS, RAW_RECALLS_COLUMNS
 
 COMPLAINT_COLUMNS = [n for n, _ in RAW_COMPLAINTS_COLUMNS]
@@ -32,7 +31,7 @@ DEFAULT_START = "2024-01-01"
 DEFAULT_END = "2024-12-31"
 
 
-def blank_to_none(v: str | None) -> str | None:
+def blank_to_none(v: str | int | None) -> str | None:
     """Parameters given as blank text mean "unset"."""
     if v is None:
         return None
@@ -60,18 +59,6 @@ def as_date(v: str | dt.date | None) -> dt.date | None:
 # --------------------------------------------------------------------------
 
 
-def detected_fields(records: DataFrame) -> tuple[str, str | None]:
-    """(make_field, date_field) of the feed, from its first record.
-
-    A top-1 of the records, so only one bounded row reaches the driver.
-    Without any record the defaults are ('make', None).
-    """
-    row = detect_fields(records).first()
-    if row is None:
-        return "make", None
-    return row["make_field"], row["date_field"]
-
-
 def recall_filter(
     make_field: str,
     date_field: str | None,
@@ -95,14 +82,14 @@ def recall_filter(
 
 def extract_recalls(
     records: DataFrame,
+    fields: tuple[str, str | None],
     make: str = DEFAULT_MAKE,
     start_date: str | dt.date | None = DEFAULT_START,
     end_date: str | dt.date | None = DEFAULT_END,
-    fields: tuple[str, str | None] | None = None,
 ) -> DataFrame:
     """Landed recall records (page, pos, payload) passing the make prefix and
-    date window, with field names detected from the first record."""
-    make_field, date_field = fields if fields is not None else detected_fields(records)
+    date window; ``fields`` names the feed's make and date fields."""
+    make_field, date_field = fields
     cond = recall_filter(make_field, date_field, make, as_date(start_date), as_date(end_date))
     return with_record(records).where(cond).select("page", "pos", "payload", REC)
 
@@ -168,7 +155,7 @@ def select_watched_complaints(records: DataFrame, watchlist: DataFrame) -> DataF
 def extract_complaints(records: DataFrame, make: str | None, model: str | None, model_year: int | None) -> DataFrame:
     """Landed complaint records of one vehicle, ignoring dates.  Empty when
     model or model year is unset."""
-    if blank_to_none(model) is None or model_year is None or blank_to_none(make) is None:
+    if blank_to_none(model) is None or blank_to_none(model_year) is None or blank_to_none(make) is None:
         return records.where(F.lit(False)).select("page", "pos", "payload")
     keyed = with_vehicle_key(records)
     cond = (

@@ -18,16 +18,20 @@ from qualitymart.operators.merge import latest_per_key
 
 def _utc_ntz(ts: str) -> F.Column:
     """A stored instant as a zone-less UTC timestamp, whatever the session zone."""
-    return F.convert_timezone(None, F.lit("UTC"), F.col(ts).cast("timestamp_ntz"))
+    return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + interval '0.000001' second * unix_micros({ts})")
 
 
 def stg_complaints(raw: DataFrame) -> DataFrame:
     """Cleaned, normalised complaints: one row per complaint_pk, the row with
-    the latest ingested_at.  Blank text becomes NULL (trimming spaces only);
-    the component keeps its cleaned spelling and gains a normalised one."""
-    latest = latest_per_key(raw, "complaint_pk", [F.col("ingested_at").desc_nulls_last()])
+    the latest ingested_at."""
+    return clean_complaints(latest_per_key(raw, "complaint_pk", [F.col("ingested_at").desc_nulls_last()]))
+
+
+def clean_complaints(rows: DataFrame) -> DataFrame:
+    """Blank text becomes NULL (trimming spaces only); the component keeps its
+    cleaned spelling and gains a normalised one."""
     component_raw = blank_to_null(F.col("component"))
-    return latest.select(
+    return rows.select(
         "complaint_pk",
         "source",
         "source_id",
@@ -47,9 +51,13 @@ def stg_complaints(raw: DataFrame) -> DataFrame:
 
 def stg_recalls(raw: DataFrame) -> DataFrame:
     """Cleaned, normalised recalls: one row per recall_pk, latest ingested_at."""
-    latest = latest_per_key(raw, "recall_pk", [F.col("ingested_at").desc_nulls_last()])
+    return clean_recalls(latest_per_key(raw, "recall_pk", [F.col("ingested_at").desc_nulls_last()]))
+
+
+def clean_recalls(rows: DataFrame) -> DataFrame:
+    """Recalls cleaned as complaints are."""
     component_raw = blank_to_null(F.col("component"))
-    return latest.select(
+    return rows.select(
         "recall_pk",
         "source",
         "source_id",
@@ -162,95 +170,3 @@ def build_models(
         "fact_recalls": fr,
         "fact_complaints": fc,
     }
-
-
-# --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the stored tables ``raw_complaints`` and
-# ``raw_recalls``; the tests compare each model with it.
-# --------------------------------------------------------------------------
-
-STG_COMPLAINTS_SQL = r"""
-select complaint_pk, source, source_id,
-       nullif(trim(odi_number, ' '), '') as odi_number,
-       nullif(trim(make, ' '), '') as make,
-       nullif(trim(model, ' '), '') as model,
-       model_year,
-       nullif(trim(component, ' '), '') as component_raw,
-       lower(regexp_replace(nullif(trim(component, ' '), ''), '[ \t\n\r\f\v]+', ' ', 'g')) as component_norm,
-       incident_date, received_date,
-       nullif(trim(state, ' '), '') as state,
-       timezone('UTC', ingested_at) as ingested_at,
-       raw_payload
-from (select *, row_number() over (partition by complaint_pk order by ingested_at desc nulls last) as rn
-      from raw_complaints)
-where rn = 1
-"""
-
-STG_RECALLS_SQL = r"""
-select recall_pk, source, source_id,
-       nullif(trim(make, ' '), '') as make,
-       nullif(trim(model, ' '), '') as model,
-       model_year,
-       nullif(trim(component, ' '), '') as component_raw,
-       lower(regexp_replace(nullif(trim(component, ' '), ''), '[ \t\n\r\f\v]+', ' ', 'g')) as component_norm,
-       report_date,
-       timezone('UTC', ingested_at) as ingested_at,
-       raw_payload
-from (select *, row_number() over (partition by recall_pk order by ingested_at desc nulls last) as rn
-      from raw_recalls)
-where rn = 1
-"""
-
-VEHICLE_ID_SQL = (
-    "md5(concat_ws('|', coalesce(make, ''), coalesce(model, ''), coalesce(cast(model_year as varchar), '')))"
-)
-
-DIM_VEHICLE_SQL = f"""
-select {VEHICLE_ID_SQL} as vehicle_id, make, model, model_year
-from (select make, model, model_year from stg_complaints where make is not null
-      union
-      select make, model, model_year from stg_recalls where make is not null)
-"""
-
-DIM_COMPONENT_SQL = """
-select md5(n) as component_id, n as component_name
-from (select component_norm as n from stg_recalls where component_norm is not null
-      union
-      select component_norm as n from stg_complaints where component_norm is not null)
-"""
-
-FACT_RECALLS_SQL = f"""
-select recall_pk, {VEHICLE_ID_SQL} as vehicle_id, md5(component_norm) as component_id,
-       report_date as date_id, source, source_id, component_raw, component_norm, ingested_at
-from stg_recalls where report_date is not null
-"""
-
-FACT_COMPLAINTS_SQL = f"""
-select complaint_pk, {VEHICLE_ID_SQL} as vehicle_id, md5(component_norm) as component_id,
-       received_date as date_id, odi_number, state, source, source_id, component_raw,
-       component_norm, ingested_at
-from stg_complaints where received_date is not null
-"""
-
-DIM_DATE_SQL = """
-select cast(d as date) as date_id
-from (select min(date_id) as lo, max(date_id) as hi
-      from (select date_id from fact_recalls union all select date_id from fact_complaints)),
-     generate_series(lo, hi, interval 1 day) as t(d)
-where lo is not null
-"""
-
-MODEL_CTES_SQL = f"""
-stg_complaints as ({STG_COMPLAINTS_SQL}),
-stg_recalls as ({STG_RECALLS_SQL}),
-dim_vehicle as ({DIM_VEHICLE_SQL}),
-dim_component as ({DIM_COMPONENT_SQL}),
-fact_recalls as ({FACT_RECALLS_SQL}),
-fact_complaints as ({FACT_COMPLAINTS_SQL}),
-dim_date as ({DIM_DATE_SQL})
-"""
-
-
-def model_sql(name: str) -> str:
-    """Reference SQL of one model over the stored raw tables."""
-    return f"with {MODEL_CTES_SQL} select * from {name}"

@@ -160,18 +160,24 @@ def key_checks(df: DataFrame, relation: str, key: str, not_null: list[str]) -> D
     return _rows(totals, rows)
 
 
+def orphan_keys(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
+    """Non-NULL values of ``col`` that no parent row has, with their number of
+    rows.  Rows are counted per value first, so a frequent value meets the
+    join as one row."""
+    counts = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
+    keys = parent.select(F.col(field).alias("_parent"))
+    return counts.join(keys, counts[col] == keys["_parent"], "left_anti")
+
+
 def orphan_checks(child: DataFrame, relation: str, links: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Relationship checks of one child relation in one pass: the child is
-    left-joined with the distinct keys of each parent (broadcast when the
-    parent is small) and the non-NULL keys without a match are counted."""
-    joined = child.select(*[c for c, _, _ in links])
+    """Relationship checks of one child relation: the rows of non-NULL keys
+    without a match in their parent."""
+    report = None
     for col, parent, field in links:
-        keys = parent.select(F.col(field).alias(f"_p_{col}")).where(F.col(f"_p_{col}").isNotNull()).distinct()
-        joined = joined.join(keys, joined[col] == keys[f"_p_{col}"], "left")
-    totals = joined.agg(
-        *[F.count_if(F.col(c).isNotNull() & F.col(f"_p_{c}").isNull()).alias(f"_orphans_{c}") for c, _, _ in links]
-    )
-    return _rows(totals, [(relation, "relationships", c, f"_orphans_{c}") for c, _, _ in links])
+        failures = orphan_keys(child, col, parent, field).agg(F.sum("n_rows").alias("_orphans"))
+        rows = _rows(failures, [(relation, "relationships", col, "_orphans")])
+        report = rows if report is None else report.unionByName(rows)
+    return report
 
 
 def quality_report(models: dict[str, DataFrame], spike_factor: float = 10) -> DataFrame:
@@ -203,11 +209,8 @@ def relationship_violations(models: dict[str, DataFrame]) -> DataFrame:
     key value absent from its dimension; dates rendered yyyy-MM-dd."""
     parts = []
     for child, col, parent, field in RELATIONSHIPS:
-        orphans = check_relationship(models[child].select(col), col, models[parent], field)
         parts.append(
-            orphans.groupBy(col)
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(
+            orphan_keys(models[child], col, models[parent], field).select(
                 F.lit(child).alias("relation"),
                 F.lit(col).alias("column_name"),
                 F.col(col).cast("string").alias("key_value"),
@@ -218,100 +221,3 @@ def relationship_violations(models: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-# --------------------------------------------------------------------------
-# Reference SQL (DuckDB); ``MODEL_CTES_SQL`` supplies the models.
-# --------------------------------------------------------------------------
-
-DAILY_VOLUME_SQL = """
-select received_date, n,
-       lag(received_date) over (order by received_date) as prev_date,
-       lag(n) over (order by received_date) as prev_n
-from (select received_date, count(*) as n from stg_complaints
-      where received_date is not null group by received_date)
-"""
-
-CHECK_VOLUME_SPIKE_SQL = f"""
-select received_date, n, prev_n from ({DAILY_VOLUME_SQL})
-where prev_n is not null and n > 10 * prev_n
-"""
-
-VEHICLE_VOLUME_SPIKES_SQL = """
-select vehicle_id, received_date, n, prev_date, prev_n from (
-  select vehicle_id, received_date, n,
-         lag(received_date) over (partition by vehicle_id order by received_date) as prev_date,
-         lag(n) over (partition by vehicle_id order by received_date) as prev_n
-  from (select vehicle_id, date_id as received_date, count(*) as n
-        from fact_complaints group by vehicle_id, date_id))
-where prev_n is not null and n > 10 * prev_n
-"""
-
-CHECK_NOT_NULL_SQL = """
-select column_name, cast(nulls as bigint) as nulls from (
-  unpivot (select count(*) filter (where complaint_pk is null) as complaint_pk,
-                  count(*) filter (where source is null) as source,
-                  count(*) filter (where source_id is null) as source_id,
-                  count(*) filter (where odi_number is null) as odi_number,
-                  count(*) filter (where make is null) as make,
-                  count(*) filter (where model is null) as model,
-                  count(*) filter (where model_year is null) as model_year,
-                  count(*) filter (where component_raw is null) as component_raw,
-                  count(*) filter (where component_norm is null) as component_norm,
-                  count(*) filter (where incident_date is null) as incident_date,
-                  count(*) filter (where received_date is null) as received_date,
-                  count(*) filter (where state is null) as state,
-                  count(*) filter (where ingested_at is null) as ingested_at,
-                  count(*) filter (where raw_payload is null) as raw_payload
-           from stg_complaints)
-  on columns(*) into name column_name value nulls)
-"""
-
-CHECK_UNIQUE_SQL = """
-select vehicle_id, count(*) as n from dim_vehicle
-where vehicle_id is not null group by vehicle_id having count(*) > 1
-"""
-
-_RELATIONSHIP_PAIRS = [
-    ("fact_recalls", "vehicle_id", "dim_vehicle"),
-    ("fact_recalls", "component_id", "dim_component"),
-    ("fact_recalls", "date_id", "dim_date"),
-    ("fact_complaints", "vehicle_id", "dim_vehicle"),
-    ("fact_complaints", "component_id", "dim_component"),
-    ("fact_complaints", "date_id", "dim_date"),
-]
-
-CHECK_RELATIONSHIP_SQL = "\nunion all\n".join(
-    f"""select '{child}' as relation, '{col}' as column_name, cast({col} as varchar) as key_value,
-       count(*) as n_rows
-from {child} where {col} is not null and {col} not in (select {col} from {parent} where {col} is not null)
-group by {col}"""
-    for child, col, parent in _RELATIONSHIP_PAIRS
-)
-
-_NOT_NULL_SQL = "\nunion all\n".join(
-    f"select '{rel}' as relation, 'not_null' as test, '{col}' as column_name, "
-    f"count(*) filter (where {col} is null) as failures from {rel}"
-    for rel, col in NOT_NULL
-)
-_UNIQUE_SQL = "\nunion all\n".join(
-    f"select '{rel}', 'unique', '{col}', (select count(*) from (select {col} from {rel} "
-    f"where {col} is not null group by {col} having count(*) > 1))"
-    for rel, col in UNIQUE
-)
-_RELATIONSHIPS_SQL = "\nunion all\n".join(
-    f"select '{child}', 'relationships', '{col}', (select count(*) from {child} where {col} is not null "
-    f"and {col} not in (select {col} from {parent} where {col} is not null))"
-    for child, col, parent in _RELATIONSHIP_PAIRS
-)
-
-QUALITY_REPORT_SQL = f"""
-select relation, test, column_name, cast(failures as bigint) as failures from (
-{_NOT_NULL_SQL}
-union all
-{_UNIQUE_SQL}
-union all
-{_RELATIONSHIPS_SQL}
-union all
-select 'stg_complaints', 'volume_spike', 'received_date', (select count(*) from ({CHECK_VOLUME_SPIKE_SQL})))
-"""

@@ -15,9 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qualitymart.functions.fields import field_text, is_truthy, parse_record
-from qualitymart.tables import spread
-
+from qualitymart.functions.fields import field_text, holds_typed, is_truthy, parse_record
 _MAX_PAGE = 2**63 - 1
 
 
@@ -27,12 +25,15 @@ _EMPTY_ARRAY_RE = r"^\s*\[\s*\]\s*$"
 
 def page_elements(body: Column, what: str = "recall page") -> Column:
     """The elements of a JSON array text, each as JSON text.  A text that is
-    not valid JSON or not an array fails the job (``FAILFAST``), as does an
-    empty or NULL body, so no page is lost silently."""
-    elements = F.from_json(body, "array<string>", {"mode": "FAILFAST"})
-    return F.when(elements.isNull(), F.raise_error(F.lit(f"malformed {what}: not a JSON array"))).otherwise(
-        elements
-    )
+    not valid JSON or not an array fails the job, as does an empty or NULL
+    body, so no page is lost silently.
+
+    Spark's parser ignores what follows the first value.  The body is
+    therefore parsed as the first of two elements, and both must be there.
+    """
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), "array<array<string>>", {"mode": "FAILFAST"})
+    whole = (F.size(both) == 2) & F.get(both, 0).isNotNull()
+    return F.when(whole, F.get(both, 0)).otherwise(F.raise_error(F.lit(f"malformed {what}: not a JSON array")))
 
 
 def is_empty_page(body: Column) -> Column:
@@ -59,10 +60,8 @@ def explode_pages(pages: DataFrame) -> DataFrame:
 def read_pages(pages: DataFrame) -> DataFrame:
     """The recall feed as one ordered record set: every page before the
     first empty page contributes its records; that page and later ones
-    contribute nothing.  A malformed page fails the job.  Records are spread
-    over the cores when the pages alone would not spread them."""
-    kept = pages.where(F.col("page") < first_empty_page(pages))
-    return spread(explode_pages(kept), ("page", "pos"))
+    contribute nothing.  A malformed page fails the job."""
+    return explode_pages(pages.where(F.col("page") < first_empty_page(pages)))
 
 
 def limit_pages(pages: DataFrame, max_pages: int) -> DataFrame:
@@ -78,10 +77,11 @@ def limit_pages(pages: DataFrame, max_pages: int) -> DataFrame:
     return explode_pages(kept)
 
 
-def first_record(records: DataFrame) -> DataFrame:
-    """The record with the smallest (page, pos): the one that schema
-    detection looks at.  A top-1, so no task sees more than its share."""
-    return records.orderBy("page", "pos").limit(1)
+def first_page_records(pages: DataFrame) -> DataFrame:
+    """The records of the first page only, for schema detection; none if that
+    page is empty, which ends the feed before it begins."""
+    first = pages.agg(F.min("page").alias("p"))
+    return explode_pages(pages.where(F.col("page") == first.scalar()))
 
 
 def read_envelopes(responses: DataFrame) -> DataFrame:
@@ -95,8 +95,11 @@ def read_envelopes(responses: DataFrame) -> DataFrame:
     chosen = F.when(
         is_truthy(F.col("_env"), F.col("body"), "results"), field_text(F.col("_env"), "results")
     ).otherwise(field_text(F.col("_env"), "Results"))
+    is_list = F.when(
+        is_truthy(F.col("_env"), F.col("body"), "results"), holds_typed(F.col("body"), "results", "array<string>")
+    ).otherwise(holds_typed(F.col("body"), "Results", "array<string>"))
     as_list = F.from_json(chosen, "array<string>", {"mode": "PERMISSIVE"})
-    listed = env.select("response_id", as_list.alias("_records")).where(F.col("_records").isNotNull())
+    listed = env.where(chosen.startswith("[") & is_list).select("response_id", as_list.alias("_records"))
     return listed.select("response_id", F.posexplode("_records").alias("pos", "payload")).select(
         "response_id", F.col("pos").cast("int").alias("pos"), "payload"
     )

@@ -17,21 +17,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qualitymart.jobs import run_folder, table
-from qualitymart.operators.records import complaint_columns, complaint_pk, recall_columns, with_record
+from qualitymart.jobs import materialize, run_folder, table
+from qualitymart.operators.merge import latest_per_key
+from qualitymart.operators.records import COMPLAINT_RECEIVED, REC, complaint_columns, complaint_pk, recall_columns, with_record
 from qualitymart.plans import ingest, kpis, models
 from qualitymart.plans.incremental import refresh_kpis
 from qualitymart.plans.quality import volume_spikes
 from qualitymart.functions.fields import first_truthy
 from qualitymart.functions.scalars import parse_date
-from qualitymart.operators.records import COMPLAINT_RECEIVED, REC
 from qualitymart.sources.landed import explode_pages, is_empty_page
 from qualitymart.streaming.merge import (
     StateTable,
     batch_time,
     merge_positioned,
+    newest_first,
     read_landed,
     run_stream,
+    split_by_batch,
     with_position,
 )
 from qualitymart.tables import (
@@ -41,7 +43,6 @@ from qualitymart.tables import (
     RECALL_PAGES_COLUMNS,
     SnapshotTable,
     select_columns,
-    spread,
 )
 
 _COMPLAINT_NAMES = [n for n, _ in RAW_COMPLAINTS_COLUMNS]
@@ -72,7 +73,7 @@ def complaint_merge_batch(state: StateTable, seed: DataFrame, ingest_time: dt.da
         current = state.read("complaints")
         if current is None:
             current = with_position(seed.select(*_COMPLAINT_NAMES))
-        incoming = _positioned_complaints(spread(batch, ("page", "pos")), batch_time(ingest_time))
+        incoming, _ = state.stage(_positioned_complaints(batch, batch_time(ingest_time)))
         state.commit({"complaints": merge_positioned(current, incoming, "complaint_pk")}, epoch)
 
     return process
@@ -115,7 +116,11 @@ def stream_ingest_recalls(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Continuously merge landed recall pages into the stored recall table
-    until the feed's first empty page; later pages change nothing."""
+    until the feed's first empty page; that page and later ones change
+    nothing, whatever order they land in.
+
+    The mapped records of every batch stay with the state.  When an empty page
+    lands after pages that follow it, the table is rebuilt without those."""
     folder = state_dir or run_folder(spark, "stream_ingest_recalls", out_root)
     state = StateTable(spark, f"{folder}/state")
     seed = table(spark, tables_dir, "raw_recalls")
@@ -124,20 +129,20 @@ def stream_ingest_recalls(
         if epoch <= state.last_epoch():
             return
         snap = state.snapshots.current()
-        stop = None if snap is None else snap.meta.get("stop_page")
-        empties = batch.where(is_empty_page(F.col("body"))).agg(F.min("page").alias("p")).first()["p"]
-        if empties is not None:
-            stop = empties if stop is None else min(stop, empties)
+        meta = {} if snap is None else snap.meta
+        stops = [meta.get("stop_page"), batch.where(is_empty_page(F.col("body"))).agg(F.min("page").alias("p")).first()["p"]]
+        stop = min((s for s in stops if s is not None), default=None)
         pages = batch if stop is None else batch.where(F.col("page") < F.lit(stop))
-        records = explode_pages(pages)
-        mapped = with_record(records).select("page", "pos", *recall_columns(batch_time(ingest_time)))
-        incoming = mapped.select(*_RECALL_NAMES, F.col("page").alias("_page"), F.col("pos").alias("_pos"))
-        current = state.read("recalls")
-        if current is None:
+        mapped = with_record(explode_pages(pages)).select("page", "pos", *recall_columns(batch_time(ingest_time)))
+        incoming, path = state.stage(mapped.select(*_RECALL_NAMES, F.col("page").alias("_page"), F.col("pos").alias("_pos")))
+        paths = [*meta.get("batches", []), path]
+        if snap is None or stop != meta.get("stop_page"):
             current = with_position(seed.select(*_RECALL_NAMES))
-        path = state.snapshots.begin()
-        merge_positioned(current, incoming, "recall_pk").write.parquet(f"{path}/recalls")
-        state.snapshots.commit(path, {"epoch": epoch, "stop_page": stop})
+            incoming = spark.read.parquet(*paths)
+            incoming = incoming if stop is None else incoming.where(F.col("_page") < F.lit(stop))
+        else:
+            current = state.read("recalls")
+        state.commit({"recalls": merge_positioned(current, incoming, "recall_pk")}, epoch, stop_page=stop, batches=paths)
 
     stream = _landed(spark, tables_dir, "recall_pages", RECALL_PAGES_COLUMNS, max_files_per_trigger)
     run_stream(stream, process, f"{folder}/checkpoint").awaitTermination()
@@ -150,72 +155,80 @@ def stream_ingest_recalls(
 # --------------------------------------------------------------------------
 
 
-def _keyed_latest(batch: DataFrame) -> DataFrame:
-    """Keyed landed rows with the parsed received date, newest per key."""
-    rec = with_record(batch)
-    keyed = rec.select(
+_LATEST_TYPE = "complaint_pk string, _page bigint, _pos int, received_date date"
+_PAYLOAD_TYPE = "landed_at timestamp, payload string"
+_DAILY_TYPE = "received_date date, n bigint"
+
+
+def _keyed(batch: DataFrame, payloads: bool) -> DataFrame:
+    """Landed rows with their key, position and parsed received date."""
+    return with_record(batch).select(
         complaint_pk().alias("complaint_pk"),
         F.col("page").alias("_page"),
         F.col("pos").alias("_pos"),
-        "landed_at",
-        "payload",
         parse_date(first_truthy(REC, "payload", COMPLAINT_RECEIVED)).alias("received_date"),
+        *(["landed_at", "payload"] if payloads else []),
     )
-    return keyed
 
 
-def latest_and_daily_batch(state: StateTable):
+def latest_and_daily_batch(state: StateTable, payloads: bool):
     """foreachBatch function maintaining the latest version per complaint
     and the daily counts of latest versions by received date.
 
     Only the batch's keys are looked up in the latest table; the counts
     change by -1 at a replaced version's date and +1 at the new one, so a
-    corrected date moves a complaint and late records still count.
+    corrected date moves a complaint and late records still count.  Without
+    ``payloads`` the state holds keys, positions and dates only.
     """
 
     def process(batch: DataFrame, epoch: int) -> None:
         if epoch <= state.last_epoch():
             return
-        incoming = _keyed_latest(spread(batch, ("page", "pos")))
-        current = state.read("latest")
-        daily = state.read("daily")
-        if current is None:
-            current = incoming.limit(0)
-            daily = incoming.select("received_date", F.lit(0).cast("bigint").alias("n")).limit(0)
-        winners = latest_per_key_positioned(incoming)
-        old = current.join(winners.select("complaint_pk"), "complaint_pk", "left_semi")
-        merged = merge_positioned(current, incoming, "complaint_pk")
-        new_for_keys = merged.join(winners.select("complaint_pk"), "complaint_pk", "left_semi")
+        incoming, _ = state.stage(_keyed(batch, payloads))
+        rest, old = split_by_batch(_latest(state, payloads), incoming, "complaint_pk")
+        new, _ = state.stage(latest_per_key(old.unionByName(incoming), "complaint_pk", newest_first()))
         delta = (
             old.select("received_date", F.lit(-1).alias("d"))
-            .unionByName(new_for_keys.select("received_date", F.lit(1).alias("d")))
+            .unionByName(new.select("received_date", F.lit(1).alias("d")))
             .where(F.col("received_date").isNotNull())
             .groupBy("received_date")
             .agg(F.sum("d").alias("d"))
         )
         counts = (
-            daily.join(delta, "received_date", "full")
+            _daily(state)
+            .join(delta, "received_date", "full")
             .select("received_date", (F.coalesce("n", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint").alias("n"))
             .where(F.col("n") != 0)
         )
-        state.commit({"latest": merged, "daily": counts}, epoch)
+        state.commit({"latest": rest.unionByName(new), "daily": counts}, epoch)
 
     return process
 
 
-def latest_per_key_positioned(incoming: DataFrame) -> DataFrame:
-    from qualitymart.operators.merge import latest_per_key
+def _latest(state: StateTable, payloads: bool) -> DataFrame:
+    current = state.read("latest")
+    kind = f"{_LATEST_TYPE}, {_PAYLOAD_TYPE}" if payloads else _LATEST_TYPE
+    return state.spark.createDataFrame([], kind) if current is None else current
+
 
-    return latest_per_key(incoming, "complaint_pk", [F.col("_page").desc(), F.col("_pos").desc()])
+def _daily(state: StateTable) -> DataFrame:
+    daily = state.read("daily")
+    return state.spark.createDataFrame([], _DAILY_TYPE) if daily is None else daily
 
 
 def _run_latest(
-    spark: SparkSession, tables_dir: str, job: str, out_root: str | None, max_files: int | None, state_dir: str | None
+    spark: SparkSession,
+    tables_dir: str,
+    job: str,
+    out_root: str | None,
+    max_files: int | None,
+    state_dir: str | None,
+    payloads: bool = False,
 ) -> StateTable:
     folder = state_dir or run_folder(spark, job, out_root)
     state = StateTable(spark, f"{folder}/state")
     stream = _landed(spark, tables_dir, "complaint_records", COMPLAINT_RECORDS_COLUMNS, max_files)
-    run_stream(stream, latest_and_daily_batch(state), f"{folder}/checkpoint").awaitTermination()
+    run_stream(stream, latest_and_daily_batch(state, payloads), f"{folder}/checkpoint").awaitTermination()
     return state
 
 
@@ -227,9 +240,8 @@ def stream_latest_complaints(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Latest landed version of every complaint, maintained as files land."""
-    state = _run_latest(spark, tables_dir, "stream_latest_complaints", out_root, max_files_per_trigger, state_dir)
-    latest = state.read("latest")
-    return latest.select("complaint_pk", F.col("_page").alias("page"), F.col("_pos").alias("pos"), "landed_at", "payload")
+    state = _run_latest(spark, tables_dir, "stream_latest_complaints", out_root, max_files_per_trigger, state_dir, payloads=True)
+    return _latest(state, payloads=True).select("complaint_pk", F.col("_page").alias("page"), F.col("_pos").alias("pos"), "landed_at", "payload")
 
 
 def stream_daily_complaints(
@@ -241,7 +253,7 @@ def stream_daily_complaints(
 ) -> DataFrame:
     """Complaints per received date, each counted once at its latest version."""
     state = _run_latest(spark, tables_dir, "stream_daily_complaints", out_root, max_files_per_trigger, state_dir)
-    return state.read("daily").select("received_date", "n")
+    return _daily(state).select("received_date", "n")
 
 
 def stream_volume_spikes(
@@ -255,9 +267,8 @@ def stream_volume_spikes(
     """Dates whose latest-version complaint count exceeds ``factor`` times the
     previous date's, over everything that has landed."""
     state = _run_latest(spark, tables_dir, "stream_volume_spikes", out_root, max_files_per_trigger, state_dir)
-    daily = state.read("daily")
     w = Window.orderBy("received_date")
-    volume = daily.select("received_date", "n", F.lag("n").over(w).alias("prev_n"))
+    volume = _daily(state).select("received_date", "n", F.lag("n").over(w).alias("prev_n"))
     return volume_spikes(volume, factor)
 
 
@@ -291,18 +302,17 @@ def stream_kpis(
         first_batch = current is None
         if first_batch:
             current = with_position(seed.select(*_COMPLAINT_NAMES))
+        incoming, _ = state.stage(_positioned_complaints(batch, batch_time(ingest_time)))
         path = state.snapshots.begin()
-        _positioned_complaints(spread(batch, ("page", "pos")), batch_time(ingest_time)).write.parquet(f"{path}/batch")
-        incoming = spark.read.parquet(f"{path}/batch")
         merge_positioned(current, incoming, "complaint_pk").write.parquet(f"{path}/complaints")
         merged = spark.read.parquet(f"{path}/complaints")
         after = select_columns(merged, RAW_COMPLAINTS_COLUMNS)
         if first_batch:
             # No KPI table yet: build it once over the merged table.
-            table_now = kpis.kpis_from_staging(models.stg_complaints(after), models.stg_recalls(recalls))
+            table_now = kpis.kpis_from_staging(models.stg_complaints(after), models.stg_recalls(recalls), materialize)
         else:
             before = select_columns(current, RAW_COMPLAINTS_COLUMNS)
-            table_now = refresh_kpis(previous, before, after, recalls, keys=incoming)
+            table_now = refresh_kpis(previous, before, after, recalls, incoming, materialize)
         table_now.write.parquet(f"{path}/kpis")
         state.snapshots.commit(path, {"epoch": epoch})
 

@@ -16,6 +16,7 @@ resumes where it stopped.  Each micro-batch is merged with
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from qualitymart.operators.merge import latest_per_key
 from qualitymart.tables import SnapshotTable, is_dir, schema_of
 
+
 def read_landed(
     spark: SparkSession, path: str, columns: list[tuple[str, str]], max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -46,10 +48,23 @@ def newest_first() -> list[Column]:
     return [F.col("_page").desc_nulls_last(), F.col("_pos").desc_nulls_last()]
 
 
-def merge_positioned(current: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+def split_by_batch(current: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``current`` whose key the batch lacks, and those it has.
+
+    The batch is a stored table, so its size is known when the joins are
+    planned: the keys of a small one are broadcast, and ``current`` stays
+    where it is.
+    """
+    keys = batch.select(key)
+    return current.join(keys, key, "left_anti"), current.join(keys, key, "left_semi")
+
+
+def merge_positioned(current: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Per key the row with the greatest arrival position; rows without a
-    position (from the stored table) lose to any landed row."""
-    return latest_per_key(current.unionByName(incoming), key, newest_first())
+    position (from the stored table) lose to any landed row.  Only rows with
+    a key of the batch are compared."""
+    rest, met = split_by_batch(current, batch, key)
+    return rest.unionByName(latest_per_key(met.unionByName(batch), key, newest_first()))
 
 
 def with_position(stored: DataFrame) -> DataFrame:
@@ -73,11 +88,17 @@ class StateTable:
         snap = self.snapshots.current()
         return None if snap is None else self.spark.read.parquet(f"{snap.path}/{part}")
 
-    def commit(self, parts: dict[str, DataFrame], epoch: int) -> None:
+    def stage(self, batch: DataFrame) -> tuple[DataFrame, str]:
+        """Write a mapped batch once, next to the versions; read it back."""
+        path = f"{self.snapshots.root}/batches/{uuid.uuid4().hex}"
+        batch.write.parquet(path)
+        return self.spark.read.parquet(path), path
+
+    def commit(self, parts: dict[str, DataFrame], epoch: int, **meta) -> None:
         path = self.snapshots.begin()
         for name, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{path}/{name}")
-        self.snapshots.commit(path, {"epoch": epoch})
+        self.snapshots.commit(path, {"epoch": epoch, **meta})
 
 
 BatchFn = Callable[[DataFrame, int], None]

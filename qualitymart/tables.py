@@ -96,23 +96,6 @@ def read_table(spark: SparkSession, path: str, columns: list[tuple[str, str]]) -
     return select_columns(spark.read.parquet(path), columns)
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] = (), min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over the session's cores when a scan yields fewer
-    partitions than cores (a small landed file is one row group, so one
-    task).
-
-    Parsing landed JSON is CPU-bound per row; a large input already has a
-    partition per file split and is left as it is, so this never adds a
-    shuffle at scale.  With ``keys`` naming a unique arrival position the
-    rows are hash-partitioned on it, which is deterministic under task
-    retries without the sort a round-robin repartition needs.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
 def read_raw(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Scan a stored raw table (``feed`` is 'complaints' or 'recalls')."""
     return read_table(spark, path, RAW_TABLES[feed][1])

@@ -295,9 +295,9 @@ def test_make_prefix_and_date_window(spark):
             '{"manufacturer":"ACME","report_received_date":"2024-01-04"}',
         ],
     )
-    got = ingest.extract_recalls(recs, "acme", "2024-01-02", "2024-01-04", ("manufacturer", "report_received_date"))
+    got = ingest.extract_recalls(recs, ("manufacturer", "report_received_date"), "acme", "2024-01-02", "2024-01-04")
     assert sorted(r["pos"] for r in got.collect()) == [0, 6]
-    none = ingest.extract_recalls(recs, "A_ME", None, None, ("manufacturer", None))
+    none = ingest.extract_recalls(recs, ("manufacturer", None), "A_ME", None, None)
     assert none.count() == 0
 
 

@@ -293,23 +293,13 @@ def test_route_and_load_merges_each_file_into_its_table(spark, sf001, scratch):
 
 
 def test_build_marts_publishes_eight_relations(spark, sf001):
-    from qualitymart.plans import reference_sql
-    from tests.compare import duck_rows
+    from tests.plain_models import Plain
 
     report = {(r["layer"], r["name"]): r["rows"] for r in jobs.build_marts(spark, sf001).collect()}
+    plain = Plain(sf001)
     assert len(report) == 8
-    sql = reference_sql.all_queries()
-    for layer, name, query in (
-        ("stg", "stg_recalls", "stg_recalls"),
-        ("stg", "stg_complaints", "stg_complaints"),
-        ("mart", "dim_vehicle", "dim_vehicle"),
-        ("mart", "dim_component", "dim_component"),
-        ("mart", "dim_date", "dim_date"),
-        ("mart", "fact_recalls", "fact_recalls"),
-        ("mart", "fact_complaints", "fact_complaints"),
-        ("mart", "mart_daily_quality_kpis", "daily_quality_kpis"),
-    ):
-        assert report[(layer, name)] == len(duck_rows(sf001, sql[query])), name
+    for (_, name), rows in report.items():
+        assert rows == len(getattr(plain, name.removeprefix("mart_"))), name
     assert spark.table("stg_complaints").count() == report[("stg", "stg_complaints")]
 
 

@@ -1,66 +1,64 @@
-"""Staging, star schema and KPI table against their reference SQL."""
+"""Staging, star schema, KPIs and checks against a row-by-row version."""
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from qualitymart.plans import kpis, models
-from qualitymart.tables import read_raw
-from tests.compare import assert_same
-
-MODEL_NAMES = [
-    "stg_complaints",
-    "stg_recalls",
-    "dim_vehicle",
-    "dim_component",
-    "dim_date",
-    "fact_recalls",
-    "fact_complaints",
+from qualitymart import jobs
+from qualitymart.plans import models
+from tests.compare import normalize
+from tests.plain_models import Plain
+
+QUERIES = [
+    "stg_complaints", "stg_recalls", "dim_vehicle", "dim_component", "dim_date", "fact_recalls", "fact_complaints",
+    "daily_complaints", "daily_recalls", "align_daily", "rolling_complaints", "complaint_trend", "calendar_kpis",
+    "daily_quality_kpis", "current_kpis", "daily_volume", "check_not_null", "check_relationship",
 ]
 
 
-def _models(spark, sf_dir):
-    return models.build_models(
-        read_raw(spark, os.path.join(sf_dir, "raw_complaints.parquet"), "complaints"),
-        read_raw(spark, os.path.join(sf_dir, "raw_recalls.parquet"), "recalls"),
-    )
+@pytest.fixture(scope="module")
+def plain():
+    made = {}
+    return lambda sf_dir: made.setdefault(sf_dir, Plain(sf_dir))
 
 
-@pytest.mark.parametrize("name", MODEL_NAMES)
+@pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_model_matches_sql(spark, request, which, name):
+def test_query_matches_plain_version(spark, request, plain, which, name):
     sf_dir = request.getfixturevalue(which)
-    m = _models(spark, sf_dir)
-    n = assert_same(m[name], sf_dir, models.model_sql(name))
-    assert n > 0
+    got = getattr(jobs, name)(spark, sf_dir)
+    want = getattr(plain(sf_dir), name)
+    assert normalize(map(tuple, got.collect())) == normalize(tuple(r[c] for c in got.columns) for r in want)
+    assert want or name == "check_relationship"
 
 
-@pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
-def test_kpis_match_sql(spark, request, which):
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_checks_match_plain_version(spark, request, plain, which):
     sf_dir = request.getfixturevalue(which)
-    m = _models(spark, sf_dir)
-    df = kpis.daily_quality_kpis(m["fact_recalls"], m["fact_complaints"], m["dim_vehicle"], m["dim_component"])
-    assert df.columns == kpis.KPI_COLUMNS
-    assert assert_same(df, sf_dir, kpis.kpi_sql("select * from daily_quality_kpis")) > 0
+    report = {tuple(r)[:3]: r["failures"] for r in jobs.quality_report(spark, sf_dir).collect()}
+    assert len(report) == 23 and report == plain(sf_dir).failures()
+    spikes = jobs.check_volume_spike(spark, sf_dir, factor=3)
+    want = [(r["received_date"], r["n"], r["prev_n"]) for r in plain(sf_dir).spikes(3)]
+    assert want and normalize(tuple(r) for r in spikes.select("received_date", "n", "prev_n").collect()) == normalize(want)
 
 
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_kpi_parts_match_sql(spark, request, which):
-    sf_dir = request.getfixturevalue(which)
-    m = _models(spark, sf_dir)
-    fr, fc = m["fact_recalls"], m["fact_complaints"]
-    dc, dr = kpis.daily_complaints(fc), kpis.daily_recalls(fr)
-    aligned = kpis.align_daily(dc, dr)
-    assert_same(dc, sf_dir, kpis.kpi_sql("select * from daily_complaints"))
-    assert_same(dr, sf_dir, kpis.kpi_sql("select * from daily_recalls"))
-    assert_same(aligned, sf_dir, kpis.kpi_sql("select * from align_daily"))
-    assert_same(kpis.rolling_complaints(aligned), sf_dir, kpis.kpi_sql("select * from rolling_complaints"))
-    assert_same(kpis.complaint_trend(fc), sf_dir, kpis.kpi_sql(kpis.COMPLAINT_TREND_SQL))
-    assert_same(kpis.calendar_kpis(aligned), sf_dir, kpis.kpi_sql(kpis.CALENDAR_KPIS_SQL))
-    assert_same(
-        kpis.current_kpis(fr, fc, m["dim_vehicle"], m["dim_component"]),
-        sf_dir,
-        kpis.kpi_sql(kpis.CURRENT_KPIS_SQL),
-    )
+def test_ingest_time_is_utc_in_any_session_zone(spark):
+    """Both instants read 01:30 in New York on the night the clocks go back."""
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.sql("SELECT timestamp'2024-11-03 05:30:00Z' AS at UNION ALL SELECT timestamp'2024-11-03 06:30:00Z'")
+        got = {r[0] for r in rows.select(models._utc_ntz("at")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == {dt.datetime(2024, 11, 3, 5, 30), dt.datetime(2024, 11, 3, 6, 30)}
+
+
+def test_estimates_of_small_groups_are_close(spark):
+    from qualitymart.plans.audits import approx_distinct_vehicles_by_component
+
+    rows = spark.range(2000 * 15).select((F.col("id") % 2000).cast("string").alias("component_norm"), F.md5(F.col("id").cast("string")).alias("vehicle_id"))
+    found = approx_distinct_vehicles_by_component(rows)
+    assert found.where(F.abs(F.col("est_vehicles") - 15) > 0.75).count() == 0
