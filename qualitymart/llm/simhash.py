@@ -192,9 +192,11 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """One row of each group of near copies, with the smallest id of the group;
-    of rows without an id that are near no other, one is kept in all."""
+    """One row of each group of near copies, with the smallest id of the group.
+
+    Rows without an id all stay, as they cannot be told apart."""
     found = near_duplicates(docs, id_col, text_col, **options)
-    first = stored(found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("first_id")).distinct(), "first-of-group")
-    kept = docs.join(first, docs[id_col].eqNullSafe(first.first_id), "left_semi")
-    return kept.dropDuplicates([id_col])
+    first = stored(found.where(F.col(id_col) == F.col("component_id")).select(id_col), "first-of-group")
+    # Both steps go by id, so the texts are shuffled once.
+    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))
