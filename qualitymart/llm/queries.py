@@ -122,8 +122,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """Fitted on the labels of two thirds of the documents."""
-    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic").where((_fold("doc_id", 3) != 1) & F.col("toxic").isNotNull())
-    return toxicity.fit(table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    labels = table(spark, tables_dir, "labels").where(_fold("doc_id", 3) != 1)
+    return toxicity.fit(table(spark, tables_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qualitymart.llm.storage import stored
 from qualitymart.llm.training import balanced_sample, softmax
 
 BUCKETS, WIDTH, GRAMS = 1 << 15, 8, (3, 4, 5)
@@ -100,22 +101,26 @@ def bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [bag(t.as_py()) for t in batch.column(1)]
-        buckets = pa.array([b.astype(np.int32) for b, _ in found], pa.list_(pa.int32()))
+        buckets = pa.array([b.astype(np.int16) for b, _ in found], pa.list_(pa.int16()))
         shares = pa.array([s.astype(np.float32) for _, s in found], pa.list_(pa.float32()))
         yield pa.RecordBatch.from_arrays([batch.column(0), buckets, shares], ["toxic", "buckets", "shares"])
 
 
-def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
-    """Learn from rows with a text and a label of 0 or 1; others are left out."""
-    rows = labelled.where(F.col(label_col).isin(0, 1))
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
+    """Learn from the texts whose ids ``labels`` marks with 0 or 1.
+
+    The sample is drawn from the labels, so only its few rows meet the texts."""
+    rows = labels.where(F.col(label_col).isin(0, 1))
     counts = {r[0]: r[1] for r in rows.groupBy(label_col).agg(F.count("*")).collect()}
+    never = ToxicityModel(np.zeros(BUCKETS), -700.0)
     if len(counts) < 2:
-        return ToxicityModel(np.zeros(BUCKETS), -700.0)
-    chosen = balanced_sample(rows, F.col(label_col), id_col, sample).select(F.col(label_col).cast("int").alias("toxic"), F.col(text_col).cast("string"))
-    found = chosen.mapInArrow(_bags, "toxic int, buckets array<int>, shares array<float>").toArrow()
+        return never
+    chosen = stored(balanced_sample(rows, F.col(label_col), id_col, sample).select(id_col, F.col(label_col).cast("int").alias("label")), "labels")
+    texts = docs.select(id_col, F.col(text_col).cast("string").alias("labelled")).join(chosen, id_col).select("label", "labelled")
+    found = texts.mapInArrow(_bags, "toxic int, buckets array<smallint>, shares array<float>").toArrow()
     toxic = found.column("toxic").to_numpy().astype(np.int64)
-    if toxic.min(initial=1) == toxic.max(initial=0):
-        return ToxicityModel(np.zeros(BUCKETS), -700.0)
+    if len(set(toxic.tolist())) < 2:
+        return never
     bags = [(b.values.to_numpy(), s.values.to_numpy()) for b, s in zip(found.column("buckets"), found.column("shares"), strict=True)]
     return train(bags, toxic, counts[1] / sum(counts.values()))
 
