@@ -32,6 +32,8 @@ from qualitymart.llm.storage import new_folder, stored
 ARCHIVE_BYTES = 1 << 30
 #: Records at most this far apart are fetched together, up to so many bytes.
 READ_GAP, READ_BYTES = 1 << 16, 1 << 23
+#: Archived bytes that one task reads.
+TASK_BYTES = 1 << 24
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 INDEX_TYPE = "archive string, offset bigint, length bigint, record_id string, url string, digest string"
@@ -177,4 +179,6 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
             source.close()
 
     rows = index.select("archive", "offset", "length")
-    return rows.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD_TYPE)
+    # Index rows are tiny next to what they point to, so tasks are sized by the latter.
+    tasks = 1 + (rows.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return rows.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(read, RECORD_TYPE)
