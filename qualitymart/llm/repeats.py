@@ -175,7 +175,8 @@ def _settle(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     A block is ``single`` until it is known to repeat; others go on only because
     their strings may repeat those of a single one."""
     shared = blocks.groupBy("core").agg(F.count("*").alias("n"), (F.min("context") < F.max("context")).alias("varied"))
-    blocks = stored(blocks.join(shared.where("n > 1").drop("n"), "core"), "shared-blocks")
+    shared = stored(shared.where("n > 1").drop("n"), "shared-cores")  # apart from the join, so that a frequent core can be split there
+    blocks = stored(blocks.join(shared, "core"), "shared-blocks")
     contents = blocks.where("varied").groupBy("core", "context")
     contents = contents.agg(F.count("*").alias("n"), F.min(F.struct("id", "text_key", "place", "single")).alias("one"))
     contents = stored(contents, "contents")
