@@ -77,14 +77,16 @@ def contamination(
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
     windows = stored(item_windows(items, item_id_col, item_text_col, window), "windows")
 
-    lower = words(F.lower("text"))
-    counts = docs.select(F.explode(lower).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    # Lower case can depend on what follows a word, so words are folded one by one.
+    own = words(F.col("text"))
+    counts = docs.select(F.explode(own).alias("word")).groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("n"))
     vocabulary = windows.select(F.explode("window").alias("word")).select(F.lower("word").alias("word")).distinct()
     filed = stored(_rarest(windows, stored(counts.join(vocabulary, "word", "left_semi"), "word-counts")), "filed-windows")
 
-    places = docs.select("id", "text_key", lower.alias("words")).select(
+    places = docs.select("id", "text_key", own.alias("words")).select(
         "id", "text_key", F.size("words").alias("n_words"), F.posexplode("words").alias("place", "word")
     )
+    places = places.withColumn("word", F.lower("word"))
     start = F.col("place") - F.col("at")
     found = (
         places.join(filed, "word")
