@@ -194,9 +194,12 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row of each group of near copies, with the smallest id of the group.
 
-    Rows without an id all stay, as they cannot be told apart."""
-    found = near_duplicates(docs, id_col, text_col, **options)
-    first = stored(found.where(F.col(id_col) == F.col("component_id")).select(id_col), "first-of-group")
-    # Both steps go by id, so the texts are shuffled once.
-    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    Of rows that share this id one stays.  Rows without an id all stay, as they
+    cannot be told apart."""
+    found = near_duplicates(docs, id_col, text_col, **options).where(F.col(id_col).isNotNull())
+    ids = found.groupBy(id_col).agg(F.count("*").alias("n"), F.max(F.col(id_col) == F.col("component_id")).alias("first"))
+    ids = stored(ids.where("n > 1 OR NOT first"), "ids-apart")
+    shared = stored(ids.where("first").select(id_col), "shared-ids")
+    # Only rows with shared ids are grouped with their texts.
+    one_each = docs.join(shared, id_col, "left_semi").dropDuplicates([id_col])
+    return docs.join(ids.select(id_col), id_col, "left_anti").unionByName(one_each)
