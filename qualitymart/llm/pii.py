@@ -10,9 +10,9 @@ for a term t that stands near an entity e,
 is the share of the entity's information that the term reveals.  PMI is
 log2(N * n(e,t) / (n(e) * n(t))) and IC is log2(N / n(e)), where n counts the
 documents with a value, a term, or both near each other.  Terms from
-``GENERALISE`` on are replaced by their class, terms from ``REMOVE`` on go.  A
-pair must occur in at least ``MIN_DOCUMENTS`` documents: one meeting is no
-evidence.
+``GENERALISE`` on are replaced by their class, terms from ``REMOVE`` on go.
+Every pair is judged: most entities occur in one document only, and a rare word
+beside such an entity gives it away.
 
 All counts cover the whole corpus; copies count as often as they occur, so
 duplicates are best removed first.  Null texts have no personal data.  Rows
@@ -43,7 +43,6 @@ IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 #: Characters to either side of an entity in which terms are taken, and the
 #: letters that a term has at least.
 CONTEXT, TERM_LETTERS = 48, 4
-MIN_DOCUMENTS = 3
 GENERALISE, REMOVE = 0.85, 0.95
 
 SPANS_TYPE = "array<struct<start:bigint,end:bigint,kind:string>>"
@@ -109,9 +108,11 @@ def _terms_near(text: Column, span: Column) -> Column:
 
 
 def _document_counts(docs: DataFrame) -> DataFrame:
-    """How many documents hold each term."""
-    words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
-    return docs.select(F.explode(words).alias("term")).where(F.length("term") >= TERM_LETTERS).groupBy("term").agg(F.count("*").alias("n_term"))
+    """How many documents hold each term.  Words are folded one by one, as the
+    lower case of some letters depends on what follows."""
+    words = F.filter(F.split("text", r"\P{L}+"), lambda w: F.length(w) >= TERM_LETTERS)
+    terms = F.array_distinct(F.transform(words, F.lower))
+    return docs.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
 
 
 def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,7 +133,7 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     entities = meetings.select("id", "text_key", "e.kind", "e.value").distinct().groupBy("kind", "value").agg(F.count("*").alias("n_entity"))
     meetings = meetings.select("id", "text_key", "e.kind", "e.value", F.explode("e.near").alias("t"))
     pairs = meetings.select("id", "text_key", "kind", "value", "t.term").distinct().groupBy("kind", "value", "term").agg(F.count("*").alias("n_both"))
-    pairs = stored(pairs.where(F.col("n_both") >= MIN_DOCUMENTS), "meetings")
+    pairs = stored(pairs, "meetings")
 
     n = F.lit(float(found.count()))
     share = F.log2(n * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log2(n / F.col("n_entity"))
