@@ -12,7 +12,9 @@ log2(N * n(e,t) / (n(e) * n(t))) and IC is log2(N / n(e)), where n counts the
 documents with a value, a term, or both near each other.  Terms from
 ``GENERALISE`` on are replaced by their class, terms from ``REMOVE`` on go.
 Every pair is judged: most entities occur in one document only, and a rare word
-beside such an entity gives it away.
+beside such an entity gives it away.  A term counts as near within ``CONTEXT``
+characters, but what discloses an entity is replaced wherever it stands in the
+documents that hold the entity.
 
 All counts cover the whole corpus; copies count as often as they occur, so
 duplicates are best removed first.  Null texts have no personal data.  Rows
@@ -88,22 +90,24 @@ def entity_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _words(text: Column) -> Column:
+    """The words that can be terms, as ``matches`` gives them."""
+    return matches(text, rf"\p{{L}}{{{TERM_LETTERS},}}+")
+
+
 def _terms_near(text: Column, span: Column) -> Column:
-    """The whole words within reach of a span, with their places in the text."""
+    """The terms whose whole words are within reach of a span."""
     start = F.greatest(span["start"] - CONTEXT, F.lit(0).cast("long"))
 
-    def words(side: Column, offset: Column, cut_at_start: Column, cut_at_end: Column) -> Column:
+    def terms(side: Column, cut_at_start: Column, cut_at_end: Column) -> Column:
         whole = lambda m: ~(cut_at_start & (m["start"] == 0)) & ~(cut_at_end & (m["end"] == F.length(side)))
-        return F.transform(
-            F.filter(matches(side, rf"\p{{L}}{{{TERM_LETTERS},}}+"), whole),
-            lambda m: F.struct((m["start"] + offset).alias("start"), (m["end"] + offset).alias("end"), F.lower(m["value"]).alias("term")),
-        )
+        return F.transform(F.filter(_words(side), whole), lambda m: F.lower(m["value"]))
 
     before = F.substring(text, (start + 1).cast("int"), (span["start"] - start).cast("int"))
     after = F.substring(text, (span["end"] + 1).cast("int"), F.lit(CONTEXT))
-    return F.concat(
-        let(before, lambda s: words(s, start, start > 0, F.lit(True))),
-        let(after, lambda s: words(s, span["end"], F.lit(True), F.length(s) == CONTEXT)),
+    return F.array_union(
+        let(before, lambda s: terms(s, start > 0, F.lit(True))),
+        let(after, lambda s: terms(s, F.lit(True), F.length(s) == CONTEXT)),
     )
 
 
@@ -123,17 +127,18 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     ``remove``.  ``text_key`` is a hash that tells apart texts with equal ids.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    found = docs.select("id", F.xxhash64("text").alias("text_key"), "text", entity_spans(F.col("text")).alias("found"))
+    found = docs.select(F.struct("id", F.xxhash64("text").alias("text_key")).alias("doc"), "text", entity_spans(F.col("text")).alias("found"))
     near = F.transform(
         "found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), F.lower(s["value"]).alias("value"), _terms_near(F.col("text"), s).alias("near"))
     )
-    found = stored(found.select("id", "text_key", near.alias("entities")), "entities")
+    words = F.transform(_words(F.col("text")), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lower(m["value"]).alias("term")))
+    found = stored(found.select("doc", near.alias("entities"), F.when(F.size("found") > 0, words).alias("words")), "entities")
 
-    meetings = found.select("id", "text_key", F.explode("entities").alias("e"))
-    entities = meetings.select("id", "text_key", "e.kind", "e.value").distinct().groupBy("kind", "value").agg(F.count("*").alias("n_entity"))
-    meetings = meetings.select("id", "text_key", "e.kind", "e.value", F.explode("e.near").alias("t"))
-    pairs = meetings.select("id", "text_key", "kind", "value", "t.term").distinct().groupBy("kind", "value", "term").agg(F.count("*").alias("n_both"))
-    pairs = stored(pairs, "meetings")
+    meetings = found.select("doc", F.explode("entities").alias("e")).select("doc", "e.kind", "e.value", "e.near")
+    held = meetings.select("doc", "kind", "value").distinct()
+    entities = held.groupBy("kind", "value").agg(F.count("*").alias("n_entity"))
+    pairs = meetings.select("doc", "kind", "value", F.explode("near").alias("term")).distinct()
+    pairs = stored(pairs.groupBy("kind", "value", "term").agg(F.count("*").alias("n_both")), "meetings")
 
     n = F.lit(float(found.count()))
     share = F.log2(n * F.col("n_both") / (F.col("n_entity") * F.col("n_term"))) / F.log2(n / F.col("n_entity"))
@@ -146,20 +151,26 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .select("kind", "value", "term", F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalise").alias("action"))
     )
     telling = stored(telling, "telling-terms")
-    terms = (
-        meetings.withColumn("term", F.col("t.term"))
-        .join(telling, ["kind", "value", "term"])
-        .groupBy("id", "text_key", "t.start", "t.end")
+    # Which terms go is settled once for each document, however often they occur there.
+    actions = (
+        found.select("doc", F.explode(F.array_distinct("words.term")).alias("term"))
+        .join(telling, "term")
+        .join(held, ["doc", "kind", "value"], "left_semi")
+        .groupBy("doc", "term")
         .agg(F.max("action").alias("action"))  # a term may disclose several entities; removal wins
-        .groupBy("id", "text_key")
-        .agg(F.array_sort(F.collect_list(F.struct("start", "end", F.col("action").alias("kind")))).alias("terms"))
-        .withColumnsRenamed({"id": "term_id", "text_key": "term_key"})
+    )
+    terms = (
+        found.select("doc", F.explode("words").alias("w"))
+        .select("doc", "w.term", "w.start", "w.end")
+        .join(actions, ["doc", "term"])
+        .groupBy("doc")
+        .agg(F.array_sort(F.collect_set(F.struct("start", "end", F.col("action").alias("kind")))).alias("terms"))
     )
     spans = F.transform("entities", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    found = found.join(terms, found.id.eqNullSafe(terms.term_id) & (found.text_key == terms.term_key), "left")
+    found = found.select("doc", "entities").join(terms, "doc", "left")
     apart = F.filter("terms", lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
     return found.select(
-        F.col("id").alias(id_col), "text_key", spans.cast(SPANS_TYPE).alias("entities"), F.coalesce(apart, F.array().cast(SPANS_TYPE)).alias("terms")
+        F.col("doc.id").alias(id_col), "doc.text_key", spans.cast(SPANS_TYPE).alias("entities"), F.coalesce(apart, F.array().cast(SPANS_TYPE)).alias("terms")
     )
 
 
