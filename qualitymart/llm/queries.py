@@ -88,9 +88,14 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others, by the
     inner product of components in steps of 1/256."""
-    rows = table(spark, tables_dir, "embeddings").withColumn(
-        "embedding", F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
-    )
+
+    def stepped(x: Column) -> Column:
+        # floor() gives a long: NaN would become 0, and infinity the largest one.
+        # From 2**52 on, doubles are whole anyway.
+        return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+
+    steps = F.transform("embedding", lambda x: stepped(256 * x.cast("double")))
+    rows = table(spark, tables_dir, "embeddings").withColumn("embedding", steps)
     found = nearest.largest_products(rows, F.col("vec_id") % 50 == 0, k=5)
     return found.withColumn("score", F.col("score").cast("long"))
 
