@@ -2,12 +2,16 @@
 
 Documents fall into cells by source, language and topic.  Iterative
 proportional fitting rakes the cells' tokens to the target share of each
-source, then of each language, then of each topic, and again until they settle.
+source, then of each topic within its language, and again until they settle.
+Most topics belong to one language, so their shares are set within it: they add
+up to the language's share and cannot contradict it.
 A cell never gets more than the tokens it has, so the ratio of its fitted to
 its own tokens is the probability with which each of its documents is kept.
 
 Target shares are the natural ones raised to ``temper`` and scaled to one: 1
-keeps the mix, 0 makes all values equal.  ``shares`` sets them by value instead.
+keeps the mix, 0 makes all values equal.  What a value has too few tokens for
+goes to the others.  ``shares`` sets them by value instead.  Targets that cannot
+be met together give a warning with the widest gap.
 
 A document's topic is the anchor term that it uses most against how common the
 term is; anchors are the most widespread words that at most ``ANCHOR_SHARE`` of
@@ -19,6 +23,8 @@ and text, so a repeated row is kept or dropped with its copies, and runs agree.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +34,13 @@ from qualitymart.llm.storage import stored
 #: Share of all tokens to keep, and the power that evens out natural shares.
 KEEP, TEMPER = 0.5, 0.7
 TOPICS, ANCHOR_LETTERS, ANCHOR_SHARE = 12, 4, 0.1
-#: Passes over the margins between two checks, checks at most, and the relative
-#: distance from the targets at which fitting ends.
-SWEEPS, CHECKS, TOLERANCE = 4, 5, 0.01
+#: Passes over the margins between two checks, and the distance from the targets,
+#: against all kept tokens, at which fitting ends.  It also ends when a check
+#: finds more than ``STALLED`` of the last distance left.
+SWEEPS, TOLERANCE, STALLED = 4, 0.01, 0.9
 MARGINS = ("source", "lang", "topic")
+#: The columns that tell apart the values of each margin.
+KEYS = {"source": ["source"], "lang": ["lang"], "topic": ["lang", "topic"]}
 BETWEEN = r"[^\p{L}\p{N}]+"
 
 
@@ -56,33 +65,70 @@ def topic(words: Column, terms: list[tuple[str, int]]) -> Column:
     return let(F.filter(words, lambda w: w.isin([t for t, _ in terms])), best)
 
 
+def _split(own: DataFrame, within: list[Column], amount: Column, temper: float) -> DataFrame:
+    """Adds ``target``: ``amount`` split by the power of each value's tokens ``n``, where no value
+    gets more than it has and the others share the rest.
+
+    With the values that run out first in front, the rate for the rest is the
+    largest that any number of exhausted values gives.
+    """
+    weight = F.pow("n", F.lit(temper))
+    group = Window.partitionBy(*within)
+    order = group.orderBy(F.col("n") / F.nullif(weight, F.lit(0.0)), *[c for c in own.columns if c in MARGINS])
+    exhausted = F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    rest = F.sum(weight).over(order.rowsBetween(0, Window.unboundedFollowing))
+    own = own.withColumn("weight", weight).withColumn("rate", (amount - exhausted) / F.nullif(rest, F.lit(0.0)))
+    return own.withColumn("target", F.least("n", F.max("rate").over(group) * F.col("weight"))).drop("weight", "rate")
+
+
+def _with_targets(cells: DataFrame, margin: str, kept: float, temper: float, shares: dict[str, float] | None) -> DataFrame:
+    """Adds the tokens that each value of ``margin`` should get."""
+    keys = KEYS[margin]
+    amount, within = (F.col("lang_target"), [F.col("lang")]) if margin == "topic" else (F.lit(kept), [F.lit(0)])
+    own = cells.groupBy(*keys, *(["lang_target"] if margin == "topic" else [])).agg(F.sum("tokens").cast("double").alias("n"))
+    if shares is None:
+        own = _split(own, within, amount, temper)
+    else:
+        share = F.coalesce(F.create_map(*[F.lit(x) for kv in shares.items() for x in kv])[F.col(margin)], F.lit(0.0))
+        own = own.withColumn("target", amount * share / F.nullif(F.sum(share).over(Window.partitionBy(*within)), F.lit(0.0)))
+    own = own.select(*[F.col(k).alias(f"own_{k}") for k in keys], F.coalesce("target", F.lit(0.0)).alias(f"{margin}_target"))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"own_{k}"))
+    return cells.join(own, same).drop(*[f"own_{k}" for k in keys])
+
+
+def _widest_gap(cells: DataFrame) -> tuple[float, str]:
+    """The most tokens by which a value misses its target, and which it is."""
+    gaps = None
+    for margin, keys in KEYS.items():
+        name = F.concat_ws(" ", F.lit(margin), *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in keys])
+        own = cells.groupBy(*keys).agg(F.abs(F.sum("fitted") - F.first(f"{margin}_target")).alias("gap")).select("gap", name.alias("name"))
+        gaps = own if gaps is None else gaps.union(own)
+    worst = gaps.agg(F.max(F.struct("gap", "name")).alias("worst")).first()["worst"]
+    return (worst["gap"] or 0.0, worst["name"]) if worst else (0.0, "")
+
+
 def fit(cells: DataFrame, keep: float = KEEP, temper: float = TEMPER, shares: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """Rake ``tokens`` of ``cells`` to their targets; adds ``fitted`` tokens."""
-    every = Window.partitionBy(F.lit(0))
-    total = cells.agg(F.sum("tokens").cast("double")).first()[0] or 0.0
+    kept = keep * (cells.agg(F.sum("tokens").cast("double")).first()[0] or 0.0)
     for margin in MARGINS:
-        own = cells.groupBy(margin).agg(F.sum("tokens").cast("double").alias("n"))
-        target = F.pow("n", F.lit(temper))
-        if shares and margin in shares:
-            target = F.coalesce(F.create_map(*[F.lit(x) for kv in shares[margin].items() for x in kv])[F.col(margin)], F.lit(0.0))
-        own = own.select(F.col(margin).alias("value"), (keep * total * target / F.nullif(F.sum(target).over(every), F.lit(0.0))).alias(f"{margin}_target"))
-        cells = cells.join(own, cells[margin].eqNullSafe(own.value)).drop("value")
-    cells = cells.withColumn("fitted", keep * F.col("tokens").cast("double"))
-    for _ in range(CHECKS):
+        cells = _with_targets(cells, margin, kept, temper, (shares or {}).get(margin))
+    cells = stored(cells.withColumn("fitted", keep * F.col("tokens").cast("double")), "cells")
+    gap = float("inf")
+    while True:
         for _ in range(SWEEPS):
-            for margin in MARGINS:
-                now = F.sum("fitted").over(Window.partitionBy(margin))
+            for margin in ("source", "topic"):  # topics add up to their language
+                now = F.sum("fitted").over(Window.partitionBy(*KEYS[margin]))
                 raked = F.col("fitted") * F.col(f"{margin}_target") / F.nullif(now, F.lit(0.0))
                 cells = cells.withColumn("fitted", F.least(F.coalesce(raked, F.lit(0.0)), F.col("tokens").cast("double")))
         cells = stored(cells, "cells")
-        off = [
-            cells.groupBy(m).agg(F.abs(F.sum("fitted") - F.first(f"{m}_target")).alias("off")).select("off")
-            for m in MARGINS[:-1]  # the last margin was just met
-        ]
-        worst = off[0].union(off[1]).agg(F.max("off")).first()[0] or 0.0
-        if worst <= TOLERANCE * keep * total:
-            break
-    return cells
+        before, (gap, name) = gap, _widest_gap(cells)
+        if gap <= TOLERANCE * kept:
+            return cells
+        if gap > STALLED * before:
+            warnings.warn(f"the targets cannot be met together: {name} misses its own by {gap / kept:.1%} of the kept tokens", stacklevel=2)
+            return cells
 
 
 def sampling(
