@@ -170,6 +170,21 @@ def components(edges: DataFrame) -> DataFrame:
         before = after
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``near_duplicates`` with the ``root`` that tells groups apart,
+    also where repeated ids give two groups the same smallest id."""
+    prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
+    first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
+    roots = components(near_links(prints, max_distance))
+    groups = first.join(roots, first.fingerprint == roots.node, "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+    groups = stored(groups, "groups")
+    names = groups.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = stored(groups.join(names, "root").select("fingerprint", "root", "component_id"), "named-groups")
+    return prints.join(named, "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -179,27 +194,26 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per row of ``docs``: id, ``fingerprint`` and ``component_id``,
     the smallest id of its group."""
-    prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
-    roots = components(near_links(prints, max_distance))
-    groups = first.join(roots, first.fingerprint == roots.node, "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
-    groups = stored(groups, "groups")
-    names = groups.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = stored(groups.join(names, "root").select("fingerprint", "component_id"), "named-groups")
-    return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+    return _grouped(docs, id_col, text_col, shingle_words, max_distance).select(id_col, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """One row of each group of near copies, with the smallest id of the group.
 
-    Of rows that share this id one stays.  Rows without an id all stay, as they
-    cannot be told apart."""
-    found = near_duplicates(docs, id_col, text_col, **options).where(F.col(id_col).isNotNull())
+    Rows that share an id are told apart by their texts, so each group keeps its
+    own.  Rows without an id all stay, as they cannot be told apart."""
+    found = _grouped(docs, id_col, text_col, **options).where(F.col(id_col).isNotNull())
     ids = found.groupBy(id_col).agg(F.count("*").alias("n"), F.max(F.col(id_col) == F.col("component_id")).alias("first"))
     ids = stored(ids.where("n > 1 OR NOT first"), "ids-apart")
     shared = stored(ids.where("first").select(id_col), "shared-ids")
-    # Only rows with shared ids are grouped with their texts.
-    one_each = docs.join(shared, id_col, "left_semi").dropDuplicates([id_col])
-    return docs.join(ids.select(id_col), id_col, "left_anti").unionByName(one_each)
+    # Only rows with shared ids are looked at again with their texts.
+    rows = docs.join(shared, id_col, "left_semi")
+    text_key = F.xxhash64(F.col(text_col).cast("string"))
+    keyed = rows.select(F.struct(F.col(id_col).alias("id"), text_key.alias("text_key")).alias("row"), text_col)
+    prints = fingerprints(keyed, "row", text_col, options.get("shingle_words", SHINGLE_WORDS)).select("row.id", "row.text_key", "fingerprint")
+    leading = found.join(shared, id_col, "left_semi").where(F.col(id_col) == F.col("component_id"))
+    leading = leading.select(F.col(id_col).alias("id"), "fingerprint", "root").distinct()
+    chosen = prints.join(leading, ["id", "fingerprint"]).groupBy("id", "root").agg(F.min("text_key").alias("chosen_key"))
+    chosen = stored(chosen.select(F.col("id").alias("chosen_id"), "chosen_key"), "chosen-texts")
+    one_each = rows.join(chosen, (F.col(id_col) == F.col("chosen_id")) & (text_key == F.col("chosen_key")), "left_semi")
+    return docs.join(ids.select(id_col), id_col, "left_anti").unionByName(one_each.dropDuplicates([id_col, text_col]))
