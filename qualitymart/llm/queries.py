@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitymart.llm import decontaminate, language, mixing, nearest, pii, repeats, secret_scan, simhash, toxicity, warc
+from qualitymart.llm import conversations, decontaminate, language, lines, mixing, nearest, negatives, pii, repeats, secret_scan, simhash
+from qualitymart.llm import toxicity, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -85,21 +86,62 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five best matches of every fiftieth embedding among all others, by the
-    inner product of components in steps of 1/256."""
+def _in_steps(vectors: DataFrame) -> DataFrame:
+    """Embeddings with components in steps of 1/256, so that products are whole."""
 
     def stepped(x: Column) -> Column:
         # floor() gives a long: NaN would become 0, and infinity the largest one.
         # From 2**52 on, doubles are whole anyway.
         return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
 
-    steps = F.transform("embedding", lambda x: stepped(256 * x.cast("double")))
-    rows = table(spark, tables_dir, "embeddings").withColumn("embedding", steps)
+    return vectors.withColumn("embedding", F.transform("embedding", lambda x: stepped(256 * x.cast("double"))))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others, by the
+    inner product of components in steps of 1/256."""
+    rows = _in_steps(table(spark, tables_dir, "embeddings"))
     found = nearest.largest_products(rows, F.col("vec_id") % 50 == 0, k=5)
     return found.withColumn("score", F.col("score").cast("long"))
 
 
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """For every fiftieth of the labelled ``vectors`` and each of its five best
+    positives, three rows of other labels with half to 95 per cent of the
+    positive's inner product."""
+    found = negatives.hard_negatives(_in_steps(vectors), F.col("vec_id") % 50 == 0)
+    return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")})
+
+
+def conversation_tree(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """The tree of shared beginnings of the conversations ``ids``, one row per node,
+    with a digest of the conversations that end there."""
+    nodes, ends = conversations.prefix_tree(turns, ids)
+    digests = conversations.id_digests(ends, "node", "conv_id")
+    found = nodes.join(digests, "node", "left")
+    return found.select(
+        "conv_id",
+        F.col("depth").cast("long").alias("depth"),
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without lines that many documents share."""
+    found = lines.without_common_lines(table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        F.col("n_lines").cast("long").alias("n_lines"),
+        F.size("dropped").cast("long").alias("n_dropped"),
+        F.sha2(F.col("kept"), 256).alias("kept_sha256"),
+    )
+
+
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without long strings that occur elsewhere."""
     found = repeats.without_repeats(table(spark, tables_dir, "documents"))

@@ -117,3 +117,54 @@ def without_repeats(texts: dict[int, str | None], length: int) -> dict[int, tupl
                 gone[i : i + length] = b"\x01" * length
         found[key] = bytes(b for b, g in zip(d, gone, strict=True) if not g), sum(gone), len(re.findall(b"\x01+", gone))
     return found
+
+
+def prefix_nodes(talks: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Every node of the prefix tree: smallest conversation, depth, parent's smallest
+    conversation, conversations, children, leaves, saved words, conversations that end."""
+    members: dict[tuple, list[int]] = {}
+    for conv, turns in talks.items():
+        for d in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:d]), []).append(conv)
+    found = []
+    for path, ids in members.items():
+        below = [p for p in members if p[: len(path)] == path]
+        children = [p for p in below if len(p) == len(path) + 1]
+        leaves = [p for p in below if not any(q[: len(p)] == p and len(q) > len(p) for q in below)]
+        saved = sum((len(members[p]) - 1) * len(re.findall(r"[^\x20\x09-\x0D]+", p[-1][1])) for p in below if p)
+        parent = min(members[path[:-1]]) if path else None
+        ended = sorted(c for c in ids if len(talks[c]) == len(path))
+        found.append((min(ids), len(path), parent, len(ids), len(children), len(leaves), saved, digest_of([str(c) for c in ended])))
+    return sorted(found, key=repr)
+
+
+def line_key(line: str) -> str:
+    return line.strip("\t\n\x0b\x0c\r ").translate({c: c + 32 for c in range(65, 91)})
+
+
+def common_lines_dropped(texts: list[str | None], min_docs: int, min_chars: int = 1) -> list[tuple[str, int, list[int]]]:
+    """Each text without common lines, its number of lines, and the positions dropped."""
+    rows = [(t or "").split("\n") for t in texts]
+    held = [{line_key(line) for line in lines} for lines in rows]
+    common = {k for k in set().union(*held) if len(k) >= min_chars and sum(k in h for h in held) >= min_docs}
+    found = []
+    for lines in rows:
+        dropped = [i for i, line in enumerate(lines) if line_key(line) in common]
+        found.append(("\n".join(line for i, line in enumerate(lines) if i not in dropped), len(lines), dropped))
+    return found
+
+
+def hard_negatives(rows: list[tuple], anchors: set[int], positives: int, negatives: int, window: tuple[int, int]) -> list[tuple]:
+    """``rows`` are (id, vector, label) of those that take part."""
+
+    def ranked(anchor, others):
+        scored = [(sum(x * y for x, y in zip(anchor[1], o[1])), o[0]) for o in others if o[0] != anchor[0]]
+        return sorted(scored, key=lambda x: (-x[0], x[1]))
+
+    found = []
+    for a in (r for r in rows if r[0] in anchors):
+        others = ranked(a, [r for r in rows if r[2] != a[2]])
+        for score, positive in ranked(a, [r for r in rows if r[2] == a[2]])[:positives]:
+            within = [(s, i) for s, i in others if window[0] * score <= 100 * s <= window[1] * score][:negatives]
+            found += [(a[0], positive, n, i, score, s) for n, (s, i) in enumerate(within, 1)]
+    return sorted(found)
