@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from qualitymart.llm import conversations, queries
 from tests.llm import plain
 
@@ -18,7 +20,10 @@ def tree(spark, talks, turns=None):
     return sorted((tuple(r) for r in queries.conversation_tree(table(spark, talks) if turns is None else turns, ids).collect()), key=repr)
 
 
-def test_tree_matches_plain_version(spark):
+@pytest.mark.parametrize("held", [conversations.HELD, 40])
+def test_tree_matches_plain_version(spark, monkeypatch, held):
+    """In one task, and in several rounds of small ranges."""
+    monkeypatch.setattr(conversations, "HELD", held)
     hello, reply = ("user", "hello  there\tfriend"), ("assistant", "good day")
     talks = {
         5: [hello, reply, ("user", "more")],
@@ -29,6 +34,8 @@ def test_tree_matches_plain_version(spark):
         8: [],
         2: [hello, reply, ("user", "more"), ("", ""), ("", "")],
         12: [("user", "word " * 200_000)] * 2,
+        13: [hello] + [("user", str(i)) for i in range(60)],
+        14: [hello] + [("user", str(i)) for i in range(59)] + [reply, reply],
         **{100 + i: [hello, reply, ("user", "copied")] for i in range(50)},
         **{10_000 * i: [("user", "far apart")] for i in range(1, 9)},
     }
