@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from qualitymart import jobs
+from qualitymart import jobs, runs
 from qualitymart.session import build_session
 from qualitymart.streaming import jobs as stream_jobs
 
@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new path")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
-    fn = getattr(jobs, args.job, None) or getattr(stream_jobs, args.job, None)
+    fn = next((getattr(m, args.job) for m in (jobs, runs, stream_jobs) if hasattr(m, args.job)), None)
     if fn is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job!r}")
     params = {}

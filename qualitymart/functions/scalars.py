@@ -60,6 +60,11 @@ def parse_year(text: Column) -> Column:
     return F.when(s.rlike(_DIGITS_RE), s.try_cast("int"))
 
 
+def utc_ntz(ts: str) -> Column:
+    """A stored instant as a zone-less UTC timestamp, whatever the session zone."""
+    return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + interval '0.000001' second * unix_micros({ts})")
+
+
 def blank_to_null(c: Column) -> Column:
     """Trim U+0020 spaces at both ends; an empty result becomes NULL."""
     t = F.trim(c)

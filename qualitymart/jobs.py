@@ -34,11 +34,12 @@ from qualitymart.operators.records import complaint_keys as _complaint_keys
 from qualitymart.operators.records import map_complaints as _map_complaints
 from qualitymart.operators.records import map_recalls as _map_recalls
 from qualitymart.operators.records import recall_keys as _recall_keys
-from qualitymart.plans import audits, ingest, kpis, models, quality
+from qualitymart.plans import audits, coverage, histories, ingest, kpis, models, quality
 from qualitymart.plans.incremental import refresh_kpis
 from qualitymart.session import shared_dir
 from qualitymart.sources import landed
 from qualitymart.tables import (
+    CAMPAIGN_VEHICLES_COLUMNS,
     COMPLAINT_RECORDS_COLUMNS,
     COMPLAINT_RESPONSES_COLUMNS,
     RAW_COMPLAINTS_COLUMNS,
@@ -48,6 +49,7 @@ from qualitymart.tables import (
     WATCHLIST_COLUMNS,
     SnapshotTable,
     conform_schema,
+    fingerprint,
     read_table,
     select_columns,
 )
@@ -61,6 +63,7 @@ _INPUTS = {
     "raw_complaints": RAW_COMPLAINTS_COLUMNS,
     "raw_recalls": RAW_RECALLS_COLUMNS,
     "watchlist": WATCHLIST_COLUMNS,
+    "campaign_vehicles": CAMPAIGN_VEHICLES_COLUMNS,
 }
 
 
@@ -494,6 +497,45 @@ def approx_distinct_vehicles_by_component(spark: SparkSession, tables_dir: str)
     return audits.approx_distinct_vehicles_by_component(_models(spark, tables_dir)["fact_complaints"])
 
 
+# --------------------------------------------------------------------------
+# Recalls against complaints, and complaints over time
+# --------------------------------------------------------------------------
+
+
+def _coverage_tables(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    return [table(spark, tables_dir, n) for n in ("raw_complaints", "recall_pages", "campaign_vehicles")]
+
+
+def recall_complaint_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles and components with both recalls and complaints, and which came first."""
+    return coverage.recall_complaint_overlap(*_coverage_tables(spark, tables_dir))
+
+
+def open_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles and components with harm complaints that no recall has answered."""
+    return coverage.open_defects(*_coverage_tables(spark, tables_dir))
+
+
+def recall_effect(spark: SparkSession, tables_dir: str, window: int = 365) -> DataFrame:
+    """Complaints in the ``window`` days before and after each recall."""
+    return coverage.recall_effect(*_coverage_tables(spark, tables_dir), window)
+
+
+def complaint_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every landed complaint, and when it was current."""
+    return histories.complaint_history(table(spark, tables_dir, "complaint_records"))
+
+
+def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each month's complaints had arrived after how many months."""
+    return histories.arrival_lag(table(spark, tables_dir, "raw_complaints"), table(spark, tables_dir, "complaint_records"))
+
+
+def component_share_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each component's share of a vehicle's monthly complaints, beside its last share."""
+    return histories.component_share_by_vehicle(stg_complaints(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # Merges into the stored tables
 # --------------------------------------------------------------------------
@@ -532,6 +574,16 @@ def upsert_raw(
     return merged
 
 
+def upsert_recalls(
+    spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Merge every landed recall record into the stored recall table."""
+    folder = store or run_folder(spark, "upsert_recalls", out_root)
+    batch = ingest.map_recall_batch(read_pages(spark, tables_dir), _ingest_time(ingest_time))
+    merged, _ = _merge_and_write(spark, folder, "recalls", stored_table(spark, tables_dir, "recalls", store), batch)
+    return merged
+
+
 def untouched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored complaint rows a merge of all landed records leaves alone."""
     keys = _complaint_keys(table(spark, tables_dir, "complaint_records"))
@@ -808,6 +860,47 @@ def refresh_all(
     return quality.quality_report(published)
 
 
+def _source(spark: SparkSession, tables_dir: str, feed: str, store: str) -> dict[str, str]:
+    """Where the raw table of ``feed`` lies now: a version in ``store``, which never
+    changes, or the input table with what tells whether it has been replaced."""
+    snap = SnapshotTable(spark, f"{store}/raw_{feed}").current()
+    if snap is not None:
+        return {"path": snap.path}
+    path = os.path.join(tables_dir, f"raw_{feed}.parquet")
+    return {"path": path, "files": fingerprint(spark, path)}
+
+
+def _is_there(spark: SparkSession, source: dict[str, str]) -> bool:
+    return "files" not in source or fingerprint(spark, source["path"]) == source["files"]
+
+
+def refresh_kpi_table(spark: SparkSession, tables_dir: str, store: str) -> DataFrame:
+    """Bring the KPI table in ``store`` up to date with the raw tables there,
+    whichever jobs have written to them since.
+
+    Each version of the KPI table records the raw tables that it was built on.  The
+    vehicles whose counts differ from those are recomputed.  Without such a record, or
+    if an input table has been replaced since, the KPI table is built in full."""
+    kept = SnapshotTable(spark, f"{store}/mart_daily_quality_kpis")
+    now = {feed: _source(spark, tables_dir, feed, store) for feed in RAW_TABLES}
+    snap = kept.current()
+    built_on = None if snap is None else snap.meta.get("built_on")
+    if built_on == now:
+        return spark.read.parquet(snap.path)
+    frames = {}  # one frame for each source, so that an unchanged table is not compared
+
+    def read(source: dict[str, str], feed: str) -> DataFrame:
+        return frames.setdefault(source["path"], read_table(spark, source["path"], RAW_TABLES[feed][1]))
+
+    raw = read(now["complaints"], "complaints"), read(now["recalls"], "recalls")
+    if built_on is not None and all(_is_there(spark, s) for s in built_on.values()):
+        before = read(built_on["complaints"], "complaints"), read(built_on["recalls"], "recalls")
+        fresh = refresh_kpis(spark.read.parquet(snap.path), before, raw, materialize)
+    else:
+        fresh = kpis.kpis_from_staging(models.stg_complaints(raw[0]), models.stg_recalls(raw[1]), materialize)
+    return spark.read.parquet(kept.write(fresh, {"built_on": now}).path)
+
+
 def kpi_incremental_refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -817,22 +910,17 @@ def kpi_incremental_refresh(
     records: DataFrame | None = None,
 ) -> DataFrame:
     """Merge landed complaint records (all, or ``records``), then bring the KPI
-    table up to date by recomputing only the vehicles the merge touched.
+    table up to date by recomputing only the vehicles that have changed.
 
     The KPI table that an earlier run left in ``store`` is used; without one
     it is built first."""
     folder = store or run_folder(spark, "kpi_incremental_refresh", out_root)
     stored = stored_table(spark, tables_dir, "complaints", store)
-    raw_r = stored_table(spark, tables_dir, "recalls", store)
-    kept = SnapshotTable(spark, f"{folder}/mart_daily_quality_kpis")
     records = table(spark, tables_dir, "complaint_records") if records is None else records
     batch = ingest.map_complaint_batch(records, _ingest_time(ingest_time))
     steps = [lambda: _stage(batch, f"{folder}/staged_complaints/{uuid.uuid4().hex}")[0]]
-    if kept.current() is None:
-        steps.append(lambda: kept.write(kpis.kpis_from_staging(models.stg_complaints(stored), models.stg_recalls(raw_r), materialize)))
+    if SnapshotTable(spark, f"{folder}/mart_daily_quality_kpis").current() is None:
+        steps.append(lambda: refresh_kpi_table(spark, tables_dir, folder))
     staged = run_concurrently(steps)[0]
-    previous = kept.read()
-    merged = SnapshotTable(spark, f"{folder}/raw_complaints").write(ingest.merge_complaints(stored, staged))
-    merged = select_columns(spark.read.parquet(merged.path), RAW_COMPLAINTS_COLUMNS)
-    snap = kept.write(refresh_kpis(previous, stored, merged, raw_r, staged, materialize))
-    return spark.read.parquet(snap.path)
+    SnapshotTable(spark, f"{folder}/raw_complaints").write(ingest.merge_complaints(stored, staged))
+    return refresh_kpi_table(spark, tables_dir, folder)

@@ -49,3 +49,16 @@ def upsert(
     winners = latest_per_key(batch, key, order_by).select(*columns)
     kept = untouched_rows(stored.select(*columns), batch, key)
     return kept.unionByName(winners)
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows that only one of two versions of a table has: ``change``, 'removed'
+    or 'added', and the columns of ``before``.  NULL equals NULL.
+
+    Rows are counted with a sign, so equal ones cancel out, most of them before the
+    shuffle; a row that one version has more often appears that many times."""
+    both = before.withColumn("_n", F.lit(-1)).unionByName(after.select(*before.columns, F.lit(1).alias("_n")))
+    counted = both.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    change = F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change")
+    times = F.explode(F.sequence(F.lit(1).cast("bigint"), F.abs("_n"))).alias("_time")
+    return counted.select(change, *before.columns, times).drop("_time")

@@ -179,6 +179,35 @@ def _json_canonical(c: Column) -> Column:
     return F.to_json(F.try_parse_json(c))
 
 
+def _same_json(a: Column, b: Column) -> Column:
+    return a.eqNullSafe(b) | _json_canonical(a).eqNullSafe(_json_canonical(b))
+
+
+def merge_effect(stored: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+    """What putting ``winners`` (one row per key) into ``stored`` changes, as one row:
+    ``held``, the keys that are stored already; ``updated``, those of them whose rows
+    differ in any column but ingested_at; and ``changed_columns``, the names of the
+    columns that differ, in alphabetical order.  Payloads are compared as JSON.
+
+    Only stored rows with a key of the batch are compared; a small batch is sent to
+    the stored table rather than the other way round."""
+    columns = sorted(c for c in winners.columns if c not in (key, "ingested_at"))
+    new = winners.select(key, F.struct(*columns).alias("_new"))
+    both = stored.select(key, F.struct(*columns).alias("_old")).join(new, key)
+
+    def differs(name: str) -> Column:
+        old, now = F.col("_old")[name], F.col("_new")[name]
+        return ~(_same_json(old, now) if name == "raw_payload" else old.eqNullSafe(now))
+
+    changed = both.select(F.filter(F.array(*[F.when(differs(c), c) for c in columns]), lambda c: c.isNotNull()).alias("changed"))
+    names = changed.select("changed").agg(
+        F.count("*").alias("held"),
+        F.count_if(F.size("changed") > 0).alias("updated"),
+        *[F.max(F.when(F.array_contains("changed", c), F.lit(c))).alias(c) for c in columns],
+    )
+    return names.select("held", "updated", F.array_compact(F.array(*columns)).alias("changed_columns"))
+
+
 def upsert_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """For every key of a mapped complaint batch: 'inserted' when the stored
     table lacks it, 'unchanged' when the stored row equals the winning batch
@@ -204,9 +233,7 @@ def upsert_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
         if c in ("ingested_at", "raw_payload"):
             continue
         same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-    payload_same = F.col("raw_payload").eqNullSafe(F.col("_s_raw_payload")) | _json_canonical(
-        F.col("raw_payload")
-    ).eqNullSafe(_json_canonical(F.col("_s_raw_payload")))
+    payload_same = _same_json(F.col("raw_payload"), F.col("_s_raw_payload"))
     change = (
         F.when(F.col("_s_complaint_pk").isNull(), F.lit("inserted"))
         .when(same & payload_same, F.lit("unchanged"))

@@ -94,9 +94,11 @@ def extract_recalls(
     return with_record(records).where(cond).select("page", "pos", "payload", REC)
 
 
-def map_recall_batch(records: DataFrame, ingest_time: dt.datetime | None) -> DataFrame:
-    """(page, pos) plus the stored recall columns for every record."""
-    return with_record(records).select("page", "pos", *recall_columns(ingest_time))
+def map_recall_batch(
+    records: DataFrame, ingest_time: dt.datetime | None, order: tuple[str, ...] = ("page", "pos")
+) -> DataFrame:
+    """Arrival-order columns plus the stored recall columns for every record."""
+    return with_record(records).select(*order, *recall_columns(ingest_time))
 
 
 def merge_recalls(stored: DataFrame, batch: DataFrame) -> DataFrame:

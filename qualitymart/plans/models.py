@@ -12,15 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qualitymart.functions.scalars import blank_to_null, component_id, normalize_component, vehicle_id
+from qualitymart.functions.scalars import blank_to_null, component_id, normalize_component, utc_ntz, vehicle_id
 from qualitymart.operators.merge import latest_per_key
 
 
-def _utc_ntz(ts: str) -> F.Column:
-    """A stored instant as a zone-less UTC timestamp, whatever the session zone."""
-    return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + interval '0.000001' second * unix_micros({ts})")
-
-
 def stg_complaints(raw: DataFrame) -> DataFrame:
     """Cleaned, normalised complaints: one row per complaint_pk, the row with
     the latest ingested_at."""
@@ -44,7 +39,7 @@ def clean_complaints(rows: DataFrame) -> DataFrame:
         F.col("incident_date").cast("date").alias("incident_date"),
         F.col("received_date").cast("date").alias("received_date"),
         blank_to_null(F.col("state")).alias("state"),
-        _utc_ntz("ingested_at").alias("ingested_at"),
+        utc_ntz("ingested_at").alias("ingested_at"),
         "raw_payload",
     )
 
@@ -67,7 +62,7 @@ def clean_recalls(rows: DataFrame) -> DataFrame:
         component_raw.alias("component_raw"),
         normalize_component(component_raw).alias("component_norm"),
         F.col("report_date").cast("date").alias("report_date"),
-        _utc_ntz("ingested_at").alias("ingested_at"),
+        utc_ntz("ingested_at").alias("ingested_at"),
         "raw_payload",
     )
 

@@ -42,6 +42,7 @@ from qualitymart.tables import (
     RAW_RECALLS_COLUMNS,
     RECALL_PAGES_COLUMNS,
     SnapshotTable,
+    read_table,
     select_columns,
 )
 
@@ -286,43 +287,53 @@ def stream_kpis(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Merge landed complaint files into the complaint table and rewrite the
-    KPI table after every batch, recomputing only the changed vehicles."""
+    KPI table after every batch, recomputing only the changed vehicles.
+
+    Every version records the recalls that it was built on.  When a later run
+    finds others, their vehicles are recomputed too, even if no complaint landed."""
     folder = state_dir or run_folder(spark, "stream_kpis", out_root)
     state = StateTable(spark, f"{folder}/state")
     seed = table(spark, tables_dir, "raw_complaints")
-    recalls = table(spark, tables_dir, "raw_recalls")
-    recall_snapshot = SnapshotTable(spark, f"{folder}/raw_recalls").write(recalls)
-    recalls = select_columns(spark.read.parquet(recall_snapshot.path), RAW_RECALLS_COLUMNS)
+    kept = SnapshotTable(spark, f"{folder}/raw_recalls").write(table(spark, tables_dir, "raw_recalls")).path
+    recalls = {kept: read_table(spark, kept, RAW_RECALLS_COLUMNS)}
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        if epoch <= state.last_epoch():
-            return
-        current = state.read("complaints")
-        previous = state.read("kpis")
-        first_batch = current is None
-        if first_batch:
-            current = with_position(seed.select(*_COMPLAINT_NAMES))
-        incoming, _ = state.stage(_positioned_complaints(batch, batch_time(ingest_time)))
+    def recalls_at(path: str) -> DataFrame:
+        return recalls.setdefault(path, read_table(spark, path, RAW_RECALLS_COLUMNS))
+
+    def write_version(complaints: DataFrame | None, epoch: int) -> None:
+        """Write the merged complaints, unless they stay as they are, and the KPI table."""
+        snap = state.snapshots.current()
         path = state.snapshots.begin()
-        merge_positioned(current, incoming, "complaint_pk").write.parquet(f"{path}/complaints")
-        merged = spark.read.parquet(f"{path}/complaints")
-        after = select_columns(merged, RAW_COMPLAINTS_COLUMNS)
-        if first_batch:
+        held = snap.meta["complaints"] if complaints is None else f"{path}/complaints"
+        if complaints is not None:
+            complaints.write.parquet(held)
+        after = read_table(spark, held, RAW_COMPLAINTS_COLUMNS)
+        if snap is None:
             # No KPI table yet: build it once over the merged table.
-            table_now = kpis.kpis_from_staging(models.stg_complaints(after), models.stg_recalls(recalls), materialize)
+            table_now = kpis.kpis_from_staging(models.stg_complaints(after), models.stg_recalls(recalls_at(kept)), materialize)
         else:
-            before = select_columns(current, RAW_COMPLAINTS_COLUMNS)
-            table_now = refresh_kpis(previous, before, after, recalls, incoming, materialize)
+            before = after if complaints is None else read_table(spark, snap.meta["complaints"], RAW_COMPLAINTS_COLUMNS)
+            old = before, recalls_at(snap.meta["recalls"])
+            table_now = refresh_kpis(state.read("kpis"), old, (after, recalls_at(kept)), materialize)
         table_now.write.parquet(f"{path}/kpis")
-        state.snapshots.commit(path, {"epoch": epoch})
+        state.snapshots.commit(path, {"epoch": epoch, "complaints": held, "recalls": kept})
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        if epoch <= state.last_epoch():
+            return
+        snap = state.snapshots.current()
+        current = with_position(seed.select(*_COMPLAINT_NAMES)) if snap is None else spark.read.parquet(snap.meta["complaints"])
+        incoming, _ = state.stage(_positioned_complaints(batch, batch_time(ingest_time)))
+        write_version(merge_positioned(current, incoming, "complaint_pk"), epoch)
 
     stream = _landed(spark, tables_dir, "complaint_records", COMPLAINT_RECORDS_COLUMNS, max_files_per_trigger)
     run_stream(stream, process, f"{folder}/checkpoint").awaitTermination()
-    out = state.read("kpis")
-    if out is None:
-        m = models.build_models(seed, recalls)
-        return kpis.daily_quality_kpis(m["fact_recalls"], m["fact_complaints"], m["dim_vehicle"], m["dim_component"])
-    return out.select(*kpis.KPI_COLUMNS)
+    snap = state.snapshots.current()
+    if snap is None:
+        return kpis.kpis_from_staging(models.stg_complaints(seed), models.stg_recalls(recalls_at(kept)), materialize)
+    if snap.meta["recalls"] != kept:
+        write_version(None, state.last_epoch())
+    return state.read("kpis").select(*kpis.KPI_COLUMNS)
 
 
 # --------------------------------------------------------------------------

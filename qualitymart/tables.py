@@ -5,12 +5,14 @@ overwriting a path while reading it destroys the data, so every change to a
 stored table is written as a new version directory and becomes current only
 once a commit marker has been written after the data.  A failed write
 leaves an uncommitted directory that readers ignore, and the previous
-version stays current.  One writer per table is assumed.
+version stays current.  Versions of several tables can be committed together:
+one marker then makes all of them current at once.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +70,13 @@ COMPLAINT_RESPONSES_COLUMNS = [
     ("fetched_at", "timestamp"),
     ("body", "string"),
 ]
+CAMPAIGN_VEHICLES_COLUMNS = [
+    ("entry_id", "bigint"),
+    ("campaign_id", "string"),
+    ("make", "string"),
+    ("model", "string"),
+    ("model_year", "int"),
+]
 WATCHLIST_COLUMNS = [
     ("watch_id", "bigint"),
     ("make", "string"),
@@ -118,6 +127,8 @@ def conform_schema(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
 # --------------------------------------------------------------------------
 
 _COMMIT_MARKER = "_COMMITTED"
+#: Names the marker that a version shares with versions of other tables.
+_SHARED_COMMIT = "_COMMITTED_WITH"
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -157,6 +168,14 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and latest change of the files at ``path``, to tell whether a table that
+    is no version of a stored one has been replaced."""
+    fs, p = _jvm_path(spark, path)
+    files = [s for s in fs.listStatus(p) if not s.isDirectory()]
+    return f"{sum(s.getLen() for s in files)}-{max((s.getModificationTime() for s in files), default=0)}"
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, p = _jvm_path(spark, path)
     if not fs.exists(p):
@@ -188,14 +207,24 @@ class SnapshotTable:
                 out.append(int(name[1:]))
         return sorted(out)
 
+    def _committed(self, version: int) -> Snapshot | None:
+        path = self._version_path(version)
+        if _exists(self.spark, f"{path}/{_COMMIT_MARKER}"):
+            return Snapshot(path, version, json.loads(_read_text(self.spark, f"{path}/{_COMMIT_MARKER}") or "{}"))
+        if _exists(self.spark, f"{path}/{_SHARED_COMMIT}"):
+            shared = json.loads(_read_text(self.spark, f"{path}/{_SHARED_COMMIT}"))
+            if _exists(self.spark, shared["marker"]):
+                return Snapshot(path, version, shared["meta"])
+        return None
+
     def current(self) -> Snapshot | None:
         """The newest committed version, or None."""
-        for v in reversed(self._versions()):
-            marker = f"{self._version_path(v)}/{_COMMIT_MARKER}"
-            if _exists(self.spark, marker):
-                meta = json.loads(_read_text(self.spark, marker) or "{}")
-                return Snapshot(self._version_path(v), v, meta)
-        return None
+        found = (self._committed(v) for v in reversed(self._versions()))
+        return next((s for s in found if s is not None), None)
+
+    def history(self) -> list[Snapshot]:
+        """All committed versions, oldest first."""
+        return [s for s in map(self._committed, self._versions()) if s is not None]
 
     def read(self) -> DataFrame | None:
         snap = self.current()
@@ -221,3 +250,14 @@ class SnapshotTable:
         path = self.begin()
         df.write.mode("errorifexists").parquet(path)
         return self.commit(path, meta)
+
+
+def commit_together(spark: SparkSession, root: str, versions: list[tuple[str, dict]]) -> None:
+    """Make fully written versions of several tables current at once.
+
+    ``versions`` are (path from ``begin``, meta).  The versions first name a marker
+    below ``root``; writing it is the one step that commits them all."""
+    marker = f"{root.rstrip('/')}/commits/{uuid.uuid4().hex}"
+    for path, meta in versions:
+        _write_text(spark, f"{path}/{_SHARED_COMMIT}", json.dumps({"marker": marker, "meta": meta}, sort_keys=True))
+    _write_text(spark, marker, "")
