@@ -1,17 +1,16 @@
 """Exact search for the largest inner products.
 
-All vectors are kept in order of length, and a task takes them in buckets of
-similar length.  For each query, its ``k``-th best product so far and the length
-of a bucket's longest vector give the least cosine that can still matter:
+Queries meet all vectors in tasks that hold some of the queries and take their share
+of the vectors longest first, in buckets of similar length.  For each query, its
+``k``-th best product so far and the length of a bucket's longest vector give the
+least cosine that can still matter:
 
 - above 1, the whole bucket is passed over;
 - from ``COSINE`` on, few directions qualify, and the bucket is pruned by the
   query's largest coordinate, in which the vector has to come close to it;
 - below, it is pruned by length alone.
 
-What remains is multiplied out.  Queries start with the products of the longest
-vectors of all.  They are searched in blocks of ``BLOCK``, and each block goes
-to all tasks, so what is broadcast has a fixed size.
+What remains is multiplied out.
 
 Vectors that are null or hold null or non-finite components take no part, nor
 do rows without an id.  Components beyond the end of the shorter vector count as
@@ -28,138 +27,94 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qualitymart.llm.meeting import BestLists, finite, matrix, meet
 from qualitymart.llm.storage import stored
 
-#: Queries searched at a time, and vectors that give their first threshold.
-BLOCK, LONGEST = 2048, 1024
 #: Vectors in a bucket at most, and the shortest against the longest of them.
 BUCKET, SHORTEST = 2048, 0.9
+#: Queries multiplied with a bucket at a time.
+ASKED = 1024
 COSINE = 0.6
 #: Room for rounding in comparisons of lengths and cosines.
 SLACK = 1e-9
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Rows of the lengths that they have, filled up with zeros."""
-    rows = column.to_numpy(zero_copy_only=False)
-    width = max(map(len, rows), default=0)
-    if all(len(r) == width for r in rows):
-        return np.stack(rows).astype(float) if len(rows) else np.zeros((0, width))
-    return np.stack([np.pad(r, (0, width - len(r))) for r in rows]).astype(float)
-
-
-def _same_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    width = min(a.shape[1], b.shape[1])
-    return a[:, :width], b[:, :width]
-
-
-class _Best:
-    """The ``k`` best candidates of each query so far."""
-
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
-        self.ids, self.queries, self.k = ids, queries, k
-        self.lengths = np.linalg.norm(queries, axis=1)
-        self.least = np.full(len(ids), -np.inf)
-        self.found = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
-
-    def add(self, query: np.ndarray, score: np.ndarray, vec_id: np.ndarray) -> None:
-        keep = (score >= self.least[query]) & (vec_id != self.ids[query])
-        query, score, vec_id = (np.concatenate([a, b[keep]]) for a, b in zip(self.found, (query, score, vec_id), strict=True))
-        order = np.lexsort((vec_id, -score, query))
-        query = query[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        order, query = order[rank < self.k], query[rank < self.k]
-        self.found = query, score[order], vec_id[order]
-        full = rank[rank < self.k] == self.k - 1
-        self.least[query[full]] = np.maximum(self.least[query[full]], self.found[1][full])
-
-    def search(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Add the candidates of one bucket, longest first."""
-        lengths = np.linalg.norm(vectors, axis=1)
-        product = self.lengths * lengths[0]
-        cosine = np.divide(self.least, product, out=np.where(self.least > 0, np.inf, -np.inf), where=product > 0) - SLACK
+def _buckets(ids: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    lengths, start = np.linalg.norm(vectors, axis=1), 0
+    while start < len(ids):
+        end = min(start + BUCKET, int(np.searchsorted(-lengths, -SHORTEST * lengths[start], "right")))
+        yield ids[start : max(end, start + 1)], vectors[start : max(end, start + 1)]
+        start = max(end, start + 1)
+
+
+class _Search:
+    """The best matches of some queries among vectors that come longest first."""
+
+    def __init__(self, k: int, queries: pa.Table):
+        self.rows = queries.column("row").combine_chunks()
+        self.ids, self.queries = np.asarray(queries.column("vec_id")), matrix(queries.column("vector"))
+        self.lengths = np.linalg.norm(self.queries, axis=1)
+        self.best = BestLists(np.full(len(self.ids), -np.inf), k)
+
+    def add(self, candidates: pa.RecordBatch) -> None:
+        for ids, vectors in _buckets(np.asarray(candidates.column("vec_id")), matrix(candidates.column("vector"))):
+            width = min(vectors.shape[1], self.queries.shape[1])
+            lengths = np.linalg.norm(vectors, axis=1)
+            for start in range(0, len(self.ids), ASKED):
+                self._search(np.arange(start, min(start + ASKED, len(self.ids))), ids, vectors[:, :width], lengths)
+
+    def _offer(self, query: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        other = ids != self.ids[query]
+        self.best.offer(query[other], scores[other], ids[other])
+
+    def _search(self, asked: np.ndarray, ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray) -> None:
+        least, product = self.best.least[asked], self.lengths[asked] * lengths[0]
+        cosine = np.divide(least, product, out=np.where(least > 0, np.inf, -np.inf), where=product > 0) - SLACK
         close = np.flatnonzero((cosine >= COSINE) & (cosine <= 1))
         if len(close):
             units = vectors / np.maximum(lengths, SLACK)[:, None]
-            for q in close:
+            for q, bound in zip(asked[close], cosine[close], strict=True):
                 query = self.queries[q, : vectors.shape[1]]
                 focus = int(np.abs(query).argmax())
                 own = query[focus] / self.lengths[q]
-                reach = np.sqrt(max(0.0, (1 - own**2) * (1 - cosine[q] ** 2))) + SLACK
+                reach = np.sqrt(max(0.0, (1 - own**2) * (1 - bound**2))) + SLACK
                 # the band of the threshold cosine, open towards the query itself
-                low, high = own * cosine[q] - reach, own * cosine[q] + reach
-                low, high = (low, np.inf) if own >= cosine[q] else (-np.inf, high) if -own >= cosine[q] else (low, high)
+                low, high = own * bound - reach, own * bound + reach
+                low, high = (low, np.inf) if own >= bound else (-np.inf, high) if -own >= bound else (low, high)
                 rows = np.flatnonzero((units[:, focus] >= low) & (units[:, focus] <= high))
-                self.add(np.full(len(rows), q), vectors[rows] @ query, ids[rows])
-        wide = np.flatnonzero(cosine < COSINE)
+                self._offer(np.full(len(rows), q), vectors[rows] @ query, ids[rows])
+        wide = asked[cosine < COSINE]
         if len(wide):
-            a, b = _same_width(self.queries[wide], vectors)
-            shortest = (self.least[wide] / np.maximum(self.lengths[wide], SLACK)).min() * (1 - SLACK)
+            least = self.best.least[wide]
+            shortest = (least / np.maximum(self.lengths[wide], SLACK)).min() * (1 - SLACK)
             long = np.searchsorted(-lengths, -shortest, "right") if shortest > 0 else len(lengths)
-            scores = a @ b[:long].T
-            query, row = np.nonzero(scores >= self.least[wide][:, None])
-            self.add(wide[query], scores[query, row], ids[row])
+            scores = self.queries[wide, : vectors.shape[1]] @ vectors[:long].T
+            query, row = np.nonzero(scores >= least[:, None])
+            self._offer(wide[query], scores[query, row], ids[row])
 
-
-def _buckets(ids: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    lengths, start = np.linalg.norm(vectors, axis=1), 0
-    while start < len(ids):
-        end = min(start + BUCKET, int(np.searchsorted(-lengths, -SHORTEST * lengths[start], "right")))
-        yield ids[start : max(end, start + 1)], vectors[start : max(end, start + 1)]
-        start = max(end, start + 1)
-
-
-def _search(first: int, best: _Best):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                for ids, vectors in _buckets(batch.column(0).to_numpy(), _matrix(batch.column(1))):
-                    best.search(ids, vectors)
-        query, score, vec_id = best.found
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(first + query), pa.array(best.ids[query]), pa.array(vec_id), pa.array(score)], ["query", "query_id", "vec_id", "score"]
-        )
-
-    return run
+    def result(self) -> pa.RecordBatch:
+        query, scores, ids = self.best.found
+        arrays = [self.rows.take(pa.array(query)), pa.array(self.ids[query]), pa.array(ids), pa.array(scores)]
+        return pa.RecordBatch.from_arrays(arrays, ["row", "query_id", "vec_id", "score"])
 
 
 def largest_products(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """For each row where ``is_query`` holds, the ``k`` other rows with the largest
     inner products: query_id, rank from 1, vec_id and score."""
     vector = F.col(vector_col).cast("array<double>")
-    finite = ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = vectors.where(F.col(id_col).isNotNull() & finite).select(
-        F.col(id_col).cast("bigint").alias("vec_id"), vector.alias("vector"), is_query.alias("asks")
+    rows = vectors.where(F.col(id_col).isNotNull() & finite(vector)).select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).cast("bigint").alias("vec_id"),
+        vector.alias("vector"),
+        F.coalesce(is_query, F.lit(False)).alias("asks"),
     )
-    rows = rows.withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))
-    rows = stored(rows.repartitionByRange(F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length"), "vec_id"), "vectors")
-
-    longest = rows.orderBy(F.desc("length"), "vec_id").select("vec_id", "vector").limit(LONGEST).toArrow()
-    longest = longest.combine_chunks().to_batches()
-    found, first = None, 0
-    for block in _blocks(rows.where("asks").select("vec_id", "vector")):
-        best = _Best(block.column(0).to_numpy(), _matrix(block.column(1)), k)
-        for ids, longs in _buckets(longest[0].column(0).to_numpy(), _matrix(longest[0].column(1))):
-            best.search(ids, longs)
-        best.found = tuple(x[:0] for x in best.found)  # they are met again in their buckets
-        part = rows.select("vec_id", "vector").mapInArrow(_search(first, best), "query bigint, query_id bigint, vec_id bigint, score double")
-        part = stored(part, "products")
-        found = part if found is None else found.union(part)
-        first += len(block)
-    if found is None:
-        found = rows.sparkSession.createDataFrame([], "query bigint, query_id bigint, vec_id bigint, score double")
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    rows = stored(rows.withColumn("length", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))), "vectors")
+    found = meet(
+        rows.where("asks").drop("asks"),
+        rows.drop("asks"),
+        lambda queries: _Search(k, queries),
+        "row bigint, query_id bigint, vec_id bigint, score double",
+        (F.desc("length"),),
+    )
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-
-def _blocks(queries: DataFrame) -> Iterator[pa.RecordBatch]:
-    """The queries in batches of at most ``BLOCK`` rows, one at a time."""
-    schema = pa.schema([("vec_id", pa.int64()), ("vector", pa.list_(pa.float64()))])
-    rows = []
-    for row in queries.toLocalIterator():
-        rows.append(tuple(row))
-        if len(rows) == BLOCK:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
-            rows = []
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
