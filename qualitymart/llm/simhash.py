@@ -11,7 +11,9 @@ so only 0 bits are flipped.  Every match is verified over all 64 bits.
 
 Copies of a fingerprint are merged first.  Within one table entry, links are
 reduced to a spanning forest, so a large group of near copies costs one edge
-for each fingerprint rather than one for each pair.
+for each fingerprint rather than one for each pair.  An entry of very many
+fingerprints is split by the bytes of the other half: of four bytes, one is equal
+where three bits differ, so each link is still found in one of the parts.
 
 A null, empty or blank text has fingerprint zero and is linked like any other.
 Rows without an id take part but cannot name a group; a group without any id
@@ -33,6 +35,8 @@ from qualitymart.llm.storage import stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
+#: Fingerprints with the same half from which its entries are split.
+LARGE = 10_000
 #: Fingerprints compared at a time.
 COMPARED = 1 << 21
 #: Shingle hashes whose bits are counted at a time.
@@ -85,6 +89,25 @@ def _lookups(prints: DataFrame) -> DataFrame:
     )
 
 
+def _large_entries(prints: DataFrame) -> DataFrame:
+    """Entries (half, key) that get more than ``LARGE`` fingerprints, or as many
+    probes from a neighbour."""
+    own = _lookups(prints).where("NOT probe").groupBy("half", "key").count().where(F.col("count") > LARGE)
+    flips = F.array(*[F.lit(b).cast("long") for b in (0, *(1 << b for b in range(32)))])
+    return own.select("half", F.explode(F.transform(flips, lambda b: F.col("key").bitwiseOR(b))).alias("key")).distinct()
+
+
+def _dealt(rows: DataFrame, large: DataFrame) -> DataFrame:
+    """Lookups with the ``entry`` in which they meet, one number for half, key and,
+    where an entry is split, place and value of a byte of the other half."""
+    rows = rows.join(large.withColumn("split", F.lit(True)), ["half", "key"], "left")
+    other = F.when(F.col("half") == 0, F.col("fingerprint")).otherwise(F.shiftrightunsigned("fingerprint", 32))
+    parts = [F.lit(i + 1).cast("long") * 256 + F.shiftrightunsigned(other, 8 * i).bitwiseAND(F.lit(255).cast("long")) for i in range(4)]
+    part = F.explode(F.when(F.col("split"), F.array(*parts)).otherwise(F.array(F.lit(0).cast("long"))))
+    entry = F.shiftleft("part", 33) + F.shiftleft(F.col("half").cast("long"), 32) + F.col("key")
+    return rows.select("half", "key", "fingerprint", "probe", part.alias("part")).select(entry.alias("entry"), "fingerprint", "probe")
+
+
 def _forest(prints: np.ndarray, distance: int) -> Iterator[np.ndarray]:
     """Pairs at most ``distance`` bits apart that join each group in ``prints``.
 
@@ -106,12 +129,12 @@ def _forest(prints: np.ndarray, distance: int) -> Iterator[np.ndarray]:
 
 def _links(distance: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by half and key; an entry may span batches."""
+        """Rows come sorted by entry, which may span batches."""
         rest = None
         for batch in batches:
             cols = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             cols = cols if rest is None else [np.concatenate(x) for x in zip(rest, cols, strict=True)]
-            new = np.flatnonzero((np.diff(cols[0]) != 0) | (np.diff(cols[1]) != 0)) + 1
+            new = np.flatnonzero(np.diff(cols[0])) + 1
             last = new[-1] if len(new) else 0
             yield pairs([c[:last] for c in cols], new)
             rest = [c[last:] for c in cols]
@@ -123,9 +146,9 @@ def _links(distance: int):
         found = [np.zeros((0, 2), np.uint64)]
         if len(cols[0]):
             starts = np.concatenate([[0], ends[:-1]])
-            entries = np.add.reduceat((~cols[3].astype(bool)).astype(np.int64), starts)
+            entries = np.add.reduceat((~cols[2].astype(bool)).astype(np.int64), starts)
             for k in np.flatnonzero((entries > 0) & (ends - starts > 1)):
-                found += _forest(cols[2][starts[k] : ends[k]].view(np.uint64), distance)
+                found += _forest(cols[1][starts[k] : ends[k]].view(np.uint64), distance)
         both = np.concatenate(found).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
@@ -137,8 +160,9 @@ def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     3) bits apart, enough to join every group."""
     if not 0 <= max_distance <= 3:
         raise ValueError("two halves cover distances up to 3")
-    rows = _lookups(prints.select("fingerprint").distinct())
-    rows = rows.repartition("half", "key").sortWithinPartitions("half", "key")
+    prints = prints.select("fingerprint").distinct()
+    rows = _dealt(_lookups(prints), stored(_large_entries(prints), "large-entries"))
+    rows = rows.repartition("entry").sortWithinPartitions("entry")
     return rows.mapInArrow(_links(max_distance), "a bigint, b bigint").distinct()
 
 
@@ -215,5 +239,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     leading = leading.select(F.col(id_col).alias("id"), "fingerprint", "root").distinct()
     chosen = prints.join(leading, ["id", "fingerprint"]).groupBy("id", "root").agg(F.min("text_key").alias("chosen_key"))
     chosen = stored(chosen.select(F.col("id").alias("chosen_id"), "chosen_key"), "chosen-texts")
-    one_each = rows.join(chosen, (F.col(id_col) == F.col("chosen_id")) & (text_key == F.col("chosen_key")), "left_semi")
+    text_key = F.xxhash64(rows[text_col].cast("string"))
+    one_each = rows.join(chosen, (rows[id_col] == chosen["chosen_id"]) & (text_key == chosen["chosen_key"]), "left_semi")
     return docs.join(ids.select(id_col), id_col, "left_anti").unionByName(one_each.dropDuplicates([id_col, text_col]))
