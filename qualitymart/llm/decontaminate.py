@@ -10,6 +10,7 @@ contains its rarest word, so each window is filed under that word alone, and
 windows with a word that no document has are dropped.  Matches of the word give
 candidate places; those that would begin before the document or end after it
 are dropped, and at the others the words are compared with the whole window.
+Only texts with such places are looked at again.
 
 Null and empty texts have no words.  Rows are told apart by id and text, so
 repeated ids are fine; repeated items count once for each id.
@@ -104,8 +105,18 @@ def contamination(
 
         return F.struct(F.size(own).cast("long").alias("n_words"), F.filter("candidates", holds).alias("held"))
 
-    same = docs.id.eqNullSafe(found.found_id) & (docs.text_key == found.found_key)
-    held = docs.join(found, same, "left").select("id", "text_key", let(words(F.col("text")), verified).alias("v"))
+    def at(rows: DataFrame, others: DataFrame) -> Column:
+        return rows.id.eqNullSafe(others.found_id) & (rows.text_key == others.found_key)
+
+    # The places of few texts are few enough to go to the texts; if they are many, both
+    # joins share one shuffle.
+    few = docs.join(found.select("found_id", "found_key"), at(docs, found), "left_semi").dropDuplicates(["id", "text_key"])
+    held = few.join(found, at(few, found)).select(
+        F.col("id").alias("found_id"), F.col("text_key").alias("found_key"), let(words(F.col("text")), verified)["held"].alias("held")
+    )
+    held = stored(held.where(F.size("held") > 0), "held-windows")
+    sizes = docs.select("id", "text_key", F.size(own).cast("long").alias("n_words"))
+    held = sizes.join(held, at(sizes, held), "left").select("id", "text_key", F.struct("n_words", "held").alias("v"))
     covered = F.transform("v.held", lambda c: F.sequence(c["start"], c["start"] + F.size(c["window"]) - 1))
     empty = F.array()
     item_type = f"array<{items.schema[item_id_col].dataType.simpleString()}>"
