@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from qualitymart.llm.training import balanced_sample, softmax
+from qualitymart.llm.storage import stored
+from qualitymart.llm.training import balanced_sample, softmax, within_features
 
 BUCKETS, GRAMS = 1 << 15, 3
 SAMPLE, EPOCHS = 5000, 3
@@ -97,7 +98,8 @@ def fit(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str
     found, n = _document_counts(rows.select(text.alias("text")))
     labelled = balanced_sample(rows, F.col(lang_col).cast("string"), id_col, sample)
     examples = labelled.select(F.col(lang_col).cast("string").alias("label"), text.alias("text"))
-    examples = examples.mapInArrow(_features, "label string, features array<int>, counts array<float>").toArrow()
+    examples = stored(examples.mapInArrow(_features, "label string, features array<int>, counts array<float>"), "examples")
+    examples = within_features(examples, "features").toArrow()
     labels = examples.column("label").to_pylist()
     model = LanguageModel(sorted(set(labels)), np.zeros((BUCKETS, len(set(labels)))), np.log((1 + n) / (1 + found)) + 1)
     if not labels:

@@ -6,7 +6,8 @@ together, so a misspelt word still scores by the pieces it shares with words tha
 were labelled.  Averages are scaled by ``GAIN``: a few words make a text toxic.
 
 Training uses about ``SAMPLE`` labelled rows in all, as many of each label as
-there are, up to half.  The prior is set back to the labels' true share, counted
+there are, up to half; fewer, if their texts are so long that they have more than
+``training.FEATURES`` different subwords in all.  The prior is set back to the labels' true share, counted
 over all of them.  Every text is scored whole.  A null, empty or wordless text
 has the prior as its score; without labels of both kinds every score is 0.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from qualitymart.llm.storage import stored
-from qualitymart.llm.training import balanced_sample, softmax
+from qualitymart.llm.training import balanced_sample, softmax, within_features
 
 BUCKETS, WIDTH, GRAMS = 1 << 15, 8, (3, 4, 5)
 SAMPLE, EPOCHS, BATCH, RATE, DECAY, GAIN = 8000, 15, 64, 0.02, 1e-2, 20.0
@@ -117,7 +118,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
         return never
     chosen = stored(balanced_sample(rows, F.col(label_col), id_col, sample).select(id_col, F.col(label_col).cast("int").alias("label")), "labels")
     texts = docs.select(id_col, F.col(text_col).cast("string").alias("labelled")).join(chosen, id_col).select("label", "labelled")
-    found = texts.mapInArrow(_bags, "toxic int, buckets array<smallint>, shares array<float>").toArrow()
+    bags = stored(texts.mapInArrow(_bags, "toxic int, buckets array<smallint>, shares array<float>"), "bags")
+    found = within_features(bags, "buckets").toArrow()
     toxic = found.column("toxic").to_numpy().astype(np.int64)
     if len(set(toxic.tolist())) < 2:
         return never
