@@ -89,7 +89,10 @@ class _Search:
             shortest = (least / np.maximum(self.lengths[wide], SLACK)).min() * (1 - SLACK)
             long = np.searchsorted(-lengths, -shortest, "right") if shortest > 0 else len(lengths)
             scores = self.queries[wide, : vectors.shape[1]] @ vectors[:long].T
-            query, row = np.nonzero(scores >= least[:, None])
+            scores[self.ids[wide][:, None] == ids[:long]] = -np.inf
+            if scores.shape[1] > self.best.k:  # only the bucket's own best can matter
+                least = np.maximum(least, np.partition(scores, -self.best.k, axis=1)[:, -self.best.k])
+            query, row = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
             self._offer(wide[query], scores[query, row], ids[row])
 
     def result(self) -> pa.RecordBatch:
