@@ -105,18 +105,16 @@ def contamination(
 
         return F.struct(F.size(own).cast("long").alias("n_words"), F.filter("candidates", holds).alias("held"))
 
-    def at(rows: DataFrame, others: DataFrame) -> Column:
-        return rows.id.eqNullSafe(others.found_id) & (rows.text_key == others.found_key)
-
-    # The places of few texts are few enough to go to the texts; if they are many, both
-    # joins share one shuffle.
-    few = docs.join(found.select("found_id", "found_key"), at(docs, found), "left_semi").dropDuplicates(["id", "text_key"])
-    held = few.join(found, at(few, found)).select(
-        F.col("id").alias("found_id"), F.col("text_key").alias("found_key"), let(words(F.col("text")), verified)["held"].alias("held")
-    )
+    # The places of few texts are few enough to go to the texts; if they are many, all
+    # steps share one shuffle.  Hashes of ids are never null, and equal texts have
+    # equal results whatever their ids.
+    key, id_key = ["id_key", "text_key"], F.xxhash64("id").alias("id_key")
+    found = found.select(F.xxhash64("found_id").alias("id_key"), F.col("found_key").alias("text_key"), "candidates")
+    few = docs.select(id_key, "text_key", "text").join(found.select(key), key, "left_semi").dropDuplicates(key)
+    held = few.join(found, key).select(*key, let(words(F.col("text")), verified)["held"].alias("held"))
     held = stored(held.where(F.size("held") > 0), "held-windows")
-    sizes = docs.select("id", "text_key", F.size(own).cast("long").alias("n_words"))
-    held = sizes.join(held, at(sizes, held), "left").select("id", "text_key", F.struct("n_words", "held").alias("v"))
+    sizes = docs.select("id", id_key, "text_key", F.size(own).cast("long").alias("n_words"))
+    held = sizes.join(held, key, "left").select("id", "text_key", F.struct("n_words", "held").alias("v"))
     covered = F.transform("v.held", lambda c: F.sequence(c["start"], c["start"] + F.size(c["window"]) - 1))
     empty = F.array()
     item_type = f"array<{items.schema[item_id_col].dataType.simpleString()}>"
