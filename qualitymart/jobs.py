@@ -260,13 +260,15 @@ def _most_recalled_make(spark: SparkSession, tables_dir: str) -> str:
 def extract_complaints(
     spark: SparkSession, tables_dir: str, make: str | None = None, model: str | None = None, model_year: int | None = None
 ) -> DataFrame:
-    """Landed complaint records of one vehicle; without a vehicle, that of
-    the most-watched active watch-list entry is used."""
+    """Landed complaint records of one vehicle.  Without any parameter it is the
+    active watch-list vehicle with the most stored complaints; if there is none,
+    the result is empty."""
+    records = table(spark, tables_dir, "complaint_records")
     if make is None and model is None and model_year is None:
         make, model, model_year = _most_complained_watched_vehicle(spark, tables_dir)
-    return ingest.extract_complaints(table(spark, tables_dir, "complaint_records"), make, model, model_year).select(
-        "page", "pos", "payload"
-    )
+        if make is None:
+            return records.select("page", "pos", "payload").limit(0)
+    return ingest.extract_complaints(records, make, model, model_year).select("page", "pos", "payload")
 
 
 def _most_complained_watched_vehicle(spark: SparkSession, tables_dir: str) -> tuple[str | None, str | None, int | None]:
@@ -633,7 +635,7 @@ def ingest_recalls(
     store: str | None = None,
 ) -> DataFrame:
     """Recall feed filtered by make prefix and date window, upserted.  A
-    blank date leaves that bound open; a blank make means the default."""
+    blank make or date takes its default."""
     folder = store or run_folder(spark, "ingest_recalls", out_root)
     merged, _ = _ingest_recalls_into(
         spark,
@@ -641,8 +643,8 @@ def ingest_recalls(
         folder,
         store,
         ingest.with_default(make, ingest.DEFAULT_MAKE),
-        ingest.as_date(start_date),
-        ingest.as_date(end_date),
+        ingest.as_date(ingest.with_default(start_date, ingest.DEFAULT_START)),
+        ingest.as_date(ingest.with_default(end_date, ingest.DEFAULT_END)),
         _ingest_time(ingest_time),
     )
     return merged
@@ -669,14 +671,14 @@ def run_ingest(
 ) -> DataFrame:
     """One ingest run: recalls for a make and window, then complaints of one
     vehicle when model and year are given; returns the one-row run report.
-    Dates default to calendar 2024; a blank date leaves that bound open.  A
-    blank make means the default make.  The recall table stays written if
+    A blank make or date takes its default (dates: calendar 2024).  The recall table stays written if
     the complaint step fails."""
     started = _now()
     folder = store or run_folder(spark, "run_ingest", out_root)
     at = _ingest_time(ingest_time)
     make = ingest.with_default(make, ingest.DEFAULT_MAKE)
-    start, end = ingest.as_date(start_date), ingest.as_date(end_date)
+    start = ingest.as_date(ingest.with_default(start_date, ingest.DEFAULT_START))
+    end = ingest.as_date(ingest.with_default(end_date, ingest.DEFAULT_END))
     _, recalls_n = _ingest_recalls_into(spark, tables_dir, folder, store, make, start, end, at)
     model, model_year = ingest.blank_to_none(model), ingest.blank_to_none(model_year)
     skipped = model is None or model_year is None

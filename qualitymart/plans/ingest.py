@@ -155,10 +155,10 @@ def select_watched_complaints(records: DataFrame, watchlist: DataFrame) -> DataF
 
 
 def extract_complaints(records: DataFrame, make: str | None, model: str | None, model_year: int | None) -> DataFrame:
-    """Landed complaint records of one vehicle, ignoring dates.  Empty when
-    model or model year is unset."""
-    if blank_to_none(model) is None or blank_to_none(model_year) is None or blank_to_none(make) is None:
-        return records.where(F.lit(False)).select("page", "pos", "payload")
+    """Landed complaint records of one vehicle, ignoring dates.  All three
+    parameters are required; a missing or blank one is an error."""
+    if any(blank_to_none(v) is None for v in (make, model, model_year)):
+        raise ValueError("make, model and model_year are required")
     keyed = with_vehicle_key(records)
     cond = (
         (F.col("_v_make") == F.upper(strip_text(F.lit(make))))

@@ -304,8 +304,9 @@ def test_make_prefix_and_date_window(spark):
 def test_extract_complaints_ignores_dates_and_needs_vehicle(spark):
     recs = _records(spark, [COMPLAINTS[0], COMPLAINTS[3], '{"Make":" acme ","Model":"z ","ModelYear":2024,"DateReceived":"1999-01-01"}'])
     assert ingest.extract_complaints(recs, "ACME", "Z", 2024).count() == 2
-    assert ingest.extract_complaints(recs, "ACME", None, 2024).count() == 0
-    assert ingest.extract_complaints(recs, "ACME", "Z", None).count() == 0
+    for model, year in ((None, 2024), ("Z", None)):
+        with pytest.raises(ValueError, match="required"):
+            ingest.extract_complaints(recs, "ACME", model, year)
 
 
 def test_conform_quarantines_broken_rows(spark):

@@ -238,7 +238,8 @@ def test_ingest_recalls_with_a_make_from_the_feed(spark, sf001):
 
 def test_run_ingest_report(spark, sf001):
     report = jobs.run_ingest(spark, sf001, make="", start_date=" ", end_date=None, ingest_time=AT).first()
-    assert report["make"] == "TESLA" and report["start_date"] is None and report["end_date"] is None
+    assert report["make"] == "TESLA"
+    assert (report["start_date"], report["end_date"]) == (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
     assert report["complaints_skipped"] is True and report["complaints_extracted"] == 0
     assert report["recalls_extracted"] == report["recalls_loaded"]
     assert report["errors"] == []

@@ -124,7 +124,7 @@ def test_row_changes_count_repeated_rows(spark):
 def test_kpis_stay_right_when_other_jobs_write(spark, request, scratch, which):
     folder = request.getfixturevalue(which)
     jobs.refresh_kpi_table(spark, folder, scratch)
-    jobs.ingest_recalls(spark, folder, make="F", start_date="", end_date="", ingest_time=AT, store=scratch)
+    jobs.ingest_recalls(spark, folder, make="F", start_date="2000-01-01", end_date="2100-01-01", ingest_time=AT, store=scratch)
     jobs.ingest_envelopes(spark, folder, ingest_time=AT, store=scratch)
     few = jobs.table(spark, folder, "complaint_records").orderBy("page", "pos").limit(3)
     got = jobs.kpi_incremental_refresh(spark, folder, ingest_time=AT, store=scratch, records=few)
@@ -182,3 +182,9 @@ def test_malformed_record_fails_without_a_new_version(spark, sf001, scratch):
     with pytest.raises((PySparkException, Py4JJavaError)):
         runs.ingest_by_year(spark, folder, scratch, AT)
     assert SnapshotTable(spark, f"{scratch}/raw_recalls").current() is None
+
+
+def test_one_vehicle_needs_all_its_names(spark, sf001):
+    for year in (None, " "):
+        with pytest.raises(ValueError, match="required"):
+            jobs.extract_complaints(spark, sf001, make="FORD", model="F1", model_year=year)
