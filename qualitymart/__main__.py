@@ -2,7 +2,8 @@
 
     python -m qualitymart JOB TABLES_DIR [--out PATH] [--param NAME=VALUE ...]
 
-JOB is a function of ``qualitymart.jobs`` or ``qualitymart.streaming.jobs``.
+JOB is a function of ``qualitymart.jobs``, ``qualitymart.runs`` or the modules of
+``qualitymart.streaming`` that hold jobs.
 With ``--out`` the result is written as Parquet to a new path; otherwise
 its first rows are printed.  Jobs that write need ``spark.checkpoint.dir``
 (``--conf spark.checkpoint.dir=...`` under spark-submit).
@@ -15,6 +16,7 @@ import sys
 
 from qualitymart import jobs, runs
 from qualitymart.session import build_session
+from qualitymart.streaming import answers
 from qualitymart.streaming import jobs as stream_jobs
 
 
@@ -34,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new path")
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
-    fn = next((getattr(m, args.job) for m in (jobs, runs, stream_jobs) if hasattr(m, args.job)), None)
+    fn = next((getattr(m, args.job) for m in (jobs, runs, stream_jobs, answers) if hasattr(m, args.job)), None)
     if fn is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job!r}")
     params = {}

@@ -34,10 +34,11 @@ from qualitymart.operators.records import complaint_keys as _complaint_keys
 from qualitymart.operators.records import map_complaints as _map_complaints
 from qualitymart.operators.records import map_recalls as _map_recalls
 from qualitymart.operators.records import recall_keys as _recall_keys
-from qualitymart.plans import audits, coverage, histories, ingest, kpis, models, quality
+from qualitymart.plans import audits, coverage, histories, ingest, kpis, models, quality, repairs
 from qualitymart.plans.incremental import refresh_kpis
 from qualitymart.session import shared_dir
 from qualitymart.sources import landed
+from qualitymart.streaming.merge import merge_positioned, with_position
 from qualitymart.tables import (
     CAMPAIGN_VEHICLES_COLUMNS,
     COMPLAINT_RECORDS_COLUMNS,
@@ -586,6 +587,25 @@ def upsert_recalls(
     return merged
 
 
+def backfill_complaints(spark: SparkSession, tables_dir: str, out_root: str | None = None, store: str | None = None) -> DataFrame:
+    """Fill gaps in the stored complaints from their own payloads, as a new version."""
+    folder = store or run_folder(spark, "backfill_complaints", out_root)
+    repaired = repairs.backfill_complaints(stored_table(spark, tables_dir, "complaints", store))
+    return spark.read.parquet(SnapshotTable(spark, f"{folder}/raw_complaints").write(repaired).path)
+
+
+def merge_split_complaints(
+    spark: SparkSession, tables_dir: str, ingest_time: dt.datetime | None = None, out_root: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Merge every landed complaint record, then keep only the latest row of each complaint
+    that has no id and was stored under several keys."""
+    folder = store or run_folder(spark, "merge_split_complaints", out_root)
+    batch = ingest.map_complaint_batch(table(spark, tables_dir, "complaint_records"), _ingest_time(ingest_time))
+    batch, _ = _stage(batch.withColumnsRenamed({"page": "_page", "pos": "_pos"}), f"{folder}/staged_complaints/{uuid.uuid4().hex}")
+    merged = _checkpoint(merge_positioned(with_position(stored_table(spark, tables_dir, "complaints", store)), batch, "complaint_pk"))
+    return spark.read.parquet(SnapshotTable(spark, f"{folder}/raw_complaints").write(repairs.merge_split_complaints(merged)).path)
+
+
 def untouched_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored complaint rows a merge of all landed records leaves alone."""
     keys = _complaint_keys(table(spark, tables_dir, "complaint_records"))

@@ -8,7 +8,7 @@ joined, so a vehicle with very many complaints adds at most one row a day to a j
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qualitymart.functions.scalars import blank_to_null, normalize_component, strip_text
@@ -109,3 +109,20 @@ def recall_effect(raw_complaints: DataFrame, recall_pages: DataFrame, campaign_v
         F.coalesce("after", F.lit(0)).alias("complaints_after"),
         F.coalesce(latest >= F.date_add("report_date", window), F.lit(False)).alias("complete"),
     )
+
+
+def first_answers(complaints: DataFrame, recalled: DataFrame) -> DataFrame:
+    """Complaints that a recall answers, with the first that does: it covers their vehicle
+    and component and was reported on the day they were received or later.
+
+    ``complaints`` are as from ``dated_complaints``, ``recalled`` as from ``recalled_parts``.
+    The answer is found once for each day on which a part has complaints, so complaints
+    never meet all recalls of their part."""
+    asked = complaints.select(*PART, F.col("received_date").alias("day")).distinct()
+    recall = F.struct(F.col("day").alias("report_date"), "recall_pk").alias("answer")
+    reported = recalled.groupBy(*PART, F.col("report_date").alias("day")).agg(F.min("recall_pk").alias("recall_pk"))
+    days = asked.withColumn("asked", F.lit(True)).unionByName(reported.select(*PART, "day", recall), allowMissingColumns=True)
+    from_then_on = Window.partitionBy(*PART).orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    answers = days.withColumn("answer", F.min("answer").over(from_then_on)).where("asked AND answer IS NOT NULL")
+    answers = answers.select(*PART, F.col("day").alias("received_date"), "answer.recall_pk", "answer.report_date")
+    return complaints.join(answers, [*PART, "received_date"]).select("complaint_pk", *PART, "received_date", "recall_pk", "report_date")
