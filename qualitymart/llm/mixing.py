@@ -13,9 +13,11 @@ keeps the mix, 0 makes all values equal.  What a value has too few tokens for
 goes to the others.  ``shares`` sets them by value instead.  Targets that cannot
 be met together give a warning with the widest gap.
 
-A document's topic is the anchor term that it uses most against how common the
-term is; anchors are the most widespread words that at most ``ANCHOR_SHARE`` of
-all documents hold.  Documents without one have the topic ``other``.  Null
+Topics are groups of words that documents use together.  They are made of the
+``TOPIC_WORDS`` most widespread words that at most ``WORD_SHARE`` of all documents
+hold, joined by how often they meet, and named by their most widespread word.  A
+document's topic is the one whose words it uses most against how common they are.
+Documents without any have the topic ``other``.  Null
 sources and languages are values like any other; a document without text has no
 tokens and shares the fate of its cell.  Each row is drawn by a hash of its id
 and text, so a repeated row is kept or dropped with its copies, and runs agree.
@@ -23,6 +25,8 @@ and text, so a repeated row is kept or dropped with its copies, and runs agree.
 
 from __future__ import annotations
 
+import itertools
+import math
 import warnings
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +37,7 @@ from qualitymart.llm.storage import stored
 
 #: Share of all tokens to keep, and the power that evens out natural shares.
 KEEP, TEMPER = 0.5, 0.7
-TOPICS, ANCHOR_LETTERS, ANCHOR_SHARE = 12, 4, 0.1
+TOPICS, TOPIC_WORDS, WORD_LETTERS, WORD_SHARE = 12, 120, 4, 0.1
 #: Passes over the margins between two checks, and the distance from the targets,
 #: against all kept tokens, at which fitting ends.  It also ends when a check
 #: finds more than ``STALLED`` of the last distance left.
@@ -44,25 +48,57 @@ KEYS = {"source": ["source"], "lang": ["lang"], "topic": ["lang", "topic"]}
 BETWEEN = r"[^\p{L}\p{N}]+"
 
 
-def anchors(docs: DataFrame, text_col: str, topics: int = TOPICS) -> list[tuple[str, int]]:
-    """The anchor terms, each with the number of documents that hold it."""
-    words = F.array_distinct(F.split(F.lower(F.col(text_col).cast("string")), BETWEEN))
-    counts = docs.select(F.explode(words).alias("word")).where(F.length("word") >= ANCHOR_LETTERS).groupBy("word").agg(F.count("*").alias("n"))
-    common = counts.where(F.col("n") <= ANCHOR_SHARE * docs.count())
-    return [tuple(r) for r in common.orderBy(F.desc("n"), "word").limit(topics).collect()]
+def _widespread_words(docs: DataFrame, words: Column) -> dict[str, int]:
+    """The words that topics are made of, with the number of documents that hold each."""
+    counts = docs.select(F.explode(words).alias("word")).where(F.length("word") >= WORD_LETTERS).groupBy("word").agg(F.count("*").alias("n"))
+    common = counts.where(F.col("n") <= WORD_SHARE * docs.count())
+    return {r["word"]: r["n"] for r in common.orderBy(F.desc("n"), "word").limit(TOPIC_WORDS).collect()}
+
+
+def _join_words(counts: dict[str, int], meetings: dict[tuple[str, str], int], topics: int) -> list[list[str]]:
+    """Join the two groups whose words meet most, against how common they are, until
+    ``topics`` are left.  Large groups count as less close, so that none takes all words."""
+    close = {pair: n / math.sqrt(counts[pair[0]] * counts[pair[1]]) for pair, n in meetings.items()}
+    groups = [[word] for word in counts]
+
+    def closeness(pair: tuple[list[str], list[str]]) -> float:
+        a, b = pair
+        return sum(close.get((min(x, y), max(x, y)), 0.0) for x in a for y in b) / (len(a) * len(b) * math.sqrt(len(a) + len(b)))
 
+    while len(groups) > topics:
+        a, b = max(itertools.combinations(groups, 2), key=closeness)
+        groups = [g for g in groups if g is not a and g is not b] + [a + b]
+    return groups
 
-def topic(words: Column, terms: list[tuple[str, int]]) -> Column:
-    """The term in ``terms`` that ``words`` has most of against its frequency."""
-    if not terms:
+
+def learn_topics(docs: DataFrame, text_col: str, topics: int = TOPICS) -> dict[str, dict[str, int]]:
+    """Topics by name: their words, each with the number of documents that hold it.
+
+    What reaches the driver are the counts of at most ``TOPIC_WORDS`` words and their pairs."""
+    words = F.array_distinct(F.split(F.lower(F.col(text_col).cast("string")), BETWEEN))
+    counts = _widespread_words(docs, words)
+    if not counts:
+        return {}
+    held = docs.select(F.filter(words, lambda w: w.isin(list(counts))).alias("held")).where(F.size("held") > 1)
+    pairs = held.select(F.explode("held").alias("a"), "held").select("a", F.explode("held").alias("b")).where("a < b")
+    meetings = {(r["a"], r["b"]): r["n"] for r in pairs.groupBy("a", "b").agg(F.count("*").alias("n")).collect()}
+    groups = _join_words(counts, meetings, topics)
+    return {max(g, key=lambda w: (counts[w], w)): {w: counts[w] for w in g} for g in groups}
+
+
+def topic(words: Column, topics: dict[str, dict[str, int]]) -> Column:
+    """The topic whose words ``words`` has most of against their frequency."""
+    if not topics:
         return F.lit("other")
 
+    def score(found: Column, own: dict[str, int]) -> Column:
+        return F.size(F.filter(found, lambda w: w.isin(list(own)))) / sum(own.values())
+
     def best(found: Column) -> Column:
-        uses = {term: F.size(found) - F.size(F.array_remove(found, term)) for term, _ in terms}
-        scores = [F.struct((uses[term] / n).alias("score"), F.lit(term).alias("term")) for term, n in terms]
-        return F.when(F.size(found) > 0, F.array_max(F.array(*scores))["term"]).otherwise("other")
+        scores = [F.struct(score(found, own).alias("score"), F.lit(name).alias("name")) for name, own in topics.items()]
+        return F.when(F.size(found) > 0, F.array_max(F.array(*scores))["name"]).otherwise("other")
 
-    return let(F.filter(words, lambda w: w.isin([t for t, _ in terms])), best)
+    return let(F.filter(words, lambda w: w.isin([w for own in topics.values() for w in own])), best)
 
 
 def _split(own: DataFrame, within: list[Column], amount: Column, temper: float) -> DataFrame:
@@ -143,12 +179,12 @@ def sampling(
 ) -> DataFrame:
     """One row per row of ``docs``: the row itself as ``row``, its source, lang,
     topic and tokens, the probability of keeping it, and ``kept``."""
-    terms = anchors(docs, text_col)
+    topics = learn_topics(docs, text_col)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     text = F.coalesce(F.col("row")[text_col].cast("string"), F.lit(""))
     described = let(
         F.filter(F.split(F.lower(text), BETWEEN), lambda w: w != ""),
-        lambda words: F.struct(topic(words, terms).alias("topic"), F.size(words).cast("long").alias("tokens")),
+        lambda words: F.struct(topic(words, topics).alias("topic"), F.size(words).cast("long").alias("tokens")),
     )
     rows = rows.select(
         "row", F.col("row")[source_col].alias("source"), F.col("row")[lang_col].alias("lang"), described.alias("d")

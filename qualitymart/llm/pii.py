@@ -11,6 +11,10 @@ is the share of the entity's information that the term reveals.  PMI is
 log2(N * n(e,t) / (n(e) * n(t))) and IC is log2(N / n(e)), where n counts the
 documents with a value, a term, or both near each other.  Terms from
 ``GENERALISE`` on are replaced by their class, terms from ``REMOVE`` on go.
+Classes come from the corpus too: a class is a word that discloses nothing and
+stands near entities together with at least ``CLASS_TERMS`` terms to generalise,
+so that its name fits all of them.  A term gets the narrowest of its classes,
+and goes if it has none.
 Every pair is judged: most entities occur in one document only, and a rare word
 beside such an entity gives it away.  A term counts as near within ``CONTEXT``
 characters, but what discloses an entity is replaced wherever it stands in the
@@ -46,8 +50,10 @@ IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 #: letters that a term has at least.
 CONTEXT, TERM_LETTERS = 48, 4
 GENERALISE, REMOVE = 0.85, 0.95
+CLASS_TERMS = 3
 
-SPANS_TYPE = "array<struct<start:bigint,end:bigint,kind:string>>"
+#: ``label`` is what stands for the span in a sanitised text; NULL removes it.
+SPANS_TYPE = "array<struct<start:bigint,end:bigint,kind:string,label:string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -119,12 +125,22 @@ def _document_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.explode(terms).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
 
 
+def _classes(near: DataFrame, telling: DataFrame) -> DataFrame:
+    """(term, label) for each term to generalise that has a class.  ``near`` has one
+    array of terms for each place of an entity, ``telling`` the terms that disclose one."""
+    vague = telling.where("action = 'generalise'").select("term").distinct()
+    beside = near.select(F.explode("near").alias("term"), "near").join(vague, "term").select("term", F.explode("near").alias("label")).distinct()
+    harmless = beside.join(telling.select(F.col("term").alias("label")), "label", "left_anti")
+    classes = harmless.groupBy("label").agg(F.count("*").alias("n_terms")).where(F.col("n_terms") >= CLASS_TERMS)
+    return harmless.join(classes, "label").groupBy("term").agg(F.min(F.struct("n_terms", "label"))["label"].alias("label"))
+
+
 def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``text_key``, the ``entities`` found
     and the ``terms`` that disclose them.
 
-    Both are arrays of spans in order; a term's kind is ``generalise`` or
-    ``remove``.  ``text_key`` is a hash that tells apart texts with equal ids.
+    Both are arrays of spans in order; a term's kind is ``generalise``, with its
+    class as ``label``, or ``remove``.  ``text_key`` is a hash that tells apart texts with equal ids.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     found = docs.select(F.struct("id", F.xxhash64("text").alias("text_key")).alias("doc"), "text", entity_spans(F.col("text")).alias("found"))
@@ -151,6 +167,10 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .select("kind", "value", "term", F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalise").alias("action"))
     )
     telling = stored(telling, "telling-terms")
+    telling = telling.join(_classes(meetings, telling), "term", "left").select(
+        "kind", "value", "term", F.when(F.col("label").isNull() | (F.col("action") == "remove"), F.struct(F.lit("remove").alias("kind"), F.lit(None).cast("string").alias("label")))
+        .otherwise(F.struct(F.col("action").alias("kind"), "label")).alias("action"),
+    )
     # Which terms go is settled once for each document, however often they occur there.
     actions = (
         found.select("doc", F.explode(F.array_distinct("words.term")).alias("term"))
@@ -164,9 +184,9 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .select("doc", "w.term", "w.start", "w.end")
         .join(actions, ["doc", "term"])
         .groupBy("doc")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "end", F.col("action").alias("kind")))).alias("terms"))
+        .agg(F.array_sort(F.collect_set(F.struct("start", "end", "action.kind", "action.label"))).alias("terms"))
     )
-    spans = F.transform("entities", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    spans = F.transform("entities", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), s["kind"].alias("label")))
     found = found.select("doc", "entities").join(terms, "doc", "left")
     apart = F.filter("terms", lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
     return found.select(
@@ -175,23 +195,23 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def _replaced(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets, or removed.
+    """``text`` with each span replaced by its label in brackets, or removed.
     Of spans that overlap, the first stands for all."""
 
     def joined(state: Column, span: Column) -> Column:
         new = F.struct(
             F.greatest(state["end"], span["end"]).alias("end"),
-            F.concat(state["kept"], F.array(F.struct(state["end"].alias("from"), span["start"].alias("to"), span["kind"].alias("kind")))).alias("kept"),
+            F.concat(state["kept"], F.array(F.struct(state["end"].alias("from"), span["start"].alias("to"), span["label"].alias("label")))).alias("kept"),
         )
         longer = F.struct(F.greatest(state["end"], span["end"]).alias("end"), state["kept"].alias("kept"))
         return F.when(span["start"] >= state["end"], new).otherwise(longer)
 
-    start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<struct<from:bigint,to:bigint,kind:string>>").alias("kept"))
+    start = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast("array<struct<from:bigint,to:bigint,label:string>>").alias("kept"))
 
     def written(state: Column) -> Column:
-        label = lambda kind: F.when(kind == "remove", "").when(kind == "generalise", "[term]").otherwise(F.concat(F.lit("["), kind, F.lit("]")))
+        shown = lambda label: F.coalesce(F.concat(F.lit("["), label, F.lit("]")), F.lit(""))
         pieces = F.transform(
-            state["kept"], lambda p: F.concat(F.substring(text, (p["from"] + 1).cast("int"), (p["to"] - p["from"]).cast("int")), label(p["kind"]))
+            state["kept"], lambda p: F.concat(F.substring(text, (p["from"] + 1).cast("int"), (p["to"] - p["from"]).cast("int")), shown(p["label"]))
         )
         return F.concat(F.array_join(pieces, ""), F.substring(text, (state["end"] + 1).cast("int"), F.length(text)))
 
