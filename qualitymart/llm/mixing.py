@@ -50,7 +50,9 @@ BETWEEN = r"[^\p{L}\p{N}]+"
 
 def _widespread_words(docs: DataFrame, words: Column) -> dict[str, int]:
     """The words that topics are made of, with the number of documents that hold each."""
-    counts = docs.select(F.explode(words).alias("word")).where(F.length("word") >= WORD_LETTERS).groupBy("word").agg(F.count("*").alias("n"))
+    long_words = F.array_distinct(F.filter(words, lambda w: F.length(w) >= WORD_LETTERS))
+    # A plain explode() would first test for empty arrays, and split every text twice for it.
+    counts = docs.select(F.explode_outer(long_words).alias("word")).where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n"))
     common = counts.where(F.col("n") <= WORD_SHARE * docs.count())
     return {r["word"]: r["n"] for r in common.orderBy(F.desc("n"), "word").limit(TOPIC_WORDS).collect()}
 
@@ -75,12 +77,12 @@ def learn_topics(docs: DataFrame, text_col: str, topics: int = TOPICS) -> dict[s
     """Topics by name: their words, each with the number of documents that hold it.
 
     What reaches the driver are the counts of at most ``TOPIC_WORDS`` words and their pairs."""
-    words = F.array_distinct(F.split(F.lower(F.col(text_col).cast("string")), BETWEEN))
+    words = F.split(F.lower(F.col(text_col).cast("string")), BETWEEN)
     counts = _widespread_words(docs, words)
     if not counts:
         return {}
-    held = docs.select(F.filter(words, lambda w: w.isin(list(counts))).alias("held")).where(F.size("held") > 1)
-    pairs = held.select(F.explode("held").alias("a"), "held").select("a", F.explode("held").alias("b")).where("a < b")
+    held = docs.select(F.array_distinct(F.filter(words, lambda w: w.isin(list(counts)))).alias("held"))
+    pairs = held.select(F.explode_outer("held").alias("a"), "held").select("a", F.explode_outer("held").alias("b")).where("a < b")
     meetings = {(r["a"], r["b"]): r["n"] for r in pairs.groupBy("a", "b").agg(F.count("*").alias("n")).collect()}
     groups = _join_words(counts, meetings, topics)
     return {max(g, key=lambda w: (counts[w], w)): {w: counts[w] for w in g} for g in groups}
