@@ -48,8 +48,13 @@ KEYS = {"source": ["source"], "lang": ["lang"], "topic": ["lang", "topic"]}
 BETWEEN = r"[^\p{L}\p{N}]+"
 
 
-def _widespread_words(docs: DataFrame, words: Column) -> dict[str, int]:
+def _words(text_col: str) -> Column:
+    return F.split(F.lower(F.coalesce(F.col(text_col).cast("string"), F.lit(""))), BETWEEN)
+
+
+def widespread_words(docs: DataFrame, text_col: str) -> dict[str, int]:
     """The words that topics are made of, with the number of documents that hold each."""
+    words = _words(text_col)
     long_words = F.array_distinct(F.filter(words, lambda w: F.length(w) >= WORD_LETTERS))
     # A plain explode() would first test for empty arrays, and split every text twice for it.
     counts = docs.select(F.explode_outer(long_words).alias("word")).where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n"))
@@ -73,15 +78,14 @@ def _join_words(counts: dict[str, int], meetings: dict[tuple[str, str], int], to
     return groups
 
 
-def learn_topics(docs: DataFrame, text_col: str, topics: int = TOPICS) -> dict[str, dict[str, int]]:
+def learn_topics(found: DataFrame, counts: dict[str, int], topics: int = TOPICS) -> dict[str, dict[str, int]]:
     """Topics by name: their words, each with the number of documents that hold it.
 
+    ``found`` has, for each document, an array ``words`` of its words among ``counts``.
     What reaches the driver are the counts of at most ``TOPIC_WORDS`` words and their pairs."""
-    words = F.split(F.lower(F.col(text_col).cast("string")), BETWEEN)
-    counts = _widespread_words(docs, words)
     if not counts:
         return {}
-    held = docs.select(F.array_distinct(F.filter(words, lambda w: w.isin(list(counts)))).alias("held"))
+    held = found.select(F.array_distinct("words").alias("held"))
     pairs = held.select(F.explode_outer("held").alias("a"), "held").select("a", F.explode_outer("held").alias("b")).where("a < b")
     meetings = {(r["a"], r["b"]): r["n"] for r in pairs.groupBy("a", "b").agg(F.count("*").alias("n")).collect()}
     groups = _join_words(counts, meetings, topics)
@@ -181,16 +185,20 @@ def sampling(
 ) -> DataFrame:
     """One row per row of ``docs``: the row itself as ``row``, its source, lang,
     topic and tokens, the probability of keeping it, and ``kept``."""
-    topics = learn_topics(docs, text_col)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    text = F.coalesce(F.col("row")[text_col].cast("string"), F.lit(""))
+    counts = widespread_words(docs, text_col)
+    draw = F.pmod(F.xxhash64(F.col(f"`{id_col}`"), F.col(f"`{text_col}`")), F.lit(1 << 30)) / float(1 << 30)
     described = let(
-        F.filter(F.split(F.lower(text), BETWEEN), lambda w: w != ""),
-        lambda words: F.struct(topic(words, topics).alias("topic"), F.size(words).cast("long").alias("tokens")),
+        F.filter(_words(f"`{text_col}`"), lambda w: w != ""),
+        lambda words: F.struct(F.filter(words, lambda w: w.isin(list(counts))).alias("words"), F.size(words).cast("long").alias("tokens")),
+    )
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col(f"`{source_col}`").alias("source"), F.col(f"`{lang_col}`").alias("lang"), described.alias("d"), draw.alias("draw"),
     )
-    rows = rows.select(
-        "row", F.col("row")[source_col].alias("source"), F.col("row")[lang_col].alias("lang"), described.alias("d")
-    ).select("row", "source", "lang", "d.topic", "d.tokens")
+    # Splitting texts costs more than all that follows, so what it gives is stored beside them.
+    rows = stored(rows.select("row", "source", "lang", "d.words", "d.tokens", "draw"), "described")
+    topics = learn_topics(rows, counts)
+    rows = rows.select("row", "source", "lang", topic(F.col("words"), topics).alias("topic"), "tokens", "draw")
     cells = fit(stored(rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), "cells"), keep, temper, shares)
     chances = stored(
         cells.select(
@@ -200,9 +208,8 @@ def sampling(
         "chances",
     )
     same = [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS]
-    draw = F.pmod(F.xxhash64(F.col("row")[id_col], F.col("row")[text_col]), F.lit(1 << 30)) / float(1 << 30)
     return rows.join(chances, same[0] & same[1] & same[2]).select(
-        "row", *MARGINS, "tokens", "probability", (draw < F.col("probability")).alias("kept")
+        "row", *MARGINS, "tokens", "probability", (F.col("draw") < F.col("probability")).alias("kept")
     )
 
 
