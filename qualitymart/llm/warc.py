@@ -34,12 +34,28 @@ ARCHIVE_BYTES = 1 << 30
 READ_GAP, READ_BYTES = 1 << 16, 1 << 23
 #: Archived bytes that one task reads.
 TASK_BYTES = 1 << 24
+#: Schemes that Spark has its own names for.
+SCHEMES = {"s3a": "s3", "s3n": "s3"}
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 INDEX_TYPE = "archive string, offset bigint, length bigint, record_id string, url string, digest string"
 RECORD_TYPE = "record_id string, record_type string, url string, refers_to string, payload_digest string, payload_bytes bigint, payload binary"
 
 
+def store_uri(uri: str) -> str:
+    """``uri`` with the scheme that Arrow's file systems know its store by."""
+    scheme, mark, path = uri.partition("://")
+    return f"{SCHEMES.get(scheme, scheme)}{mark}{path}"
+
+
+def _store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``uri``, and the path there."""
+    try:
+        return fs.FileSystem.from_uri(store_uri(uri))
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"archives cannot be kept at {uri}: Arrow has no file system for it") from error
+
+
 def _to_arrow(ddl: str) -> pa.Schema:
     kinds = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
     return pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in ddl.split(", "))])
@@ -73,10 +89,14 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     """Write every page to archives in ``folder`` and return their index.
 
     ``folder`` is a path or URI that all executors reach; by default it is a
-    new one under the shared checkpoint folder.  Every task attempt writes
-    archives of its own, and the index lists only those of finished tasks.
+    new one under the shared checkpoint folder.  Arrow writes there, so object
+    stores take their credentials from the executors' environment, not from Spark's
+    settings.  A folder that Arrow cannot reach raises an error before any work.
+    Every task attempt writes archives of its own, and the index lists only those
+    of finished tasks.
     """
     folder = folder or new_folder(pages.sparkSession, "archives")
+    _store(folder)
     written_at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
         F.col(id_col).alias("key"),
@@ -93,7 +113,7 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         store.create_dir(root, recursive=True)
         out, archive, offset = None, "", 0
         try:
@@ -171,7 +191,7 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
             if archive != name:
                 if source is not None:
                     source.close()
-                store, path = fs.FileSystem.from_uri(archive)
+                store, path = _store(archive)
                 name, source = archive, store.open_input_file(path)
             data = source.read_at(end - start, start)
             yield _batch([_parse(data[o - start : o - start + n], with_payload) for o, n in records], RECORD_TYPE)
