@@ -377,7 +377,8 @@ def resumable_complaint_ingest(
         if lo is not None:
             part = part.where(F.col("page") > F.lit(lo))
         selected = ingest.select_watched_complaints(part, watchlist)
-        batch = ingest.map_complaint_batch(selected, ingest_time)
+        # The merge reads the batch twice; stored, its JSON is parsed once.
+        [batch] = materialize([ingest.map_complaint_batch(selected, ingest_time)])
         merged = ingest.merge_complaints(current, batch)
         snap = table_state.write(merged, {"last_page": hi})
         current = select_columns(spark.read.parquet(snap.path), RAW_COMPLAINTS_COLUMNS)
