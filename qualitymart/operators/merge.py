@@ -27,6 +27,12 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[C
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def newest_rows(df: DataFrame, key: str, version: str) -> DataFrame:
+    """Of each key, the rows with its greatest ``version``; rows without a key all stay."""
+    newest = df.withColumn("_newest", F.max(version).over(Window.partitionBy(key)))
+    return newest.where(F.col(key).isNull() | (F.col(version) == F.col("_newest"))).drop("_newest")
+
+
 def untouched_rows(stored: DataFrame, batch_keys: DataFrame, key: str) -> DataFrame:
     """Stored rows whose key the batch does not carry (the rows a merge keeps)."""
     keys = batch_keys.select(key).where(F.col(key).isNotNull())

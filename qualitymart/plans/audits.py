@@ -6,6 +6,8 @@ drifting keys, and show what a merge would change before it is run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -183,21 +185,24 @@ def _same_json(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b) | _json_canonical(a).eqNullSafe(_json_canonical(b))
 
 
-def merge_effect(stored: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+def payload_digest(payload: Column) -> Column:
+    """128 bits of the SHA-256 of a payload's canonical form: payloads that are equal as
+    JSON have equal digests.  NULL when the text is not valid JSON."""
+    return F.unhex(F.substring(F.sha2(_json_canonical(payload), 256), 1, 32))
+
+
+def merge_effect(stored: DataFrame, winners: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """What putting ``winners`` (one row per key) into ``stored`` changes, as one row:
     ``held``, the keys that are stored already; ``updated``, those of them whose rows
     differ in any column but ingested_at; and ``changed_columns``, the names of the
-    columns that differ, in alphabetical order.  Payloads are compared as JSON.
-
-    Only stored rows with a key of the batch are compared; a small batch is sent to
-    the stored table rather than the other way round."""
-    columns = sorted(c for c in winners.columns if c not in (key, "ingested_at"))
-    new = winners.select(key, F.struct(*columns).alias("_new"))
-    both = stored.select(key, F.struct(*columns).alias("_old")).join(new, key)
+    columns that differ, in alphabetical order.  Both frames have ``columns`` and the
+    ``payload_digest`` by which payloads are compared, so no payload is shuffled."""
+    columns = sorted(c for c in columns if c not in (key, "ingested_at"))
+    values = F.struct(*[F.col("payload_digest" if c == "raw_payload" else c).alias(c) for c in columns])
+    both = stored.select(key, values.alias("_old")).join(winners.select(key, values.alias("_new")), key)
 
     def differs(name: str) -> Column:
-        old, now = F.col("_old")[name], F.col("_new")[name]
-        return ~(_same_json(old, now) if name == "raw_payload" else old.eqNullSafe(now))
+        return ~F.col("_old")[name].eqNullSafe(F.col("_new")[name])
 
     changed = both.select(F.filter(F.array(*[F.when(differs(c), c) for c in columns]), lambda c: c.isNotNull()).alias("changed"))
     names = changed.select("changed").agg(

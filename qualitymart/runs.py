@@ -5,17 +5,19 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitymart import jobs
 from qualitymart.functions.scalars import utc_ntz
-from qualitymart.operators.merge import latest_per_key, row_changes, untouched_rows
+from qualitymart.operators.merge import latest_per_key, newest_rows, row_changes, untouched_rows
 from qualitymart.plans import audits, ingest, kpis
 from qualitymart.sources import landed
-from qualitymart.tables import RAW_TABLES, SnapshotTable, commit_together
+from qualitymart.tables import RAW_TABLES, SnapshotTable, commit_together, version_number
 
 FEEDS = ("complaints", "recalls")
+#: A version is made up of at most this many, so that reading it stays cheap.
+MAX_PARTS = 50
 
 
 def _staged_by_year(spark: SparkSession, tables_dir: str, folder: str, at: dt.datetime) -> dict[str, DataFrame]:
@@ -30,26 +32,54 @@ def _staged_by_year(spark: SparkSession, tables_dir: str, folder: str, at: dt.da
 
     def write(feed: str) -> DataFrame:
         path = f"{folder}/staged_{feed}/{uuid.uuid4().hex}"
-        batches[feed].write.partitionBy("run_year").parquet(path)
+        batches[feed].write.partitionBy("run_year").parquet(path, compression="zstd")
         return spark.read.schema(batches[feed].schema).parquet(path)
 
     return dict(zip(FEEDS, jobs.run_concurrently([lambda f=f: write(f) for f in FEEDS]), strict=True))
 
 
+def _comparable(rows: DataFrame, version: int) -> DataFrame:
+    """Rows as versions keep them: with their payload's digest and their version."""
+    return rows.withColumns({"payload_digest": audits.payload_digest(F.col("raw_payload")), "stored_in": F.lit(version)})
+
+
 def _merge_year(spark: SparkSession, tables_dir: str, store: str, feed: str, batch: DataFrame, year: int) -> tuple[str, dict]:
     """Write the next version of one raw table, without making it current: its path
-    and what the run changed."""
+    and what the run changed.
+
+    The version holds the year's rows, which replace those that the last ones have
+    under the same keys.  The whole table is written when there is no such version to
+    build on, or when the versions in use have become many or mostly outdated."""
     key, columns = RAW_TABLES[feed]
     names = [c for c, _ in columns]
-    stored = jobs.stored_table(spark, tables_dir, feed, store)
-    (winners,) = jobs.materialize([latest_per_key(batch, key, [F.col("page").desc(), F.col("pos").desc()]).select(*names)])
-    counts = Observation(f"stored-{uuid.uuid4().hex}")
-    merged = untouched_rows(stored.select(*names), winners, key).unionByName(winners)
-    path = SnapshotTable(spark, f"{store}/raw_{feed}").begin()
-    merged.observe(counts, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    effect = audits.merge_effect(stored, winners, key).first()
-    rows, inserted = int(counts.get["rows"]), winners.count() - effect["held"]
+    table = SnapshotTable(spark, f"{store}/raw_{feed}")
+    last, path = table.current(), table.begin()
+    number = version_number(path)
+    if last is not None and "parts" in last.meta:
+        parts, kept, before = last.meta["parts"], last.meta["kept_rows"], last.meta["rows"]
+        stored = table.parts_of(last)
+    else:
+        given = jobs.stored_table(spark, tables_dir, feed, store)
+        parts, kept, before = [], 0, given.count()
+        stored = _comparable(given, 0)
+    winners = latest_per_key(batch, key, [F.col("page").desc(), F.col("pos").desc()]).select(*names)
+    winners = _comparable(winners, number)
+    whole = not parts or len(parts) >= MAX_PARTS or kept > 2 * before
+    if whole:
+        (winners,) = jobs.materialize([winners])
+        untouched = untouched_rows(newest_rows(stored, key, "stored_in"), winners, key)
+        untouched.withColumn("stored_in", F.lit(number)).unionByName(winners).write.parquet(path, compression="zstd")
+    else:
+        winners.write.parquet(path, compression="zstd")
+        winners = spark.read.parquet(path)
+    held = newest_rows(stored.join(winners.select(key), key, "left_semi"), key, "stored_in")
+    effect = audits.merge_effect(held, winners, key, names).first()
+    merged = winners.count()
+    rows, inserted = before + merged - effect["held"], merged - effect["held"]
     return path, {
+        "key": key,
+        "parts": [number] if whole else [*parts, number],
+        "kept_rows": rows if whole else kept + merged,
         "run_year": year,
         "extracted": batch.count(),
         "held": effect["held"],

@@ -17,8 +17,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from qualitymart import jobs, runs
-from qualitymart.operators.merge import row_changes
-from qualitymart.plans import kpis, models
+from qualitymart.operators.merge import newest_rows, row_changes
+from qualitymart.plans import ingest, kpis, models
 from qualitymart.streaming import jobs as stream_jobs
 from qualitymart.tables import SnapshotTable, commit_together
 from tests import record_rules as rules
@@ -100,6 +100,37 @@ def test_failed_run_leaves_both_last_versions(spark, sf001, scratch, monkeypatch
     assert {len(t.history()) for t in tables} == {1 + len(plain_runs(sf001)[0]) // 2}
 
 
+@pytest.mark.parametrize("most_parts", [2, 50])
+def test_runs_store_only_what_they_change(spark, sf001, scratch, monkeypatch, most_parts):
+    """The records are spread over four years.  The versions add up to the table that one
+    merge in the same order gives."""
+    monkeypatch.setattr(runs, "MAX_PARTS", most_parts)
+    folder, order = f"{scratch}/tables", ("run_year", "page", "pos")
+    records = jobs.table(spark, sf001, "complaint_records").withColumn("run_year", F.expr("int(2018 + pmod(page + pos, 4))"))
+    landed_at = F.expr("make_timestamp(run_year, 6, 1, 0, 0, 0)")
+    records.withColumn("landed_at", landed_at).drop("run_year").write.parquet(f"{folder}/complaint_records.parquet")
+    for name in ("recall_pages", "raw_complaints", "raw_recalls"):
+        jobs.table(spark, sf001, name).write.parquet(f"{folder}/{name}.parquet")
+    jobs.refresh_kpi_table(spark, folder, scratch)
+    runs.ingest_by_year(spark, folder, scratch, AT)
+
+    batch = ingest.map_complaint_batch(records, AT, order)
+    want = ingest.merge_complaints(jobs.table(spark, folder, "raw_complaints"), batch, order)
+    assert _rows(jobs.stored_table(spark, folder, "complaints", scratch)) == _rows(want)
+    versions = SnapshotTable(spark, f"{scratch}/raw_complaints").history()
+    written = [spark.read.parquet(v.path).count() for v in versions]
+    changed = [v.meta["held"] + v.meta["inserted"] for v in versions]
+    whole = [n for n in range(len(versions)) if n % most_parts == 0]
+    assert written == [v.meta["rows"] if n in whole else changed[n] for n, v in enumerate(versions)]
+    assert _rows(jobs.refresh_kpi_table(spark, folder, scratch), kpis.KPI_COLUMNS) == _full_build_of(spark, folder, scratch)
+
+
+def test_newest_rows_keep_repeated_and_missing_keys(spark):
+    rows = [("a", 0, 1), ("a", 0, 2), ("b", 0, 3), ("b", 2, 4), (None, 0, 5), (None, 1, 6)]
+    found = newest_rows(spark.createDataFrame(rows, "k string, version int, n int"), "k", "version")
+    assert sorted(r.n for r in found.collect()) == [1, 2, 4, 5, 6]
+
+
 def test_versions_become_current_together(spark, scratch):
     tables = [SnapshotTable(spark, f"{scratch}/{name}") for name in "ab"]
     for t in tables:
