@@ -75,6 +75,9 @@ def test_yearly_runs_match_plain_merges(spark, request, scratch, which):
     reports, history = plain_runs(folder)
     assert _rows(runs.successive_ingests(spark, folder, ingest_time=AT, store=scratch)) == normalize(reports)
     assert _rows(runs.table_history(spark, folder, scratch)) == normalize(history)
+    for feed in runs.FEEDS:  # the second run writes its own rows, not the whole table again
+        second = SnapshotTable(spark, f"{scratch}/raw_{feed}").history()[1]
+        assert spark.read.parquet(second.path).count() == second.meta["held"] + second.meta["inserted"]
     marts = spark.read.parquet(f"{SnapshotTable(spark, f'{scratch}/mart').current().path}/mart_daily_quality_kpis")
     assert _rows(marts, kpis.KPI_COLUMNS) == _full_build_of(spark, folder, scratch)
 
