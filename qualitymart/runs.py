@@ -67,7 +67,8 @@ def _merge_year(spark: SparkSession, tables_dir: str, store: str, feed: str, bat
     whole = not parts or len(parts) >= MAX_PARTS or kept > 2 * before
     if whole:
         (winners,) = jobs.materialize([winners])
-        untouched = untouched_rows(newest_rows(stored, key, "stored_in"), winners, key)
+        newest = newest_rows(stored, key, "stored_in") if parts else stored  # the given table has no replaced rows
+        untouched = untouched_rows(newest, winners, key)
         untouched.withColumn("stored_in", F.lit(number)).unionByName(winners).write.parquet(path, compression="zstd")
     else:
         winners.write.parquet(path, compression="zstd")

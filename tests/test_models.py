@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qualitymart import jobs
-from qualitymart.plans import models
+from qualitymart.functions.scalars import utc_ntz
 from tests.compare import normalize
 from tests.plain_models import Plain
 
@@ -50,7 +50,7 @@ def test_ingest_time_is_utc_in_any_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         rows = spark.sql("SELECT timestamp'2024-11-03 05:30:00Z' AS at UNION ALL SELECT timestamp'2024-11-03 06:30:00Z'")
-        got = {r[0] for r in rows.select(models._utc_ntz("at")).collect()}
+        got = {r[0] for r in rows.select(utc_ntz("at")).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == {dt.datetime(2024, 11, 3, 5, 30), dt.datetime(2024, 11, 3, 6, 30)}

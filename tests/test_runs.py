@@ -128,6 +128,15 @@ def test_runs_store_only_what_they_change(spark, sf001, scratch, monkeypatch, mo
     assert _rows(jobs.refresh_kpi_table(spark, folder, scratch), kpis.KPI_COLUMNS) == _full_build_of(spark, folder, scratch)
 
 
+def test_first_run_takes_the_given_rows_as_they_are(spark, sf001, scratch, monkeypatch):
+    """Only the rows under the batch's keys are searched for replaced ones, not the whole table."""
+    searched = []
+    monkeypatch.setattr(runs, "newest_rows", lambda rows, key, version: searched.append(rows) or newest_rows(rows, key, version))
+    some = runs._staged_by_year(spark, sf001, scratch, AT)["recalls"].where("crc32(recall_pk) % 2 = 0")
+    _, meta = runs._merge_year(spark, sf001, scratch, "recalls", some, 2025)
+    assert searched and max(rows.count() for rows in searched) == meta["held"] < jobs.table(spark, sf001, "raw_recalls").count()
+
+
 def test_newest_rows_keep_repeated_and_missing_keys(spark):
     rows = [("a", 0, 1), ("a", 0, 2), ("b", 0, 3), ("b", 2, 4), (None, 0, 5), (None, 1, 6)]
     found = newest_rows(spark.createDataFrame(rows, "k string, version int, n int"), "k", "version")
@@ -169,7 +178,7 @@ def test_kpis_stay_right_when_other_jobs_write(spark, request, scratch, which):
 
 def test_replaced_input_table_means_a_full_build(spark, sf001, scratch):
     folder = f"{scratch}/tables"
-    shutil.copytree(sf001, folder)
+    shutil.copytree(sf001, folder, copy_function=shutil.copyfile)  # the copies can be written to
     jobs.refresh_kpi_table(spark, folder, scratch)
     kept = jobs.table(spark, sf001, "raw_complaints").where("model_year = 2019")
     pq.write_table(kept.toArrow(), f"{folder}/raw_complaints.parquet")
@@ -210,7 +219,7 @@ def test_streamed_kpis_follow_changed_recalls(spark, sf001, scratch):
 
 def test_malformed_record_fails_without_a_new_version(spark, sf001, scratch):
     folder = f"{scratch}/tables"
-    shutil.copytree(sf001, folder)
+    shutil.copytree(sf001, folder, copy_function=shutil.copyfile)  # the copies can be written to
     bad = spark.createDataFrame([(1, 0, AT, "{")], "page bigint, pos int, landed_at timestamp, payload string")
     pq.write_table(bad.toArrow(), f"{folder}/complaint_records.parquet")
     with pytest.raises((PySparkException, Py4JJavaError)):
